@@ -38,6 +38,8 @@ def number_within(
     total: str | None = None,
     flag: Column | None = None,
     last_flag: str | None = None,
+    running_max: Column | None = None,
+    running_max_name: str = "max_before",
 ) -> DataFrame:
     """Add the 1-based position of each row within its group, in ``order_cols`` order.
 
@@ -45,6 +47,8 @@ def number_within(
     be non-decreasing along that order within each group; by default the first order column is
     bucketed as an integer seq. ``total`` adds the group's row count. With ``flag``, ``last_flag``
     gets the position of the last row at or before this one whose flag is true (null if none).
+    With ``running_max``, ``running_max_name`` gets the largest value of that column over the
+    group's rows strictly before this one (null for the first row).
     """
     group_cols = list(group_cols)
     if bucket is None:
@@ -57,19 +61,26 @@ def number_within(
     if flag is not None:
         running = F.max(F.when(flag, F.col("_local"))).over(w_local.rowsBetween(Window.unboundedPreceding, 0))
         d = d.withColumn("_flag_local", running)
+    if running_max is not None:
+        d = d.withColumn("_rm_value", running_max)
+        d = d.withColumn("_rm_local", F.max("_rm_value").over(w_local.rowsBetween(Window.unboundedPreceding, -1)))
 
     summary_aggs = [F.count(F.lit(1)).alias("_n")]
     if flag is not None:
         summary_aggs.append(F.max("_flag_local").alias("_flag_max"))
+    if running_max is not None:
+        summary_aggs.append(F.max("_rm_value").alias("_rm_max"))
     summary = d.groupBy(*part).agg(*summary_aggs)
     w_prev = Window.partitionBy(*group_cols).orderBy("_bucket")
     before = w_prev.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if flag is not None:
         summary = summary.withColumn("_flag_carry", F.max(F.col("_offset") + F.col("_flag_max")).over(before))
+    if running_max is not None:
+        summary = summary.withColumn("_rm_carry", F.max("_rm_max").over(before))
     if total:
         summary = summary.withColumn(total, F.sum("_n").over(Window.partitionBy(*group_cols)))
-    summary = summary.drop("_n", "_flag_max")
+    summary = summary.drop("_n", "_flag_max", "_rm_max")
 
     left, right = d.alias("_l"), summary.alias("_r")
     cond = reduce(lambda a, b: a & b, [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in part])
@@ -81,6 +92,9 @@ def number_within(
             last_flag or "last_flag_position",
             F.coalesce(F.col("_offset") + F.col("_flag_local"), F.col("_flag_carry")).cast("bigint"),
         ).drop("_flag_local", "_flag_carry")
+    if running_max is not None:
+        out = out.withColumn(running_max_name, F.greatest(F.col("_rm_local"), F.col("_rm_carry"))).drop(
+            "_rm_value", "_rm_local", "_rm_carry")
     return out.drop("_bucket", "_local", "_offset")
 
 
