@@ -16,6 +16,7 @@ from ..operators.ordered import number_within
 from ..session import run_dir
 from ..sources import files, versions
 from ..sources.tables import read_table
+from ..sql import reference as R
 
 
 def _hits(spark, root):
@@ -102,3 +103,101 @@ def write_job_ids(spark: SparkSession, root: str, out_dir: str | None = None) ->
     path = f"{out_dir or run_dir(spark, 'write_job_ids')}/job_ids"
     files.write_ids(lines, path)
     return files.read_ids(spark, path)
+
+
+# ---- reference SQL (DuckDB) for the jobs above -------------------------------------------------
+
+_C = R.DISTINCT_CARDS
+
+MERGED_POSTINGS_SQL = f"""
+WITH k AS (SELECT seq, run_id, href, keyword, {R.key()} AS job_key FROM {_C} c WHERE {R.key()} IS NOT NULL),
+f AS (SELECT job_key, min(seq) AS first_seq, arg_min_null(run_id, seq) AS run_id, arg_min_null(href, seq) AS href,
+             count(*) AS hits, count(DISTINCT run_id) AS runs FROM k GROUP BY job_key),
+kw AS (SELECT job_key, keyword, min(seq) AS s FROM k GROUP BY job_key, keyword),
+kws AS (SELECT job_key, list(keyword ORDER BY s) AS keywords FROM kw GROUP BY job_key)
+SELECT f.job_key, first_seq, run_id, href, keywords, hits, runs FROM f JOIN kws USING (job_key)
+"""
+
+HREF_JOB_IDS_SQL = f"""
+SELECT seq, href, nullif(regexp_extract(href, '/viewjob/([A-Za-z0-9_-]+)', 1), '') AS job_id,
+       nullif(regexp_extract(href, '/viewjob/([A-Za-z0-9_-]+)', 1), '') IS NOT DISTINCT FROM job_id AS matches_column
+FROM {_C} c
+"""
+
+ABSOLUTE_LINKS_SQL = f"SELECT seq, {R.absolute('href')} AS url FROM {_C} c WHERE href IS NOT NULL"
+
+POSTING_ACTIVITY_SQL = f"""
+SELECT {R.key()} AS job_key, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen,
+       count(DISTINCT run_id) AS runs, count(*) AS hits, count(DISTINCT {R.utc_date('scraped_at')}) AS days,
+       count(DISTINCT keyword) AS keywords
+FROM {_C} c WHERE {R.key()} IS NOT NULL GROUP BY 1
+"""
+
+RUN_SEARCH_SUMMARY_SQL = f"""
+SELECT run_id, count(DISTINCT keyword) AS searches, count(*) AS total_hits, count({R.key()}) AS keyed_hits,
+       count(DISTINCT {R.key()}) AS unique_postings, count({R.key()}) - count(DISTINCT {R.key()}) AS duplicates_removed
+FROM {_C} c GROUP BY run_id
+"""
+
+HIT_LATENCY_SQL = f"""
+WITH d AS (SELECT {R.utc_date('ingested_at')} AS day, scraped_at, ingested_at,
+                  floor((epoch_us(ingested_at) - epoch_us(scraped_at)) / 1000000.0) AS delay FROM {_C} c)
+SELECT day, count(*) AS cards, count_if(delay > 86400) AS late_cards, CAST(max(delay) AS BIGINT) AS max_delay_sec,
+       count_if(scraped_at > ingested_at) AS negative_delay
+FROM d GROUP BY day
+"""
+
+RUN_RECONCILE_SQL = f"""
+WITH h AS (SELECT run_id, count(DISTINCT {R.key()}) AS hit_postings, count(*) AS hits FROM {_C} c GROUP BY run_id)
+SELECT coalesce(l.run_id, h.run_id) AS run_id, l.run_id IS NOT NULL AS logged, l.jobs_total,
+       coalesce(h.hit_postings, 0) AS hit_postings, coalesce(h.hits, 0) AS hits,
+       coalesce(l.run_id IS NOT NULL AND l.jobs_total = coalesce(h.hit_postings, 0), false) AS matches
+FROM run_log l FULL OUTER JOIN h ON l.run_id = h.run_id
+"""
+
+KEYWORD_OVERLAP_SQL = f"""
+WITH m AS ({MERGED_POSTINGS_SQL}),
+pk AS (SELECT DISTINCT job_key, unnest(keywords) AS k FROM m),
+tot AS (SELECT k, count(*) AS n FROM pk GROUP BY k),
+pairs AS (SELECT a.k AS keyword_a, b.k AS keyword_b, count(*) AS shared FROM pk a JOIN pk b
+          ON a.job_key = b.job_key AND a.k < b.k GROUP BY 1, 2)
+SELECT keyword_a, keyword_b, shared, ta.n - shared AS a_only, tb.n - shared AS b_only
+FROM pairs JOIN tot ta ON ta.k = keyword_a JOIN tot tb ON tb.k = keyword_b
+"""
+
+KEYWORD_PLATFORM_MIX_SQL = f"""
+WITH m AS ({MERGED_POSTINGS_SQL}),
+jp AS (SELECT {R.key()} AS job_key, arg_min_null({R.bucket()}, seq) AS platform FROM job_records
+       WHERE {R.key()} IS NOT NULL GROUP BY 1),
+x AS (SELECT m.job_key, unnest(m.keywords) AS keyword, coalesce(jp.platform, 'missing') AS platform
+      FROM m LEFT JOIN jp USING (job_key))
+SELECT keyword, platform, count(DISTINCT job_key) AS postings FROM x GROUP BY 1, 2
+"""
+
+UNSEEN_BY_URL_SQL = f"""
+WITH i AS (SELECT {R.absolute('href')} AS url, seq, job_id FROM search_hits WHERE href IS NOT NULL),
+f AS (SELECT url, min(seq) AS seq, arg_min_null(job_id, seq) AS job_id FROM i GROUP BY url)
+SELECT url, seq, job_id FROM f WHERE url NOT IN (SELECT job_url FROM listing_queue WHERE job_url IS NOT NULL)
+"""
+
+PLATEAU_STOP_SQL = f"""
+WITH k AS (SELECT run_id, {R.key()} AS job_key, scraped_at FROM {_C} c WHERE {R.key()} IS NOT NULL),
+t AS (SELECT run_id, min(epoch_us(scraped_at)) AS t0 FROM k GROUP BY run_id),
+fs AS (SELECT k.run_id, job_key, min(CAST(floor((epoch_us(scraped_at) - t0) / 60000000.0) AS BIGINT) + 1) AS step
+       FROM k JOIN t USING (run_id) GROUP BY 1, 2),
+last AS (SELECT run_id, max(step) AS last_step FROM fs GROUP BY run_id),
+grid AS (SELECT run_id, last_step, unnest(range(1, least(50, last_step + 3) + 1)) AS s FROM last),
+cnt AS (SELECT g.run_id, g.s, g.last_step, (SELECT count(*) FROM fs WHERE fs.run_id = g.run_id AND fs.step <= g.s) AS c
+        FROM grid g),
+hit AS (SELECT a.run_id, min(a.s) AS ps FROM cnt a JOIN cnt b ON a.run_id = b.run_id AND b.s = a.s - 3
+        WHERE a.s >= 4 AND a.c = b.c GROUP BY a.run_id),
+ch AS (SELECT l.run_id, CAST(coalesce(h.ps, least(50, l.last_step)) AS INT) AS stop_step, h.ps IS NOT NULL AS plateaued
+       FROM last l LEFT JOIN hit h USING (run_id))
+SELECT ch.run_id, ch.stop_step, CAST(coalesce(cnt.c, 0) AS BIGINT) AS stop_count, ch.plateaued
+FROM ch LEFT JOIN cnt ON cnt.run_id = ch.run_id AND cnt.s = ch.stop_step
+"""
+
+JOB_ID_LINES_SQL = f"""
+WITH m AS ({MERGED_POSTINGS_SQL})
+SELECT row_number() OVER (ORDER BY first_seq) AS line, job_key AS id FROM m
+"""
