@@ -15,6 +15,7 @@ from ..operators.ordered import first_n, number_within
 from ..session import run_dir
 from ..sources import files, versions
 from ..sources.tables import read_table
+from ..sql import reference as R
 
 
 def _jobs(spark, root):
@@ -192,3 +193,105 @@ def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None,
     versions.write_version(merged, f"{state}/jobs")
     return versions.read_current(spark, f"{state}/jobs")
 
+
+
+# ---- reference SQL (DuckDB) for the jobs above -------------------------------------------------
+
+_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?Z?$"
+_ISO_TS = (f"(CASE WHEN regexp_matches(scraped_at, '{_ISO}') THEN try_strptime(regexp_extract(scraped_at, '{_ISO}', 1)"
+           f" || ' ' || regexp_extract(scraped_at, '{_ISO}', 2), '%Y-%m-%d %H:%M:%S') END)")
+
+LINK_PLATFORMS_SQL = f"SELECT seq, {R.link()} AS url, {R.platform(R.link())} AS platform FROM job_records"
+
+LINK_CLASSES_SQL = f"""
+SELECT seq, url, r IS NULL AS is_job_url, r AS reject_reason
+FROM (SELECT seq, {R.link()} AS url, {R.reject_reason(R.link())} AS r FROM job_records)
+"""
+
+PLATFORM_BUCKET_COUNTS_SQL = f"""
+SELECT {R.bucket()} AS platform, count(*) AS jobs, count({R.link()}) AS with_url FROM job_records GROUP BY 1
+"""
+
+NAMED_PLATFORMS_SQL = f"""
+SELECT {R.bucket()} AS platform, count(*) AS jobs FROM job_records WHERE {R.bucket()} <> 'unknown' GROUP BY 1
+"""
+
+PLATFORM_GROUPS_SQL = f"""
+SELECT platform, seq, CAST(row_number() OVER (PARTITION BY platform ORDER BY seq) AS INT) AS position, job_key, title,
+       url, board_url, count(*) OVER (PARTITION BY platform) AS platform_jobs
+FROM (SELECT {R.bucket()} AS platform, seq, {R.key()} AS job_key, title, {R.link()} AS url, board_url FROM job_records)
+"""
+
+PENDING_JOBS_SQL = f"""
+SELECT seq, {R.key()} AS job_key FROM job_records
+WHERE {R.key()} IS NOT NULL AND NOT coalesce(ats_attempted, false)
+"""
+
+ENRICHMENT_WINDOW_STATS_SQL = f"""
+SELECT count(*) AS window_rows, count_if(coalesce(ats_attempted, false)) AS done_by_flag,
+       count(*) - count_if(coalesce(ats_attempted, false)) AS remaining_by_flag,
+       count(nullif(ats_url, '')) AS done_by_value, count(*) - count(nullif(ats_url, '')) AS remaining_by_value,
+       count_if({R.key()} IS NULL) AS keyless
+FROM job_records
+"""
+
+REPEATED_POSTINGS_SQL = f"""
+SELECT {R.key()} AS job_key, count(*) AS copies, list(seq ORDER BY seq) AS seqs,
+       (count(ats_url) = 0 OR (count(ats_url) = count(*) AND min(ats_url) = max(ats_url))) AS same_link
+FROM job_records WHERE {R.key()} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LINK_COVERAGE_BY_DAY_SQL = f"""
+SELECT CAST({_ISO_TS} AS DATE) AS day, count(*) AS rows, count({R.link()}) AS with_link,
+       count_if(coalesce(ats_attempted, false)) AS attempted,
+       CAST(floor(100.0 * count({R.link()}) / count(*)) AS INT) AS pct
+FROM job_records GROUP BY 1
+"""
+
+JOBS_RUN_SUMMARY_SQL = f"""
+WITH j AS (SELECT nullif({R.strip(R.link())}, '') AS link, {R.strip("coalesce(nullif(ats_platform, ''), nullif(ats.platform, ''))")} AS p,
+                  coalesce(ats_attempted, false) AS att, {R.key()} IS NOT NULL AS has_key FROM job_records)
+SELECT count(*) AS jobs_total, count(link) AS jobs_with_link,
+       CAST(CASE WHEN count(*) = 0 THEN 0 ELSE floor(100.0 * count(link) / count(*)) END AS INT) AS pct,
+       coalesce(list_sort(list(DISTINCT p) FILTER (WHERE link IS NOT NULL AND p IS NOT NULL AND p <> '' AND p <> 'unknown')), []) AS platforms,
+       count_if(att) AS attempted, count_if(has_key AND NOT att) AS pending
+FROM j
+"""
+
+FIRST_JOBS_SQL = f"SELECT seq, {R.key()} AS job_key, title FROM job_records ORDER BY seq LIMIT 5"
+
+UNTRACKED_LINKS_SQL = """
+SELECT ats_url AS url, count(*) AS attempts FROM enrich_attempts
+WHERE ats_url IS NOT NULL AND ats_url NOT IN (
+  SELECT ats_url FROM job_records WHERE ats_url IS NOT NULL UNION SELECT ats.url FROM job_records WHERE ats.url IS NOT NULL)
+GROUP BY 1
+"""
+
+FAILURE_STREAKS_SQL = """
+WITH s AS (SELECT attempt_id, worker_id, ok,
+                  row_number() OVER (PARTITION BY worker_id ORDER BY attempted_at, attempt_id) AS pos
+           FROM enrich_attempts),
+l AS (SELECT attempt_id, worker_id, ok, pos,
+             max(CASE WHEN ok THEN pos END) OVER (PARTITION BY worker_id ORDER BY pos ROWS UNBOUNDED PRECEDING) AS last_ok
+      FROM s),
+k AS (SELECT attempt_id, worker_id, CAST(CASE WHEN ok THEN 0 ELSE pos - coalesce(last_ok, 0) END AS INT) AS streak FROM l)
+SELECT attempt_id, worker_id, streak,
+       CAST(CASE WHEN streak = 0 THEN 0 ELSE (streak - 1) % 5 + 1 END AS INT) AS counter,
+       CASE WHEN streak > 0 AND (streak - 1) % 5 + 1 = 3 THEN 'cool20'
+            WHEN streak > 0 AND (streak - 1) % 5 + 1 = 5 THEN 'cool40_reset' END AS action
+FROM k
+"""
+
+CLEARED_LINKS_SQL = """
+SELECT seq, CAST(NULL AS VARCHAR) AS ats_url, CAST(NULL AS VARCHAR) AS ats_platform, CAST(NULL AS BOOLEAN) AS ats_attempted,
+       (ats_url IS NOT NULL OR ats_platform IS NOT NULL OR ats_attempted IS NOT NULL OR ats IS NOT NULL) AS had_any
+FROM job_records
+"""
+
+POSITION_INSERTS_SQL = """
+WITH b AS (SELECT seq, job_id AS uid, (row_number() OVER (ORDER BY seq) - 1) // 50 AS batch,
+                  min(seq) OVER (PARTITION BY job_id) AS first_seq FROM job_records)
+SELECT batch, count(*) AS rows, count_if(uid IS NOT NULL AND seq = first_seq) AS inserted,
+       count(*) - count_if(uid IS NOT NULL AND seq = first_seq) AS duplicates
+FROM b GROUP BY batch
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import hits as H
 from ..operators import search as S
 from ..sources.tables import read_table
+from ..sql import reference as R
 
 
 def _requests(spark, root):
@@ -42,3 +43,56 @@ def enrichment_batches(spark: SparkSession, root: str, config_id: int = 1, size:
 
 def search_config_coverage(spark: SparkSession, root: str) -> DataFrame:
     return S.search_config_coverage(_requests(spark, root), read_table(spark, root, "search_hits"))
+
+
+# ---- reference SQL (DuckDB) for the jobs above -------------------------------------------------
+
+_DAYS = ("(CASE WHEN date_window IS NULL THEN 2 "
+         + " ".join(f"WHEN lower({R.strip('date_window')}) = '{k}' THEN {v}" for k, v in
+                    [("today", 2), ("24h", 2), ("3d", 4), ("1w", 14), ("2w", 21), ("all", -1)])
+         + f" WHEN regexp_matches(lower({R.strip('date_window')}), '^[+-]?[0-9]+$') "
+           f"THEN coalesce(TRY_CAST(lower({R.strip('date_window')}) AS INTEGER), 2) ELSE 2 END)")
+
+SEARCH_REQUESTS_SQL = f"""
+WITH c AS (SELECT config_id, list_filter(list_transform(coalesce(search_keywords, []), lambda x: {R.strip('x')}),
+                                          lambda x: x IS NOT NULL AND x <> '') AS kws,
+                  {R.strip('search_keyword')} AS single, {_DAYS} AS days FROM search_config),
+k AS (SELECT config_id, CASE WHEN len(kws) > 0 THEN kws WHEN single IS NOT NULL AND single <> '' THEN [single]
+                             ELSE ['AI'] END AS kws, days FROM c)
+SELECT config_id, CAST(generate_subscripts(kws, 1) AS INT) AS position, unnest(kws) AS keyword, CAST(days AS INT) AS days
+FROM k
+"""
+
+_MERGED = f"""
+SELECT {R.key()} AS job_key, min(seq) AS first_seq, list_distinct(list(keyword ORDER BY seq)) AS keywords
+FROM {R.DISTINCT_CARDS} c WHERE {R.key()} IS NOT NULL GROUP BY 1
+"""
+
+POSTING_KEYWORD_RANKS_SQL = f"""
+WITH m AS ({_MERGED}), r AS ({SEARCH_REQUESTS_SQL}),
+x AS (SELECT job_key, unnest(keywords) AS keyword FROM m)
+SELECT x.job_key, CAST(min(r.position) AS INT) AS rank FROM x LEFT JOIN r ON r.config_id = 1 AND r.keyword = x.keyword
+GROUP BY x.job_key
+"""
+
+ENRICHMENT_ORDER_SQL = f"""
+WITH m AS ({_MERGED}), k AS ({POSTING_KEYWORD_RANKS_SQL})
+SELECT m.job_key, k.rank, m.first_seq, row_number() OVER (ORDER BY k.rank NULLS LAST, m.first_seq) AS order_pos
+FROM m JOIN k USING (job_key)
+"""
+
+ENRICHMENT_BATCH_RANGES_SQL = f"""
+WITH o AS ({ENRICHMENT_ORDER_SQL}), n AS (SELECT count(*) AS total FROM o)
+SELECT job_key, order_pos, CAST(ceil(order_pos / 100.0) AS BIGINT) AS batch,
+       CAST((ceil(order_pos / 100.0) - 1) * 100 + 1 AS BIGINT) AS batch_start,
+       CAST(least(ceil(order_pos / 100.0) * 100, total) AS BIGINT) AS batch_end
+FROM o, n
+"""
+
+CONFIG_KEYWORD_COVERAGE_SQL = f"""
+WITH r AS ({SEARCH_REQUESTS_SQL}),
+h AS (SELECT config_id, {R.strip('keyword')} AS keyword, count(*) AS hits, count(DISTINCT {R.key()}) AS postings
+      FROM {R.DISTINCT_CARDS} c GROUP BY 1, 2)
+SELECT r.config_id, r.position, r.keyword, coalesce(h.hits, 0) AS hits, coalesce(h.postings, 0) AS postings
+FROM r LEFT JOIN h ON h.config_id = r.config_id AND h.keyword = r.keyword
+"""

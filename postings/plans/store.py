@@ -13,6 +13,7 @@ from ..operators import store as ST
 from ..session import run_dir
 from ..sources import files, versions
 from ..sources.tables import SCHEMAS, read_table
+from ..sql import reference as R
 
 # Fixed run time used when the caller gives none, so reruns over the same input are identical.
 DEFAULT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -147,3 +148,116 @@ def run_durations(spark: SparkSession, root: str) -> DataFrame:
     failed = F.size(F.filter(F.map_values("results"), lambda v: v == "failed"))
     return log.select("run_id", text.alias("duration_text"), pct.cast("int").alias("pct_with_link"),
                       failed.cast("int").alias("steps_failed"))
+
+
+# ---- reference SQL (DuckDB) for the jobs above -------------------------------------------------
+
+ACTIVE_SITES_SQL = """
+SELECT id, company_name, domain, ats_platform_id, max_applications_per_run FROM career_sites WHERE is_active
+"""
+
+FAILED_LISTINGS_SQL = "SELECT id, job_site_id, external_job_id, status, attempts FROM listing_queue WHERE status = 'failed'"
+
+SITE_PLATFORMS_SQL = """
+SELECT s.id AS site_id, s.company_name, p.name AS platform_name, p.class_handler, p.is_headless_required
+FROM career_sites s LEFT JOIN ats_platforms p ON p.id = s.ats_platform_id
+"""
+
+SITE_SELECTOR_MAPS_SQL = """
+WITH l AS (SELECT job_site_id, type, arg_max(config_json, id) AS cfg FROM site_selectors
+           WHERE job_site_id IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT job_site_id, map_from_entries(list({'k': type, 'v': cfg})) AS selectors FROM l GROUP BY 1)
+SELECT s.id AS site_id, coalesce(m.selectors, MAP {}::MAP(VARCHAR, VARCHAR)) AS selectors
+FROM career_sites s LEFT JOIN m ON m.job_site_id = s.id
+"""
+
+UNAPPLIED_LISTINGS_SQL = """
+SELECT id, job_site_id, external_job_id, status FROM listing_queue l
+WHERE NOT EXISTS (SELECT 1 FROM application_log a WHERE a.status = 'success' AND a.job_listing_id = l.id)
+  AND NOT EXISTS (SELECT 1 FROM application_log a WHERE a.status = 'success' AND a.job_url = l.job_url)
+"""
+
+APPLICATION_LISTINGS_SQL = """
+WITH u AS (SELECT job_url, min(id) AS listing_id, arg_min_null(status, id) AS listing_status, count(*) AS n
+           FROM listing_queue WHERE job_url IS NOT NULL GROUP BY 1)
+SELECT a.id, u.listing_id, u.listing_status, coalesce(u.n, 0) AS listings_with_url
+FROM application_log a LEFT JOIN u ON u.job_url = a.job_url
+"""
+
+RECORDED_APPLICATIONS_SQL = """
+WITH u AS (SELECT job_url, min(id) AS listing_id FROM listing_queue WHERE job_url IS NOT NULL GROUP BY 1)
+SELECT a.id, a.job_site_id, u.listing_id AS job_listing_id, a.job_title, a.job_url, a.status, a.applied_at
+FROM application_log a LEFT JOIN u ON u.job_url = a.job_url WHERE a.status = 'success'
+"""
+
+LISTING_REQUISITION_IDS_SQL = f"""
+SELECT id, coalesce(nullif(regexp_extract(job_url, '[0-9]{{2}}-[0-9]{{4,10}}', 0), ''),
+                    nullif(regexp_extract(job_title, '[0-9]{{2}}-[0-9]{{4,10}}', 0), ''),
+                    nullif({R.strip('external_job_id')}, '')) AS ext
+FROM listing_queue
+"""
+
+RENDERED_TEMPLATES_SQL = f"""
+SELECT l.id, replace(replace(s.search_url_template, '{{keyword}}', 'data engineer'), '{{location}}', 'Remote') AS search_url,
+       replace(s.apply_url_template, '{{job_id}}', {R.strip('l.external_job_id')}) AS apply_url
+FROM listing_queue l JOIN career_sites s ON s.id = l.job_site_id
+"""
+
+RUN_CAPS_SQL = f"""
+WITH r AS (SELECT a.id, row_number() OVER (PARTITION BY a.job_site_id, {R.utc_date('a.applied_at')}
+                                           ORDER BY a.applied_at, a.id) AS rank,
+                  coalesce(s.max_applications_per_run, 10) AS cap
+           FROM application_log a LEFT JOIN career_sites s ON s.id = a.job_site_id)
+SELECT id, CAST(rank AS INT) AS rank, (cap >= 999999 OR rank <= cap) AS allowed,
+       CAST(CASE WHEN cap >= 999999 THEN NULL ELSE greatest(cap - rank, 0) END AS INT) AS remaining
+FROM r
+"""
+
+RUN_PLAN_SQL = """
+WITH s AS (SELECT s.id AS job_site_id, p.name AS platform, s.max_applications_per_run AS cap
+           FROM career_sites s LEFT JOIN ats_platforms p ON p.id = s.ats_platform_id WHERE s.is_active),
+cfg AS (SELECT job_site_id, arg_max(config_json, id) AS listing_config FROM site_selectors
+        WHERE type = 'listing' AND job_site_id IS NOT NULL GROUP BY 1),
+c AS (SELECT l.id, l.job_site_id, l.created_at FROM listing_queue l
+      WHERE l.status IN ('discovered', 'ready_to_apply')
+        AND NOT EXISTS (SELECT 1 FROM application_log a WHERE a.status = 'success' AND a.job_listing_id = l.id)
+        AND NOT EXISTS (SELECT 1 FROM application_log a WHERE a.status = 'success' AND a.job_url = l.job_url)),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY c.job_site_id ORDER BY c.created_at, c.id) AS rank FROM c)
+SELECT r.job_site_id, r.id AS listing_id, CAST(r.rank AS INT) AS rank, s.platform, cfg.listing_config
+FROM r JOIN s ON s.job_site_id = r.job_site_id LEFT JOIN cfg ON cfg.job_site_id = r.job_site_id
+WHERE coalesce(s.cap, 10) >= 999999 OR r.rank <= coalesce(s.cap, 10)
+"""
+
+RUN_DURATION_TEXT_SQL = """
+SELECT run_id,
+       CASE WHEN duration_sec >= 60 THEN CAST(duration_sec // 60 AS VARCHAR) || 'm ' || CAST(duration_sec % 60 AS VARCHAR) || 's'
+            ELSE CAST(duration_sec AS VARCHAR) || 's' END AS duration_text,
+       CAST(CASE WHEN jobs_total = 0 THEN 0 ELSE floor(100.0 * jobs_with_ats / jobs_total) END AS INT) AS pct_with_link,
+       CAST(len(list_filter(map_values(results), lambda v: v = 'failed')) AS INT) AS steps_failed
+FROM run_log
+"""
+
+RUN_LOG_ROWS_SQL = """
+SELECT run_id, CAST(run_ts AS TIMESTAMPTZ) AS started_at, duration_sec, results['step1'] AS step1,
+       results['step2'] AS step2, results['step3'] AS step3, results['step4'] AS step4, jobs_total, jobs_with_ats, platforms
+FROM run_log
+"""
+
+UPDATED_LISTINGS_SQL = f"""
+WITH u AS (SELECT job_site_id, {R.strip('external_job_id')} AS k, update_id, status, error, updated_at,
+                  coalesce(CASE WHEN regexp_matches({R.strip('attempts_increment')}, '^[+-]?[0-9]+$')
+                                THEN TRY_CAST({R.strip('attempts_increment')} AS INTEGER) END, 0) AS inc
+           FROM status_updates),
+f AS (SELECT job_site_id, k, sum(inc) AS inc, arg_max(status, (updated_at, update_id)) AS status,
+             max(updated_at) AS updated_at, arg_max(error, (updated_at, update_id)) FILTER (WHERE error IS NOT NULL) AS err
+      FROM u GROUP BY 1, 2),
+l AS (SELECT l.*, {R.strip('l.external_job_id')} AS k FROM listing_queue l)
+SELECT l.id, CAST(NULL AS BIGINT) AS update_id, true AS matched, l.job_site_id, l.external_job_id,
+       coalesce(f.status, l.status) AS status,
+       CAST(CASE WHEN f.k IS NULL THEN l.attempts ELSE coalesce(l.attempts, 0) + f.inc END AS INTEGER) AS attempts,
+       coalesce(f.err, l.last_error) AS last_error, coalesce(f.updated_at, l.updated_at) AS updated_at
+FROM l LEFT JOIN f ON f.job_site_id = l.job_site_id AND f.k = l.k
+UNION ALL
+SELECT NULL, u.update_id, false, NULL, NULL, NULL, NULL, NULL, NULL FROM u
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.job_site_id = u.job_site_id AND l.k = u.k)
+"""

@@ -45,7 +45,7 @@ def reject_reason(url: str) -> str:
     before_q = f"split_part(split_part({low}, '?', 1), '#', 1)"
     path = (f"regexp_replace(regexp_extract({s}, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), "
             f"';[^/]*$', '')")
-    depth = f"len(list_filter(string_split({path}, '/'), p -> p <> ''))"
+    depth = f"len(list_filter(string_split({path}, '/'), lambda p: p <> ''))"
     plat = platform(s)
     ext = "(" + " OR ".join(f"ends_with({before_q}, {q(e)})" for e in rules.FILE_EXTENSIONS) + ")"
     return (
