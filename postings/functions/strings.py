@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, CR/LF, no-break and other Unicode spaces); Spark's
-# trim() only removes U+0020.
-_EDGE_SPACE = r"(?U)^\s+|\s+\z"
+# The characters Python's str.strip() removes (str.isspace): ASCII tab, LF, VT, FF, CR, the four
+# information separators U+001C-U+001F, space, NEL U+0085, no-break space U+00A0, ogham space U+1680,
+# U+2000-U+200A, line and paragraph separators U+2028/U+2029, U+202F, U+205F and ideographic space
+# U+3000. A trim by this character set is cheaper than a Unicode regex and matches it exactly.
+PY_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_(c) -> Column:
@@ -15,8 +21,9 @@ def col_(c) -> Column:
 
 
 def ustrip(c) -> Column:
-    """Strip Unicode white space from both ends."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Strip white space from both ends as Python's str.strip() does (Spark's one-argument trim()
+    only removes U+0020)."""
+    return F.trim(col_(c), F.lit(PY_WHITESPACE))
 
 
 def nonempty(c) -> Column:

@@ -109,13 +109,15 @@ def absolute_links(hits: DataFrame, base: str = rules.BOARD_BASE) -> DataFrame:
 
 def parse_titles_legacy(hits: DataFrame) -> DataFrame:
     """Older title parser over each distinct card."""
-    p = hits.select("seq", C.parse_title_legacy_lines(lines_of("card_text")).alias("p")).dropDuplicates(["seq"])
+    lines = hits.select("seq", lines_of("card_text").alias("lines"))
+    p = lines.select("seq", C.parse_title_legacy_lines("lines").alias("p")).dropDuplicates(["seq"])
     return p.select("seq", "p.title", "p.location", "p.mode", "p.position_type", "p.company")
 
 
 def normalize_job_fields(hits: DataFrame) -> DataFrame:
     """Company cleaning, employment mode, position type and detail type per distinct card."""
-    p = hits.select("seq", "card_text", C.parse_card_lines(lines_of("card_text")).alias("p"))
+    lines = hits.select("seq", "card_text", lines_of("card_text").alias("lines"))
+    p = lines.select("seq", "card_text", C.parse_card_lines("lines").alias("p"))
     out = p.select(
         "seq",
         C.clean_company(F.col("p.company")).alias("company_clean"),

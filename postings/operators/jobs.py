@@ -190,8 +190,8 @@ def first_n_jobs(jobs: DataFrame, n: int | None = 5) -> DataFrame:
 
 def position_rows(jobs: DataFrame, batch_size: int = 50) -> DataFrame:
     """Outbound position rows (13 fields) with a batch number of ``batch_size`` rows by seq."""
-    legacy = C.parse_title_legacy_lines(lines_of(F.coalesce(F.col("title"), F.lit(""))))
-    j = jobs.withColumn("_p", legacy)
+    staged = jobs.withColumn("_lines", lines_of(F.coalesce(F.col("title"), F.lit(""))))
+    j = staged.withColumn("_p", C.parse_title_legacy_lines("_lines")).drop("_lines")
     rows = j.select(
         "seq",
         F.col("job_id").alias("source_uid"),

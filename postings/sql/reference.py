@@ -17,7 +17,7 @@ def q(s: str) -> str:
 
 def strip(x: str) -> str:
     """Unicode white space removed at both ends."""
-    ws = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\p{Z}]"
+    ws = "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\p{Z}]"
     return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
 
 
