@@ -44,17 +44,26 @@ def detect_blocked_pages(pages: DataFrame) -> DataFrame:
     return p.withColumn("blocked", F.coalesce(blocked, F.lit(False)))
 
 
+def _staged(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns in a projection of their own.
+
+    Catalyst does not merge a projection into the next one when that would evaluate a costly
+    expression more than once, so a regex scan or array built here runs once per page however many
+    later expressions read it."""
+    return df.select("*", *[c.alias(n) for n, c in cols.items()])
+
+
 def anchor_structs(html) -> Column:
     """Array of struct(position, href, text, target, rel) for the page's anchors, in order."""
-    els = H.anchors(html)
+    tagged = F.transform(H.anchors(html), lambda e: F.struct(e.alias("e"), H.anchor_open_tag(e).alias("o")))
     return F.transform(
-        els,
-        lambda e, i: F.struct(
+        tagged,
+        lambda t, i: F.struct(
             (i + 1).cast("int").alias("position"),
-            H.attribute(H.anchor_open_tag(e), "href").alias("href"),
-            H.anchor_text(e).alias("text"),
-            H.attribute(H.anchor_open_tag(e), "target").alias("target"),
-            H.attribute(H.anchor_open_tag(e), "rel").alias("rel"),
+            H.attribute(t["o"], "href").alias("href"),
+            H.anchor_text(t["e"]).alias("text"),
+            H.attribute(t["o"], "target").alias("target"),
+            H.attribute(t["o"], "rel").alias("rel"),
         ),
     )
 
@@ -69,49 +78,52 @@ def _pass_structs(urls: Column, n: int) -> Column:
     return F.transform(F.array_distinct(urls), lambda u: F.struct(F.lit(n).alias("pass"), u.alias("url")))
 
 
-def scan_passes(html) -> Column:
-    """Platform URLs from the raw source (pass 1) and after decoding \\uXXXX escapes (pass 2)."""
-    return F.concat(_pass_structs(H.scan_urls(html), 1), _pass_structs(H.scan_urls(H.decode_unicode_escapes(html)), 2))
+def with_scans(pages: DataFrame) -> DataFrame:
+    """Pages with ``_scan`` = platform URLs as struct(pass, url): pass 1 from the raw source, pass 2
+    after decoding \\uXXXX escapes (each distinct within its pass)."""
+    scans = F.concat(_pass_structs(H.scan_urls("html"), 1),
+                     _pass_structs(H.scan_urls(H.decode_unicode_escapes("html")), 2))
+    return _staged(pages, _scan=scans)
 
 
 def scan_page_urls(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", F.explode(scan_passes("html")).alias("c")).select(
+    return with_scans(pages.select("page_id", "html")).select("page_id", F.explode("_scan").alias("c")).select(
         "page_id", F.col("c.pass").cast("int").alias("pass"), "c.url"
     )
 
 
-def embedded_json_urls(html) -> Column:
-    """Struct(parsed, urls) from the page's __NEXT_DATA__ blob, or null when the page has none.
+def with_embedded(pages: DataFrame) -> DataFrame:
+    """Pages with ``_emb`` = struct(parsed, urls) from the page's __NEXT_DATA__ blob, null when the
+    page has none.
 
     A blob that parses as JSON gives every string value (not key) starting with 'http' that passes
     the job-URL check; a broken blob gives the platform-URL scan of its text."""
-    blob = H.next_data_blob(html)
-    parsed = F.try_parse_json(blob).isNotNull()
-    values = F.filter(H.json_string_values(blob), lambda v: v.startswith("http") & U.is_job_url(v))
-    urls = F.when(parsed, values).otherwise(H.scan_urls(blob))
-    return F.when(blob.isNotNull(), F.struct(parsed.alias("parsed"), F.array_distinct(urls).alias("urls")))
+    b = _staged(pages, _blob=H.next_data_blob("html"))
+    b = _staged(b, _parsed=F.try_parse_json("_blob").isNotNull())
+    values = F.filter(H.json_string_values("_blob"), lambda v: v.startswith("http") & U.is_job_url(v))
+    urls = F.when(F.col("_parsed"), values).otherwise(H.scan_urls("_blob"))
+    emb = F.when(F.col("_blob").isNotNull(), F.struct(F.col("_parsed").alias("parsed"), F.array_distinct(urls).alias("urls")))
+    return _staged(b, _emb=emb).drop("_blob", "_parsed")
 
 
 def scan_embedded_json(pages: DataFrame) -> DataFrame:
-    e = pages.select("page_id", embedded_json_urls("html").alias("e")).where(F.col("e").isNotNull())
-    return e.select("page_id", F.explode("e.urls").alias("url"), F.col("e.parsed").alias("parsed"))
+    e = with_embedded(pages.select("page_id", "html")).where(F.col("_emb").isNotNull())
+    return e.select("page_id", F.explode("_emb.urls").alias("url"), F.col("_emb.parsed").alias("parsed"))
 
 
-def candidate_structs(html) -> Column:
-    """Distinct candidate URLs of a page with the smallest pass (1, 2 raw/decoded scan, 3 JSON blob)."""
-    emb = embedded_json_urls(html)
-    p3 = F.coalesce(_pass_structs(emb["urls"], 3), F.array().cast("array<struct<pass:int,url:string>>"))
-    every = F.concat(scan_passes(html), p3)
-    distinct_urls = F.array_distinct(F.transform(every, lambda x: x["url"]))
-    return F.transform(
-        distinct_urls,
-        lambda u: F.struct(u.alias("url"), F.array_min(F.transform(F.filter(every, lambda x: x["url"] == u),
-                                                                   lambda x: x["pass"])).alias("pass")),
-    )
+def with_candidates(pages: DataFrame) -> DataFrame:
+    """Pages with ``_cand`` = distinct candidate URLs as struct(url, pass), pass being the smallest
+    that found the URL (1, 2 raw/decoded scan, 3 JSON blob), sorted by url."""
+    d = with_embedded(with_scans(pages))
+    p3 = F.coalesce(_pass_structs(F.col("_emb.urls"), 3), F.array().cast("array<struct<pass:int,url:string>>"))
+    every = F.concat("_scan", p3)
+    d = _staged(d, _sorted=F.array_sort(F.transform(every, lambda x: F.struct(x["url"].alias("url"), x["pass"].alias("pass")))))
+    first_of_url = F.filter("_sorted", lambda x, i: (i == 0) | (F.col("_sorted")[i - 1]["url"] != x["url"]))
+    return _staged(d, _cand=first_of_url).drop("_scan", "_emb", "_sorted")
 
 
 def candidate_urls(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", F.explode(candidate_structs("html")).alias("c")).select(
+    return with_candidates(pages.select("page_id", "html")).select("page_id", F.explode("_cand").alias("c")).select(
         "page_id", "c.url", F.col("c.pass").cast("int").alias("pass")
     )
 
@@ -125,37 +137,38 @@ def _accepted(a: Column) -> Column:
     )
 
 
-def resolve_struct(html) -> Column:
-    """Best apply link of a page: struct(url, platform, layer) or nulls.
+def with_resolved(pages: DataFrame) -> DataFrame:
+    """Pages with ``_url`` and ``_layer``: the best apply link of each page, or nulls.
 
     Layers: 1 accepted anchor whose text mentions apply; 2 accepted anchor opening a new tab
     (target _blank or rel noopener); 3 accepted anchor on a known platform; within a layer the
     first in the page. 4: the harvested candidate with the smallest (pass, url)."""
-    accepted = F.filter(anchor_structs(html), _accepted)
-    l1 = F.filter(accepted, lambda a: F.lower(a["text"]).contains("apply"))
-    l2 = F.filter(accepted, lambda a: (F.lower(a["target"]) == "_blank") | F.coalesce(a["rel"].contains("noopener"), F.lit(False)))
-    l3 = F.filter(accepted, lambda a: U.detect_platform(ustrip(a["href"])).isNotNull())
-    cand = F.array_min(F.transform(candidate_structs(html), lambda c: F.struct(c["pass"].alias("p"), c["url"].alias("u"))))
-    url = F.coalesce(
-        ustrip(F.get(l1, 0)["href"]), ustrip(F.get(l2, 0)["href"]), ustrip(F.get(l3, 0)["href"]), cand["u"]
-    )
+    d = _staged(with_candidates(pages), _acc=F.filter(anchor_structs("html"), _accepted))
+    l1 = F.get(F.filter("_acc", lambda a: F.lower(a["text"]).contains("apply")), 0)
+    l2 = F.get(F.filter("_acc", lambda a: (F.lower(a["target"]) == "_blank")
+                        | F.coalesce(a["rel"].contains("noopener"), F.lit(False))), 0)
+    l3 = F.get(F.filter("_acc", lambda a: U.detect_platform(ustrip(a["href"])).isNotNull()), 0)
+    cand = F.array_min(F.transform("_cand", lambda c: F.struct(c["pass"].alias("p"), c["url"].alias("u"))))
+    d = _staged(d, _l1=l1, _l2=l2, _l3=l3, _c4=cand)
+    url = F.coalesce(ustrip(F.col("_l1.href")), ustrip(F.col("_l2.href")), ustrip(F.col("_l3.href")), F.col("_c4.u"))
     layer = (
-        F.when(F.size(l1) > 0, F.lit(1))
-        .when(F.size(l2) > 0, F.lit(2))
-        .when(F.size(l3) > 0, F.lit(3))
-        .when(cand.isNotNull(), F.lit(4))
+        F.when(F.col("_l1").isNotNull(), F.lit(1))
+        .when(F.col("_l2").isNotNull(), F.lit(2))
+        .when(F.col("_l3").isNotNull(), F.lit(3))
+        .when(F.col("_c4").isNotNull(), F.lit(4))
     )
-    return F.struct(url.alias("url"), layer.alias("layer"))
+    return _staged(d, _url=url, _layer=layer).drop("_cand", "_acc", "_l1", "_l2", "_l3", "_c4")
 
 
 def resolve_apply_url(pages: DataFrame) -> DataFrame:
-    r = pages.select("page_id", "job_id", "fetched_at", resolve_struct("html").alias("r"))
+    r = with_resolved(pages.select("page_id", "job_id", "fetched_at", "html"))
+    r = _staged(r, _platform=U.detect_platform("_url"))
     return r.select(
         "page_id",
         "job_id",
-        F.col("r.url").alias("url"),
-        F.when(F.col("r.url").isNotNull(), F.coalesce(U.detect_platform(F.col("r.url")), F.lit("unknown"))).alias("platform"),
-        F.col("r.layer").cast("int").alias("layer"),
+        F.col("_url").alias("url"),
+        F.when(F.col("_url").isNotNull(), F.coalesce(F.col("_platform"), F.lit("unknown"))).alias("platform"),
+        F.col("_layer").cast("int").alias("layer"),
         "fetched_at",
     )
 

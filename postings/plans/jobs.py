@@ -165,7 +165,12 @@ def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None,
     if done:
         committed = spark.read.parquet(*[versions.version_path(done_dir, v) for v in done]).select("seq")
         resolvable = resolvable.join(committed, "seq", "left_anti")
-    links = _links_per_job(pages)
+    # The best link per job is resolved once over all pages and kept as a table of this run, so the
+    # batches below join to it instead of re-parsing page source, and a restart reuses it.
+    links_dir = f"{state}/links"
+    if versions.current_version(spark, links_dir) is None:
+        versions.write_version(_links_per_job(pages), links_dir)
+    links = versions.read_current(spark, links_dir)
     todo = number_within(resolvable.select("seq", "job_key"), ["seq"], name="_n").withColumn(
         "batch", F.floor((F.col("_n") - 1) / F.lit(batch_size)).cast("bigint")).drop("_n")
     todo_path = f"{state}/todo-{len(done)}"
