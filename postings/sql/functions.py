@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from .. import rules
+from ..functions.strings import PY_WHITESPACE
 
 PREFIX = "postings_"
 
@@ -22,7 +23,7 @@ def lit(s: str) -> str:
 
 
 def _strip(x: str) -> str:
-    return f"regexp_replace({x}, {lit(r'(?U)^\s+|\s+\z')}, '')"
+    return f"trim(BOTH {lit(PY_WHITESPACE)} FROM {x})"
 
 
 def _contains_any(x: str, needles) -> str:
