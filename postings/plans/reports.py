@@ -27,7 +27,8 @@ def daily_site_metrics(spark: SparkSession, root: str, out_dir: str | None = Non
     """Daily metrics per site, written partitioned by run_date and read back."""
     m = R.daily_site_metrics(_t(spark, root, "listing_queue"), _t(spark, root, "application_log"))
     path = f"{out_dir or run_dir(spark, 'daily_site_metrics')}/metrics"
-    m.write.mode("errorifexists").partitionBy("run_date").parquet(path)
+    # one day's metrics are one row per site, so each date folder is written by one task as one file
+    m.repartition("run_date").write.mode("errorifexists").partitionBy("run_date").parquet(path)
     back = spark.read.schema(m.schema).parquet(path)
     return back.select("run_date", "job_site_id", "found", "attempted", "succeeded", "failed", "avg_seconds")
 

@@ -65,13 +65,17 @@ def write_jobs_json(df: DataFrame, path: str) -> None:
 
 
 def write_by_platform(df: DataFrame, path: str) -> None:
-    """Grouped output: one folder per platform (``platform=<name>``), rows in seq order inside."""
-    df.repartition("platform").sortWithinPartitions("platform", "seq").write.mode("errorifexists") \
+    """Grouped output: one folder per platform (``platform=<name>``), rows in seq order inside.
+
+    Rows are range-partitioned by (platform, seq): a platform holding a large share of all jobs is
+    split into several contiguous seq ranges written by different tasks (part files in name order
+    keep seq order), instead of one task writing the whole platform."""
+    df.repartitionByRange("platform", "seq").sortWithinPartitions("platform", "seq").write.mode("errorifexists") \
         .partitionBy("platform").parquet(path)
 
 
-def to_tracker_rows(listings: DataFrame) -> DataFrame:
-    """Listing rows as the 16 all-string tracker columns plus ``site``."""
+def to_tracker_rows(listings: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Listing rows as the 16 all-string tracker columns plus ``site`` (and the ``keep`` columns)."""
     def ts(c):
         # rendered as UTC wall-clock time whatever the session time zone
         utc = F.to_utc_timestamp(F.col(c), F.current_timezone())
@@ -87,16 +91,21 @@ def to_tracker_rows(listings: DataFrame) -> DataFrame:
         "discovered_at": ts("created_at"), "updated_at": ts("updated_at"),
     }
     return listings.select(F.col("job_site_id").alias("site"),
-                           *[F.coalesce(vals[c], empty).alias(c) for c in TRACKER_COLUMNS])
+                           *[F.coalesce(vals[c], empty).alias(c) for c in TRACKER_COLUMNS], *keep)
+
 
+def write_tracker(listings: DataFrame, path: str, split_large_sites: bool = False) -> None:
+    """One header CSV per site under ``site=<id>``, rows in listing-id order.
 
-def write_tracker(listings: DataFrame, path: str, files_per_site: int = 1) -> None:
-    """One header CSV per site under ``site=<id>``; ``files_per_site`` > 1 splits large sites."""
-    rows = to_tracker_rows(listings)
-    if files_per_site > 1:
-        rows = rows.repartition(F.col("site"), F.pmod(F.hash("external_id", "job_url"), F.lit(files_per_site)))
+    A tracker file per site means one writing task per site. With ``split_large_sites`` rows are
+    range-partitioned by (site, id) instead, so a site holding a large share of the queue is
+    written by several tasks as consecutive part files of its folder."""
+    rows = to_tracker_rows(listings, keep=("id",))
+    if split_large_sites:
+        rows = rows.repartitionByRange("site", "id")
     else:
         rows = rows.repartition("site")
+    rows = rows.sortWithinPartitions("site", "id").drop("id")
     (rows.write.mode("errorifexists").partitionBy("site").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').option("nullValue", "").csv(path))
