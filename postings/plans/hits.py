@@ -201,3 +201,32 @@ JOB_ID_LINES_SQL = f"""
 WITH m AS ({MERGED_POSTINGS_SQL})
 SELECT row_number() OVER (ORDER BY first_seq) AS line, job_key AS id FROM m
 """
+
+LEGACY_TITLES_SQL = f"""
+WITH l AS (SELECT seq, {R.card_lines()} AS ls FROM {_C} c),
+o AS (SELECT seq, ls, CASE WHEN regexp_full_match(coalesce(ls[1], ''), '[0-9]+[hd]') THEN 1 ELSE 0 END AS i FROM l),
+r AS (SELECT seq, ls[i + 1] AS title, ls[i + 2:] AS rest FROM o)
+SELECT seq, title,
+       list_filter(rest, lambda x: contains(x, ',') OR contains(x, 'India') OR contains(x, 'USA')
+                   OR contains(x, 'United States') OR contains(x, 'Remote'))[1] AS location,
+       CASE WHEN len(list_filter(rest, lambda x: contains(x, 'Remote'))) > 0 THEN 'remote' ELSE 'onsite' END AS mode,
+       coalesce(list_filter(list_transform(rest, lambda x: CASE WHEN contains(x, 'Full Time') OR contains(x, 'Full-time')
+                THEN 'full_time' WHEN contains(x, 'Contract') THEN 'contract' WHEN contains(x, 'Intern') THEN 'internship' END),
+                lambda x: x IS NOT NULL)[-1], 'full_time') AS position_type,
+       {R.clean_company("list_filter(rest, lambda x: contains(x, ':'))[1]")} AS company
+FROM r
+"""
+
+NORMALIZED_FIELDS_SQL = f"""
+WITH l AS (SELECT seq, card_text, {R.card_lines()} AS ls FROM {_C} c),
+o AS (SELECT seq, card_text, ls, CASE WHEN regexp_full_match(coalesce(ls[1], ''), '[0-9]+[hdmw]') THEN 1 ELSE 0 END AS i FROM l),
+f AS (SELECT seq, lower(card_text) AS low, ls[i + 3] AS work_type, ls[i + 4] AS position_line, ls[i + 5] AS company FROM o)
+SELECT seq, {R.clean_company("company")} AS company_clean,
+       CASE WHEN contains(lower({R.strip("work_type")}), 'remote') THEN 'remote'
+            WHEN contains(lower({R.strip("work_type")}), 'hybrid') THEN 'hybrid' ELSE 'onsite' END AS employment_mode,
+       CASE WHEN contains(lower(position_line), 'contract') THEN 'contract' WHEN contains(lower(position_line), 'intern')
+            THEN 'internship' WHEN contains(lower(position_line), 'part') THEN 'part_time' ELSE 'full_time' END AS position_type,
+       CASE WHEN contains(low, 'full time') OR contains(low, 'full-time') THEN 'full_time' WHEN contains(low, 'contract')
+            THEN 'contract' WHEN contains(low, 'intern') THEN 'internship' ELSE 'full_time' END AS detail_type
+FROM f
+"""

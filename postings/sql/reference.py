@@ -78,3 +78,13 @@ def link(ats_url: str = "ats_url", nested: str = "ats.url") -> str:
 
 
 DISTINCT_CARDS = "(SELECT * FROM search_hits QUALIFY row_number() OVER (PARTITION BY seq) = 1)"
+
+
+def card_lines(text: str = "card_text") -> str:
+    """Card text split on LF, each line stripped, blank lines dropped."""
+    return f"list_filter(list_transform(string_split({text}, chr(10)), lambda x: {strip('x')}), lambda x: x <> '')"
+
+
+def clean_company(raw: str) -> str:
+    name = strip(f"regexp_replace({strip(f'split_part({raw}, {q(':')}, 1)')}, '[.,;\\-]+$', '')")
+    return f"(CASE WHEN {raw} IS NULL OR {raw} = '' THEN {raw} WHEN {name} = '' THEN {raw} ELSE {name} END)"
