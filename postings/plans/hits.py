@@ -206,14 +206,8 @@ LEGACY_TITLES_SQL = f"""
 WITH l AS (SELECT seq, {R.card_lines()} AS ls FROM {_C} c),
 o AS (SELECT seq, ls, CASE WHEN regexp_full_match(coalesce(ls[1], ''), '[0-9]+[hd]') THEN 1 ELSE 0 END AS i FROM l),
 r AS (SELECT seq, ls[i + 1] AS title, ls[i + 2:] AS rest FROM o)
-SELECT seq, title,
-       list_filter(rest, lambda x: contains(x, ',') OR contains(x, 'India') OR contains(x, 'USA')
-                   OR contains(x, 'United States') OR contains(x, 'Remote'))[1] AS location,
-       CASE WHEN len(list_filter(rest, lambda x: contains(x, 'Remote'))) > 0 THEN 'remote' ELSE 'onsite' END AS mode,
-       coalesce(list_filter(list_transform(rest, lambda x: CASE WHEN contains(x, 'Full Time') OR contains(x, 'Full-time')
-                THEN 'full_time' WHEN contains(x, 'Contract') THEN 'contract' WHEN contains(x, 'Intern') THEN 'internship' END),
-                lambda x: x IS NOT NULL)[-1], 'full_time') AS position_type,
-       {R.clean_company("list_filter(rest, lambda x: contains(x, ':'))[1]")} AS company
+SELECT seq, title, {R.legacy_location("rest")} AS location, {R.legacy_mode("rest")} AS mode,
+       {R.legacy_position_type("rest")} AS position_type, {R.legacy_company("rest")} AS company
 FROM r
 """
 
@@ -221,12 +215,37 @@ NORMALIZED_FIELDS_SQL = f"""
 WITH l AS (SELECT seq, card_text, {R.card_lines()} AS ls FROM {_C} c),
 o AS (SELECT seq, card_text, ls, CASE WHEN regexp_full_match(coalesce(ls[1], ''), '[0-9]+[hdmw]') THEN 1 ELSE 0 END AS i FROM l),
 f AS (SELECT seq, lower(card_text) AS low, ls[i + 3] AS work_type, ls[i + 4] AS position_line, ls[i + 5] AS company FROM o)
-SELECT seq, {R.clean_company("company")} AS company_clean,
-       CASE WHEN contains(lower({R.strip("work_type")}), 'remote') THEN 'remote'
-            WHEN contains(lower({R.strip("work_type")}), 'hybrid') THEN 'hybrid' ELSE 'onsite' END AS employment_mode,
+SELECT seq, {R.clean_company("company")} AS company_clean, {R.employment_mode("work_type")} AS employment_mode,
        CASE WHEN contains(lower(position_line), 'contract') THEN 'contract' WHEN contains(lower(position_line), 'intern')
             THEN 'internship' WHEN contains(lower(position_line), 'part') THEN 'part_time' ELSE 'full_time' END AS position_type,
        CASE WHEN contains(low, 'full time') OR contains(low, 'full-time') THEN 'full_time' WHEN contains(low, 'contract')
             THEN 'contract' WHEN contains(low, 'intern') THEN 'internship' ELSE 'full_time' END AS detail_type
 FROM f
 """
+
+INGESTED_JOBS_SQL = f"""
+WITH k AS (SELECT *, {R.key()} AS job_key FROM {_C} c WHERE {R.key()} IS NOT NULL),
+f AS (SELECT job_key, arg_min(seq, seq) AS first_seq FROM k GROUP BY job_key),
+kw AS (SELECT job_key, keyword, min(seq) AS s FROM k GROUP BY job_key, keyword),
+kws AS (SELECT job_key, list(keyword ORDER BY s) AS keywords FROM kw GROUP BY job_key),
+c AS (SELECT k.*, {R.card_lines()} AS ls FROM k JOIN f ON k.job_key = f.job_key AND k.seq = f.first_seq),
+o AS (SELECT *, CASE WHEN regexp_full_match(coalesce(ls[1], ''), '[0-9]+[hdmw]') THEN 1 ELSE 0 END AS i FROM c),
+p AS (SELECT *, ls[i + 1] AS title_parsed, ls[i + 2] AS location, ls[i + 3] AS work_type, ls[i + 5] AS company,
+             list_transform(string_split(ls[i + 2], ','), lambda x: {R.strip('x')}) AS parts,
+             list_filter(list_transform(ls[i + 6:], lambda x: CASE WHEN starts_with(x, ':')
+                 THEN {R.strip("regexp_replace(x, '^:+', '')")}
+                 WHEN contains(x, 'NYSE:') OR contains(x, 'NASDAQ:') OR contains(x, 'YOE') THEN NULL ELSE x END),
+                 lambda x: x IS NOT NULL) AS tail FROM o)
+SELECT p.job_key, job_id, external_id,
+       coalesce(CASE WHEN contains(card_text, 'Job Posting')
+                THEN nullif(left({R.strip(f"replace({R.strip('card_text')}, 'Job Posting', '')")}, 200), '') END,
+                nullif(title_parsed, ''), 'Job ' || p.job_key) AS title,
+       title_parsed, location,
+       CASE WHEN len(parts) >= 1 THEN parts[1] END AS city,
+       CASE WHEN len(parts) >= 3 THEN parts[2] END AS state,
+       CASE WHEN len(parts) = 2 THEN parts[2] WHEN len(parts) >= 3 THEN parts[3] END AS country,
+       work_type, company,
+       CASE WHEN len(tail) > 0 THEN array_to_string(tail, ' ') END AS description,
+       {R.absolute('href')} AS url, keywords, seq AS first_seq, scraped_at
+FROM p JOIN kws ON kws.job_key = p.job_key
+"""

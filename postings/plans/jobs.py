@@ -300,3 +300,19 @@ SELECT batch, count(*) AS rows, count_if(uid IS NOT NULL AND seq = first_seq) AS
        count(*) - count_if(uid IS NOT NULL AND seq = first_seq) AS duplicates
 FROM b GROUP BY batch
 """
+
+POSITION_ROWS_SQL = f"""
+WITH j AS (SELECT *, {R.card_lines("coalesce(title, '')")} AS ls FROM job_records),
+o AS (SELECT *, CASE WHEN regexp_full_match(coalesce(ls[1], ''), '[0-9]+[hd]') THEN 1 ELSE 0 END AS i FROM j),
+p AS (SELECT *, ls[i + 1] AS p_title, ls[i + 2:] AS rest FROM o)
+SELECT seq, CAST(floor((row_number() OVER (ORDER BY seq) - 1) / 50) AS BIGINT) AS batch, job_id AS source_uid,
+       coalesce(nullif(job_title_parsed, ''), nullif(p_title, ''), left(title, 255)) AS title,
+       coalesce(nullif({R.clean_company('company')}, ''), nullif({R.legacy_company('rest')}, ''), 'Unknown Company')
+           AS company_name,
+       coalesce(nullif(location, ''), nullif({R.legacy_location('rest')}, '')) AS location, city, state, country,
+       CASE WHEN nullif(type, '') IS NOT NULL THEN {R.employment_mode('type')} ELSE {R.legacy_mode('rest')} END
+           AS employment_mode,
+       {R.legacy_position_type('rest')} AS position_type, coalesce(nullif(ats_url, ''), nullif(board_url, '')) AS job_url,
+       company_description AS description, 'job_board' AS source, 'open' AS status
+FROM p
+"""

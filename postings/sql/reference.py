@@ -88,3 +88,28 @@ def card_lines(text: str = "card_text") -> str:
 def clean_company(raw: str) -> str:
     name = strip(f"regexp_replace({strip(f'split_part({raw}, {q(':')}, 1)')}, '[.,;\\-]+$', '')")
     return f"(CASE WHEN {raw} IS NULL OR {raw} = '' THEN {raw} WHEN {name} = '' THEN {raw} ELSE {name} END)"
+
+
+def legacy_location(rest: str) -> str:
+    return (f"list_filter({rest}, lambda x: contains(x, ',') OR contains(x, 'India') OR contains(x, 'USA') "
+            f"OR contains(x, 'United States') OR contains(x, 'Remote'))[1]")
+
+
+def legacy_mode(rest: str) -> str:
+    return f"(CASE WHEN len(list_filter({rest}, lambda x: contains(x, 'Remote'))) > 0 THEN 'remote' ELSE 'onsite' END)"
+
+
+def legacy_position_type(rest: str) -> str:
+    return (f"coalesce(list_filter(list_transform({rest}, lambda x: CASE WHEN contains(x, 'Full Time') "
+            f"OR contains(x, 'Full-time') THEN 'full_time' WHEN contains(x, 'Contract') THEN 'contract' "
+            f"WHEN contains(x, 'Intern') THEN 'internship' END), lambda x: x IS NOT NULL)[-1], 'full_time')")
+
+
+def legacy_company(rest: str) -> str:
+    return clean_company(f"list_filter({rest}, lambda x: contains(x, ':'))[1]")
+
+
+def employment_mode(work_type: str) -> str:
+    low = f"lower({strip(work_type)})"
+    return (f"(CASE WHEN contains({low}, 'remote') THEN 'remote' WHEN contains({low}, 'hybrid') THEN 'hybrid' "
+            f"ELSE 'onsite' END)")
