@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import rules
 from ..functions import urls as U
 from ..functions.strings import job_key, nonempty
 from ..operators import attempts as A
@@ -316,3 +317,20 @@ SELECT seq, CAST(floor((row_number() OVER (ORDER BY seq) - 1) / 50) AS BIGINT) A
        company_description AS description, 'job_board' AS source, 'open' AS status
 FROM p
 """
+
+_FROM_URL = ("CASE WHEN contains(board_url, 'viewjob/') THEN nullif(rtrim(split_part(string_split(board_url, 'viewjob/')[-1], "
+             "'?', 1), '/'), '') END")
+_JOB_ID = f"coalesce(nullif(job_id, ''), nullif(external_id, ''), {_FROM_URL})"
+
+_FRACTION = f"rpad(left(substr(regexp_extract(scraped_at, '{_ISO}', 3), 2), 6), 6, '0')"
+_ISO_TS_MICROS = (f"(CASE WHEN regexp_matches(scraped_at, '{_ISO}') THEN try_strptime(regexp_extract(scraped_at, '{_ISO}', 1)"
+                  f" || ' ' || regexp_extract(scraped_at, '{_ISO}', 2) || '.' || {_FRACTION}, '%Y-%m-%d %H:%M:%S.%f') END)")
+
+JOBS_FILE_ROWS_SQL = f"""
+SELECT seq, {_JOB_ID} AS job_id,
+       coalesce(nullif(board_url, ''), {R.q(rules.BOARD_BASE + '/viewjob/')} || {_JOB_ID}) AS url, title,
+       {R.link()} AS ats_url, nullif({R.strip("coalesce(nullif(ats_platform, ''), nullif(ats.platform, ''))")}, '') AS ats_platform,
+       coalesce(source_keywords, []::VARCHAR[]) AS source_keywords, {_ISO_TS_MICROS} AS scraped_ts,
+       scraped_at IS NOT NULL AND {_ISO_TS_MICROS} IS NULL AS bad_time
+FROM job_records
+"""
