@@ -261,3 +261,21 @@ UNION ALL
 SELECT NULL, u.update_id, false, NULL, NULL, NULL, NULL, NULL, NULL FROM u
 WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.job_site_id = u.job_site_id AND l.k = u.k)
 """
+
+DISCOVERED_QUEUE_SQL = f"""
+WITH k AS (SELECT seq, href, card_text, {R.key()} AS job_key FROM search_hits WHERE {R.key()} IS NOT NULL),
+f AS (SELECT job_key, min(seq) AS seq FROM k GROUP BY job_key),
+c AS (SELECT DISTINCT k.job_key, k.seq, k.href, k.card_text FROM k JOIN f ON k.job_key = f.job_key AND k.seq = f.seq),
+t AS (SELECT DISTINCT {R.strip('external_job_id')} AS job_key FROM listing_queue
+      WHERE job_site_id = 1 AND {R.strip('external_job_id')} <> ''),
+n AS (SELECT * FROM c WHERE job_key NOT IN (SELECT job_key FROM t))
+SELECT id, job_site_id, external_job_id, job_title, job_url, status, attempts, last_error, created_at, updated_at
+FROM listing_queue
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM listing_queue) + row_number() OVER (ORDER BY seq) AS id, 1 AS job_site_id,
+       job_key AS external_job_id,
+       list_filter({R.card_lines()}, lambda x: NOT regexp_full_match(x, '[0-9]+[hdmw]'))[1] AS job_title,
+       {R.absolute('href')} AS job_url, 'discovered' AS status, 0 AS attempts, NULL AS last_error,
+       TIMESTAMP '{DEFAULT_NOW.isoformat(sep=" ")}' AS created_at, TIMESTAMP '{DEFAULT_NOW.isoformat(sep=" ")}' AS updated_at
+FROM n
+"""
