@@ -288,5 +288,17 @@ def keyword_platform_mix(merged: DataFrame, jobs_first_platform: DataFrame) -> D
     )
 
 
+def keyword_yield_by_week(hits: DataFrame) -> DataFrame:
+    """Per keyword and UTC week (Monday first) of a posting's first card: the postings that keyword
+    found first. Each posting counts once, for the keyword and week of its smallest-seq card; the
+    per-posting first card is a map-side-combined ``min_by``, so a hot posting costs one row."""
+    cards = keyed(distinct_cards(hits, "job_id", "external_id", "keyword", "scraped_at"))
+    first = cards.groupBy("job_key").agg(F.min_by(F.struct("keyword", "scraped_at"), F.col("seq")).alias("f"))
+    day = utc_date(F.col("f.scraped_at"))
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    return first.groupBy(F.col("f.keyword").alias("keyword"), monday.alias("week")).agg(
+        F.count(F.lit(1)).alias("new_postings"))
+
+
 def stripped_keyword(col="keyword"):
     return ustrip(col)

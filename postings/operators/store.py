@@ -263,3 +263,19 @@ def seed_platforms(platforms: DataFrame, seed_names: list[str], now, max_id: int
         F.lit(True).alias("is_headless_required"),
         F.lit(now).cast("timestamp").alias("created_at"),
     )
+
+
+OPEN_STATUSES = ["discovered", "ready_to_apply"]
+
+
+def stale_listings(listings: DataFrame, as_of, days: int = 14) -> DataFrame:
+    """Per site: open listings (discovered or ready to apply), how many of them were last updated
+    more than ``days`` days before ``as_of``, and the oldest such update."""
+    cutoff = F.lit(as_of).cast("timestamp") - F.make_interval(days=F.lit(days))
+    open_rows = listings.where(F.col("status").isin(OPEN_STATUSES)).select(
+        "job_site_id", "updated_at", (F.col("updated_at") < cutoff).alias("_stale"))
+    return open_rows.groupBy("job_site_id").agg(
+        F.count(F.lit(1)).alias("open_listings"),
+        F.count_if("_stale").alias("stale_listings"),
+        F.min(F.when(F.col("_stale"), F.col("updated_at"))).alias("oldest_stale_update"),
+    )

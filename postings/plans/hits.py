@@ -96,6 +96,10 @@ def plateau_stop(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     return H.plateau_stop(_hits(spark, root), n)
 
 
+def keyword_yield_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return H.keyword_yield_by_week(_hits(spark, root))
+
+
 def write_job_ids(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ids of the merged postings in first-seen order, written as a text file and read back."""
     merged = H.merge_keyword_hits(_hits(spark, root)).select("job_key", "first_seq")
@@ -249,3 +253,10 @@ SELECT p.job_key, job_id, external_id,
        {R.absolute('href')} AS url, keywords, seq AS first_seq, scraped_at
 FROM p JOIN kws ON kws.job_key = p.job_key
 """
+
+KEYWORD_WEEKLY_YIELD_SQL = f"""
+WITH k AS (SELECT seq, keyword, scraped_at, {R.key()} AS job_key FROM {_C} c WHERE {R.key()} IS NOT NULL),
+f AS (SELECT job_key, arg_min(keyword, seq) AS keyword, arg_min(scraped_at, seq) AS scraped_at FROM k GROUP BY job_key)
+SELECT keyword, CAST(date_trunc('week', {R.utc_date('scraped_at')}) AS DATE) AS week, count(*) AS new_postings
+FROM f GROUP BY 1, 2
+"""

@@ -118,6 +118,17 @@ def seed_platforms(spark: SparkSession, root: str, now=None, table_dir: str | No
     return versions.read_current(spark, tdir, SCHEMAS["ats_platforms"])
 
 
+def stale_listings(spark: SparkSession, root: str, days: int = 14, as_of=None) -> DataFrame:
+    """Open listings per site and how many have not moved for ``days`` days.
+
+    ``as_of`` defaults to the queue's latest update (one scalar read from the data), so the report
+    over a given queue is the same whenever it runs."""
+    queue = _t(spark, root, "listing_queue")
+    if as_of is None:
+        as_of = queue.agg(F.max("updated_at")).first()[0]
+    return ST.stale_listings(queue, as_of, days)
+
+
 def tracker_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Listing queue exported as one header CSV per site, read back with an explicit schema."""
     path = f"{out_dir or run_dir(spark, 'tracker_csv_export')}/tracker"
@@ -279,3 +290,10 @@ SELECT (SELECT coalesce(max(id), 0) FROM listing_queue) + row_number() OVER (ORD
        TIMESTAMP '{DEFAULT_NOW.isoformat(sep=" ")}' AS created_at, TIMESTAMP '{DEFAULT_NOW.isoformat(sep=" ")}' AS updated_at
 FROM n
 """
+
+STALE_LISTINGS_SQL = """
+WITH c AS (SELECT max(updated_at) - INTERVAL 14 DAY AS cutoff FROM listing_queue)
+SELECT job_site_id, count(*) AS open_listings, count_if(updated_at < cutoff) AS stale_listings,
+       min(CASE WHEN updated_at < cutoff THEN updated_at END) AS oldest_stale_update
+FROM listing_queue, c WHERE status IN ('discovered', 'ready_to_apply') GROUP BY job_site_id
+"""
