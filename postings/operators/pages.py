@@ -173,6 +173,19 @@ def resolve_apply_url(pages: DataFrame) -> DataFrame:
     )
 
 
+def link_layers_by_platform(resolved: DataFrame) -> DataFrame:
+    """Per platform of the resolved apply links: pages, and how their links were found (apply text,
+    new tab, platform host, harvested candidate). Pages without a link are counted under null."""
+    layer = F.col("layer")
+    return resolved.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(layer == 1).alias("by_apply_text"),
+        F.count_if(layer == 2).alias("by_new_tab"),
+        F.count_if(layer == 3).alias("by_platform_host"),
+        F.count_if(layer == 4).alias("by_candidate"),
+    )
+
+
 def external_urls(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", H.outside_urls("html").alias("urls"), H.apply_texts("html").alias("apply_texts"))
 
