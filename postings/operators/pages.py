@@ -53,6 +53,16 @@ def _staged(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
+def _elements(df: DataFrame, array_col: str, alias: str, *keep) -> DataFrame:
+    """One row per (non-null) element of ``array_col``, with the ``keep`` columns.
+
+    Uses ``explode_outer`` and filters the element afterwards: for a plain ``explode`` the
+    optimizer infers a "non-empty array" filter and pushes it below the projections that build
+    the array, which then evaluate the whole page scan a second time."""
+    rows = df.select(*keep, F.explode_outer(array_col).alias(alias))
+    return rows.where(F.col(alias).isNotNull())
+
+
 def anchor_structs(html) -> Column:
     """Array of struct(position, href, text, target, rel) for the page's anchors, in order."""
     tagged = F.transform(H.anchors(html), lambda e: F.struct(e.alias("e"), H.anchor_open_tag(e).alias("o")))
@@ -87,7 +97,7 @@ def with_scans(pages: DataFrame) -> DataFrame:
 
 
 def scan_page_urls(pages: DataFrame) -> DataFrame:
-    return with_scans(pages.select("page_id", "html")).select("page_id", F.explode("_scan").alias("c")).select(
+    return _elements(with_scans(pages.select("page_id", "html")), "_scan", "c", "page_id").select(
         "page_id", F.col("c.pass").cast("int").alias("pass"), "c.url"
     )
 
@@ -107,8 +117,9 @@ def with_embedded(pages: DataFrame) -> DataFrame:
 
 
 def scan_embedded_json(pages: DataFrame) -> DataFrame:
-    e = with_embedded(pages.select("page_id", "html")).where(F.col("_emb").isNotNull())
-    return e.select("page_id", F.explode("_emb.urls").alias("url"), F.col("_emb.parsed").alias("parsed"))
+    e = with_embedded(pages.select("page_id", "html"))
+    return _elements(e, "_emb.urls", "url", "page_id", F.col("_emb.parsed").alias("parsed")).select(
+        "page_id", "url", "parsed")
 
 
 def with_candidates(pages: DataFrame) -> DataFrame:
@@ -123,7 +134,7 @@ def with_candidates(pages: DataFrame) -> DataFrame:
 
 
 def candidate_urls(pages: DataFrame) -> DataFrame:
-    return with_candidates(pages.select("page_id", "html")).select("page_id", F.explode("_cand").alias("c")).select(
+    return _elements(with_candidates(pages.select("page_id", "html")), "_cand", "c", "page_id").select(
         "page_id", "c.url", F.col("c.pass").cast("int").alias("pass")
     )
 
@@ -194,7 +205,9 @@ def listing_ids_in_pages(pages: DataFrame) -> DataFrame:
     ids = F.array_sort(F.array_distinct(F.filter(
         F.transform(anchor_structs("html"), lambda a: U.job_id_from_href(a["href"])), lambda x: x.isNotNull())))
     p = pages.select("page_id", ids.alias("ids"))
-    return p.select("page_id", F.posexplode("ids").alias("i", "job_id"), F.size("ids").cast("int").alias("n_ids")).select(
+    # posexplode_outer and a filter afterwards, for the reason given in _elements
+    rows = p.select("page_id", F.posexplode_outer("ids").alias("i", "job_id"), F.size("ids").cast("int").alias("n_ids"))
+    return rows.where(F.col("job_id").isNotNull()).select(
         "page_id", "job_id", (F.col("i") + 1).cast("int").alias("rank"), "n_ids"
     )
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .pages import resolve_apply_url
+from ..functions.urls import detect_platform
+from .pages import with_resolved
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
@@ -207,9 +208,16 @@ def listing_config_per_platform(selectors: DataFrame, platforms: DataFrame) -> D
 
 
 def extract_records(pages: DataFrame, selectors: DataFrame, platforms: DataFrame) -> DataFrame:
-    """One row per extracted record: page, 1-based record number in the page, field -> value."""
-    resolved = resolve_apply_url(pages).select("page_id", F.lower("platform").alias("platform"))
-    cfg = listing_config_per_platform(selectors, platforms)
-    work = pages.select("page_id", "html").join(resolved, "page_id").join(cfg, "platform")
+    """One row per extracted record: page, 1-based record number in the page, field -> value.
+
+    The platform of each page's apply link is computed on the page row itself (no self-join that
+    would shuffle page source), and the per-platform configuration, one row per platform, is
+    broadcast to the page scan. The join is null-safe: a plain equality would let the optimizer
+    add a "platform is not null" filter and push it below the projections that compute the
+    platform, which would then evaluate the whole link resolution a second time."""
+    resolved = with_resolved(pages.select("page_id", "html"))
+    with_platform = resolved.select("page_id", "html", F.lower(detect_platform(F.col("_url"))).alias("platform"))
+    cfg = listing_config_per_platform(selectors, platforms).withColumnRenamed("platform", "_cfg_platform")
+    work = with_platform.join(F.broadcast(cfg), with_platform["platform"].eqNullSafe(cfg["_cfg_platform"]))
     ship_package(pages.sparkSession)
     return work.select("page_id", "html", "config_json").mapInPandas(_extract_batches, OUTPUT_SCHEMA)

@@ -134,10 +134,15 @@ def ingest_positions(spark: SparkSession, root: str, store_dir: str | None = Non
 
 
 def _links_per_job(pages: DataFrame) -> DataFrame:
-    """Best resolved link per job id over all its pages: lowest layer, latest fetch, smallest url."""
-    r = P.resolve_apply_url(pages).where(F.col("url").isNotNull() & F.col("job_id").isNotNull())
-    rank = F.struct(F.col("layer"), (-F.unix_micros("fetched_at")).alias("f"), F.col("url"))
-    return r.groupBy(F.col("job_id").alias("job_key")).agg(F.min_by(F.struct("url", "platform"), rank).alias("best"))
+    """Best resolved link per job id over all its pages: lowest layer, latest fetch, smallest url.
+
+    Pages without a link rank last and jobs whose best link is null are dropped after the
+    aggregation: a filter on the resolved url before it would be pushed below the projections that
+    resolve it and evaluate the resolution twice."""
+    r = P.resolve_apply_url(pages.where(F.col("job_id").isNotNull()))
+    rank = F.struct(F.col("url").isNull().alias("n"), F.col("layer"), (-F.unix_micros("fetched_at")).alias("f"), F.col("url"))
+    best = r.groupBy(F.col("job_id").alias("job_key")).agg(F.min_by(F.struct("url", "platform"), rank).alias("best"))
+    return best.where(F.col("best.url").isNotNull())
 
 
 def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None, batch_size: int = 10_000,
