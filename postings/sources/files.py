@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 # misspelt keys job_tittle and comapany are legacy names of job_title_parsed and company.
 JOB_FIELDS = [
     ("job_id", "STRING"), ("external_id", "STRING"), ("title", "STRING"), ("url", "STRING"),
-    ("job_posting_url", "STRING"), ("hiring_cafe_url", "STRING"), ("board_url", "STRING"), ("ats_url", "STRING"),
+    ("job_posting_url", "STRING"), ("board_url", "STRING"), ("ats_url", "STRING"),
     ("ats_platform", "STRING"), ("ats_attempted", "BOOLEAN"), ("source_keywords", "ARRAY<STRING>"),
     ("scraped_at", "STRING"), ("job_tittle", "STRING"), ("job_title_parsed", "STRING"), ("location", "STRING"),
     ("comapany", "STRING"), ("company", "STRING"), ("type", "STRING"), ("city", "STRING"), ("state", "STRING"),
@@ -44,7 +44,7 @@ def read_jobs_json(spark: SparkSession, path: str) -> DataFrame:
     flat = spark.read.schema(JOB_JSON_SCHEMA).json(path)
     return flat.select(
         "seq", "job_id", "external_id", "title",
-        F.coalesce("board_url", "url", "job_posting_url", "hiring_cafe_url").alias("board_url"),
+        F.coalesce("board_url", "url", "job_posting_url").alias("board_url"),
         F.coalesce("job_title_parsed", "job_tittle").alias("job_title_parsed"),
         "location", F.coalesce("company", "comapany").alias("company"), "type", "city", "state", "country",
         "company_description", "source_keywords", "scraped_at", "ats_url", "ats_platform", "ats_attempted", "ats",
