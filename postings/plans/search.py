@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import hits as H
 from ..operators import search as S
 from ..sources.tables import read_table
+from .. import rules
 from ..sql import reference as R
 
 
@@ -96,3 +97,26 @@ h AS (SELECT config_id, {R.strip('keyword')} AS keyword, count(*) AS hits, count
 SELECT r.config_id, r.position, r.keyword, coalesce(h.hits, 0) AS hits, coalesce(h.postings, 0) AS postings
 FROM r LEFT JOIN h ON h.config_id = r.config_id AND h.keyword = r.keyword
 """
+
+# The keyword as a JSON string the way Python's json.dumps writes it: short escapes for quote,
+# backslash and \n \r \t \b \f, printable ASCII as is, everything else \uXXXX in UTF-16 units.
+_JSON_CHAR = (
+    "CASE WHEN ch = '\"' THEN '\\\"' WHEN ch = '\\' THEN '\\\\' WHEN ch = chr(10) THEN '\\n' "
+    "WHEN ch = chr(13) THEN '\\r' WHEN ch = chr(9) THEN '\\t' WHEN ch = chr(8) THEN '\\b' "
+    "WHEN ch = chr(12) THEN '\\f' WHEN unicode(ch) BETWEEN 32 AND 126 THEN ch "
+    "WHEN unicode(ch) <= 65535 THEN '\\u' || printf('%04x', unicode(ch)) "
+    "ELSE '\\u' || printf('%04x', 55296 + ((unicode(ch) - 65536) >> 10)) "
+    "|| '\\u' || printf('%04x', 56320 + ((unicode(ch) - 65536) & 1023)) END"
+)
+
+SEARCH_URLS_SQL = f"""
+WITH r AS ({SEARCH_REQUESTS_SQL}),
+n AS (SELECT config_id, position, days,
+             CASE WHEN contains({R.strip('keyword')}, ' ') AND NOT contains({R.strip('keyword')}, '+')
+                  THEN replace({R.strip('keyword')}, ' ', '+') ELSE {R.strip('keyword')} END AS query FROM r)
+SELECT config_id, position, query,
+       {R.q(rules.BOARD_BASE + '/?searchState=')} || url_encode('{{"searchQuery": "'
+           || array_to_string(list_transform(string_split_regex(query, ''), lambda ch: {_JSON_CHAR}), '')
+           || '", "dateFetchedPastNDays": ' || CAST(days AS VARCHAR) || '}}') AS url
+FROM n
+"""

@@ -4,6 +4,8 @@ title parsers, company cleaning, date windows, search URLs, stripping and failur
 from __future__ import annotations
 
 import datetime as dt
+import json
+import urllib.parse
 
 from pyspark.sql import functions as F
 
@@ -85,6 +87,18 @@ def test_search_url(spark):
                           "%22dateFetchedPastNDays%22%3A%202%7D")
 
 
+def test_search_url_matches_python_json_and_quote(spark):
+    # made-up keywords with quotes, backslashes, tabs, accents, CJK and a character outside the BMP
+    keywords = ['data "lead"', "c:\\path", "a\tb", "Développeur", "数据 工程", "ml 😀", "c++ dev", "x\x7fy"]
+    df = spark.createDataFrame([(k, 14) for k in keywords], "k string, d int")
+    got = [r.u for r in df.select(U.search_url("k", "d").alias("u")).collect()]
+    for k, u in zip(keywords, got):
+        q = k.strip()
+        q = q.replace(" ", "+") if " " in q and "+" not in q else q
+        state = json.dumps({"searchQuery": q, "dateFetchedPastNDays": 14})
+        assert u == "https://board.example/?searchState=" + urllib.parse.quote(state, safe=""), k
+
+
 def test_strip_matches_python(spark):
     # every white-space character Python knows, around text and alone, plus a zero-width space
     # (not white space) and a null
