@@ -29,6 +29,10 @@ FROM career_sites s LEFT JOIN l ON l.job_site_id = s.id LEFT JOIN a ON a.job_sit
 """
 
 
+# The default ad hoc query in DuckDB's dialect, as an independent check of the Spark result.
+DEFAULT_AD_HOC_DUCKDB_SQL = DEFAULT_AD_HOC_SQL.replace("startswith(", "starts_with(")
+
+
 def ad_hoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_AD_HOC_SQL) -> DataFrame:
     """Register every table under ``root`` as a view and run ``text``."""
     register_views(spark, root)

@@ -297,3 +297,15 @@ SELECT job_site_id, count(*) AS open_listings, count_if(updated_at < cutoff) AS
        min(CASE WHEN updated_at < cutoff THEN updated_at END) AS oldest_stale_update
 FROM listing_queue, c WHERE status IN ('discovered', 'ready_to_apply') GROUP BY job_site_id
 """
+
+SEEDED_PLATFORMS_SQL = f"""
+WITH seeds AS (SELECT * FROM (VALUES {', '.join(f'({i}, {R.q(n)})' for i, n in enumerate(rules.platform_names(), start=1))})
+               AS t(ord, name)),
+new AS (SELECT ord, name FROM seeds WHERE name NOT IN (SELECT name FROM ats_platforms))
+SELECT id, name, class_handler, is_headless_required, created_at FROM ats_platforms
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id), 0) FROM ats_platforms) + row_number() OVER (ORDER BY ord) AS INTEGER) AS id, name,
+       'handlers.Generic' AS class_handler, true AS is_headless_required,
+       TIMESTAMP '{DEFAULT_NOW.isoformat(sep=" ")}' AS created_at
+FROM new
+"""
