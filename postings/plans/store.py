@@ -309,3 +309,18 @@ SELECT CAST((SELECT coalesce(max(id), 0) FROM ats_platforms) + row_number() OVER
        TIMESTAMP '{DEFAULT_NOW.isoformat(sep=" ")}' AS created_at
 FROM new
 """
+
+
+def _tracker_time(ts: str) -> str:
+    return (f"CASE WHEN epoch_us({ts}) % 1000000 = 0 THEN strftime({ts}, '%Y-%m-%dT%H:%M:%S') "
+            f"ELSE strftime({ts}, '%Y-%m-%dT%H:%M:%S.%f') END")
+
+
+TRACKER_ROWS_SQL = f"""
+SELECT job_site_id AS site, coalesce(external_job_id, '') AS external_id, coalesce(job_title, '') AS job_title,
+       coalesce(job_url, '') AS job_url, '' AS location, '' AS job_type, '' AS salary, '' AS description,
+       '' AS requirements, '' AS posted_date, '' AS company, '' AS industry, coalesce(status, '') AS status,
+       coalesce(CAST(attempts AS VARCHAR), '') AS attempts, coalesce(last_error, '') AS last_error,
+       coalesce({_tracker_time('created_at')}, '') AS discovered_at, coalesce({_tracker_time('updated_at')}, '') AS updated_at
+FROM listing_queue
+"""
