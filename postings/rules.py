@@ -85,10 +85,10 @@ SCAN_HOSTS = [
     rf"{_L}\.fa\.ocs\.oraclecloud\.com", rf"{_L}\.phenompeople\.com/(?:careers|jobs)", rf"{_L}\.dover\.com",
     rf"{_L}\.pinpointrecruitment\.com", rf"job-boards\.{_L}\.io",
 ]
-# Characters that may follow a scanned host: '/', word characters, '-', '.', '?', '=', '&', '%',
-# '#', '@', '+'.
-SCAN_TAIL = r"[/\w\-.?=&%#@+]*"
-SCAN_PATTERN = r"(?iU)https?://(?:" + "|".join(SCAN_HOSTS) + r")" + SCAN_TAIL
+# Characters that may follow a scanned host: '/', word characters as Python counts them (Unicode
+# letters and numbers, '_'), '-', '.', '?', '=', '&', '%', '#', '@', '+'.
+SCAN_TAIL = r"[/\p{L}\p{N}_\-.?=&%#@+]*"
+SCAN_PATTERN = r"(?i)https?://(?:" + "|".join(SCAN_HOSTS) + r")" + SCAN_TAIL
 
 # Date-window presets of the search form, in days (-1 = all time).
 DATE_WINDOW_DAYS = {"today": 2, "24h": 2, "3d": 4, "1w": 14, "2w": 21, "all": -1}
