@@ -17,6 +17,7 @@ from ..session import run_dir
 from ..sources import files, versions
 from ..sources.tables import read_table
 from ..sql import reference as R
+from .pages import RESOLVED_LINKS_SQL
 
 
 def _jobs(spark, root):
@@ -339,3 +340,24 @@ SELECT seq, {_JOB_ID} AS job_id,
        scraped_at IS NOT NULL AND {_ISO_TS_MICROS} IS NULL AS bad_time
 FROM job_records
 """
+
+ENRICHED_JOBS_SQL = f"""
+WITH r AS ({RESOLVED_LINKS_SQL}),
+best AS (SELECT r.job_id AS job_key,
+                arg_min(struct_pack(url := r.url, platform := r.platform), (r.layer, -epoch_us(p.fetched_at), r.url)) AS b
+         FROM r JOIN job_pages p ON p.page_id = r.page_id WHERE r.url IS NOT NULL AND r.job_id IS NOT NULL
+         GROUP BY r.job_id),
+paged AS (SELECT DISTINCT job_id AS job_key FROM job_pages WHERE job_id IS NOT NULL),
+j AS (SELECT seq, {R.key()} AS job_key, coalesce(nullif(ats_url, ''), nullif(ats.url, ''), ats_url) AS ats_url,
+             coalesce(nullif(ats_platform, ''), nullif(ats.platform, ''), ats_platform) AS ats_platform, ats_attempted
+      FROM job_records),
+f AS (SELECT j.*, NOT coalesce(ats_attempted, false)
+                  AND (j.job_key IS NULL OR j.job_key IN (SELECT job_key FROM paged)) AS resolved FROM j)
+SELECT seq, f.job_key,
+       CASE WHEN resolved THEN best.b.url ELSE ats_url END AS ats_url,
+       CASE WHEN resolved THEN CASE WHEN best.b.url IS NOT NULL THEN coalesce(best.b.platform, 'unknown') END
+            ELSE ats_platform END AS ats_platform,
+       CASE WHEN resolved THEN true ELSE ats_attempted END AS ats_attempted,
+       resolved AND f.job_key IS NOT NULL AS newly_attempted
+FROM f LEFT JOIN best ON best.job_key = f.job_key
+"""
