@@ -133,6 +133,11 @@ def with_candidates(pages: DataFrame) -> DataFrame:
     return _staged(d, _cand=first_of_url).drop("_scan", "_emb", "_sorted")
 
 
+def distinct_urls(pages: DataFrame) -> DataFrame:
+    """Distinct (page_id, url) over all three harvests of each page, without the pass."""
+    return candidate_urls(pages).select("page_id", "url")
+
+
 def candidate_urls(pages: DataFrame) -> DataFrame:
     return _elements(with_candidates(pages.select("page_id", "html")), "_cand", "c", "page_id").select(
         "page_id", "c.url", F.col("c.pass").cast("int").alias("pass")
