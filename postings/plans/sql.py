@@ -67,14 +67,11 @@ def sql_functions(spark: SparkSession, root: str) -> DataFrame:
     ).distinct()
 
     def compare(table, sql_df, frame_df, names):
+        # one join per table, its rows unpivoted to one row per function (no re-join per function)
         j = sql_df.alias("s").join(frame_df.alias("f"), "row_id")
-        parts = [j.select(F.lit(table).alias("table_name"), "row_id", F.lit(n).alias("function"),
-                          F.col(f"s.{n}").cast("string").alias("sql_value"), F.col(f"f.{n}").cast("string").alias("frame_value"))
-                 for n in names]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        pairs = F.array(*[F.struct(F.lit(n).alias("function"), F.col(f"s.{n}").cast("string").alias("sql_value"),
+                                   F.col(f"f.{n}").cast("string").alias("frame_value")) for n in names])
+        return j.select(F.lit(table).alias("table_name"), "row_id", F.inline(pairs))
 
     out = compare("job_records", sql_jobs, frame_jobs,
                   ["detect_platform", "reject_reason", "clean_company", "employment_mode"]).unionByName(
