@@ -81,10 +81,13 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would), once per context.
 
-    Needed only by the Arrow-batched Python functions (``mapInPandas``, ``applyInPandasWithState``)."""
+    Needed only by the Arrow-batched Python functions (``mapInPandas``, ``applyInPandasWithState``).
+    Only a local-mode session is served from here; a cluster deployment ships the package with
+    ``spark-submit --py-files`` or installs it on the workers, so nothing is staged in a
+    machine-local folder there."""
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="postings-code-"), "postings.zip")
