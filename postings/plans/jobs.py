@@ -146,14 +146,15 @@ def _links_per_job(pages: DataFrame) -> DataFrame:
     return best.where(F.col("best.url").isNotNull())
 
 
-def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None, batch_size: int = 10_000,
+def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None, batch_size: int = 1_000_000,
                        state_dir: str | None = None) -> DataFrame:
     """Resolve links for pending jobs from their detail pages and merge them into the jobs file.
 
     Pending rows (within the first ``limit`` rows by seq) are numbered into batches; each batch's
     results are committed as their own folder before the next starts, so a stop loses at most one
     batch and a rerun with the same ``state_dir`` only resolves rows not yet committed. The merged
-    jobs file is then written as a new version."""
+    jobs file is then written as a new version. Each batch is one distributed job, so
+    ``batch_size`` trades the work a stop can lose against the number of jobs run one after another."""
     jobs = _jobs(spark, root)
     pages = read_table(spark, root, "job_pages")
     state = state_dir or run_dir(spark, "enrich_apply_links")
