@@ -183,9 +183,11 @@ def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None,
         "batch", F.floor((F.col("_n") - 1) / F.lit(batch_size)).cast("bigint")).drop("_n")
     todo_path = f"{state}/todo-{len(done)}"
     todo.write.mode("errorifexists").partitionBy("batch").parquet(todo_path)
-    batches = [r[0] for r in spark.read.parquet(todo_path).select("batch").distinct().orderBy("batch").collect()]
+    todo_rows = spark.read.schema("seq BIGINT, job_key STRING, batch BIGINT").parquet(todo_path)
+    # the batch numbers only (at most rows / batch_size values) come to the driver to drive the loop
+    batches = [r[0] for r in todo_rows.select("batch").distinct().orderBy("batch").collect()]
     for b in batches:
-        part = spark.read.parquet(todo_path).where(F.col("batch") == b).drop("batch")
+        part = todo_rows.where(F.col("batch") == b).drop("batch")
         res = part.join(links, "job_key", "left").select(
             "seq", F.col("best.url").alias("ats_url"),
             F.when(F.col("best.url").isNotNull(), F.coalesce(F.col("best.platform"), F.lit("unknown"))).alias("ats_platform"))

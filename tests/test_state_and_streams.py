@@ -77,3 +77,20 @@ def test_stream_update_metrics_split_invariant(spark, small_dir, tmp_path, parts
     whole = streams.stream_update_metrics(spark, small_dir, state_dir=str(tmp_path / "whole"))
     assert _rows(got) == _rows(whole)
     assert got.count() > 0
+
+
+def test_enrichment_batches_and_resume(spark, small_dir, tmp_path):
+    whole = jobs.enrich_apply_links(spark, small_dir, state_dir=str(tmp_path / "whole"))
+    state = str(tmp_path / "batched")
+    batched = jobs.enrich_apply_links(spark, small_dir, batch_size=7, state_dir=state)
+    assert _rows(batched) == _rows(whole)
+    done = sorted(p.name for p in (tmp_path / "batched" / "resolved").iterdir())
+    assert len(done) > 1
+    again = jobs.enrich_apply_links(spark, small_dir, batch_size=7, state_dir=state)
+    assert _rows(again) == _rows(whole)
+    assert sorted(p.name for p in (tmp_path / "batched" / "resolved").iterdir()) == done
+
+
+def test_enrichment_limit_leaves_rest_pending(spark, small_dir, tmp_path):
+    limited = jobs.enrich_apply_links(spark, small_dir, limit=5, state_dir=str(tmp_path / "s"))
+    assert limited.where("newly_attempted").count() <= 5
