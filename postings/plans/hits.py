@@ -146,8 +146,8 @@ FROM {_C} c GROUP BY run_id
 HIT_LATENCY_SQL = f"""
 WITH d AS (SELECT {R.utc_date('ingested_at')} AS day, scraped_at, ingested_at,
                   floor((epoch_us(ingested_at) - epoch_us(scraped_at)) / 1000000.0) AS delay FROM {_C} c)
-SELECT day, count(*) AS cards, count_if(delay > 86400) AS late_cards, CAST(max(delay) AS BIGINT) AS max_delay_sec,
-       count_if(scraped_at > ingested_at) AS negative_delay
+SELECT day, count(*) AS cards, count(*) FILTER (WHERE delay > 86400) AS late_cards, CAST(max(delay) AS BIGINT) AS max_delay_sec,
+       count(*) FILTER (WHERE scraped_at > ingested_at) AS negative_delay
 FROM d GROUP BY day
 """
 

@@ -47,7 +47,7 @@ def group_jobs_by_platform(spark: SparkSession, root: str, out_dir: str | None =
     files.write_by_platform(grouped, f"{out}/by_platform")
     listing = grouped.groupBy("platform").agg(F.count(F.lit(1)).alias("jobs")).orderBy("platform")
     listing.coalesce(1).write.mode("errorifexists").json(f"{out}/platforms")
-    back = spark.read.parquet(f"{out}/by_platform")
+    back = spark.read.schema(grouped.schema).parquet(f"{out}/by_platform")
     return back.select("platform", "seq", "position", "job_key", "title", "url", "board_url", "platform_jobs")
 
 
@@ -243,10 +243,10 @@ WHERE {R.key()} IS NOT NULL AND NOT coalesce(ats_attempted, false)
 """
 
 ENRICHMENT_WINDOW_STATS_SQL = f"""
-SELECT count(*) AS window_rows, count_if(coalesce(ats_attempted, false)) AS done_by_flag,
-       count(*) - count_if(coalesce(ats_attempted, false)) AS remaining_by_flag,
+SELECT count(*) AS window_rows, count(*) FILTER (WHERE coalesce(ats_attempted, false)) AS done_by_flag,
+       count(*) - count(*) FILTER (WHERE coalesce(ats_attempted, false)) AS remaining_by_flag,
        count(nullif(ats_url, '')) AS done_by_value, count(*) - count(nullif(ats_url, '')) AS remaining_by_value,
-       count_if({R.key()} IS NULL) AS keyless
+       count(*) FILTER (WHERE {R.key()} IS NULL) AS keyless
 FROM job_records
 """
 
@@ -258,7 +258,7 @@ FROM job_records WHERE {R.key()} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 
 LINK_COVERAGE_BY_DAY_SQL = f"""
 SELECT CAST({_ISO_TS} AS DATE) AS day, count(*) AS rows, count({R.link()}) AS with_link,
-       count_if(coalesce(ats_attempted, false)) AS attempted,
+       count(*) FILTER (WHERE coalesce(ats_attempted, false)) AS attempted,
        CAST(floor(100.0 * count({R.link()}) / count(*)) AS INT) AS pct
 FROM job_records GROUP BY 1
 """
@@ -269,7 +269,7 @@ WITH j AS (SELECT nullif({R.strip(R.link())}, '') AS link, {R.strip("coalesce(nu
 SELECT count(*) AS jobs_total, count(link) AS jobs_with_link,
        CAST(CASE WHEN count(*) = 0 THEN 0 ELSE floor(100.0 * count(link) / count(*)) END AS INT) AS pct,
        coalesce(list_sort(list(DISTINCT p) FILTER (WHERE link IS NOT NULL AND p IS NOT NULL AND p <> '' AND p <> 'unknown')), []) AS platforms,
-       count_if(att) AS attempted, count_if(has_key AND NOT att) AS pending
+       count(*) FILTER (WHERE att) AS attempted, count(*) FILTER (WHERE has_key AND NOT att) AS pending
 FROM j
 """
 
@@ -306,8 +306,8 @@ FROM job_records
 POSITION_INSERTS_SQL = """
 WITH b AS (SELECT seq, job_id AS uid, (row_number() OVER (ORDER BY seq) - 1) // 50 AS batch,
                   min(seq) OVER (PARTITION BY job_id) AS first_seq FROM job_records)
-SELECT batch, count(*) AS rows, count_if(uid IS NOT NULL AND seq = first_seq) AS inserted,
-       count(*) - count_if(uid IS NOT NULL AND seq = first_seq) AS duplicates
+SELECT batch, count(*) AS rows, count(*) FILTER (WHERE uid IS NOT NULL AND seq = first_seq) AS inserted,
+       count(*) - count(*) FILTER (WHERE uid IS NOT NULL AND seq = first_seq) AS duplicates
 FROM b GROUP BY batch
 """
 

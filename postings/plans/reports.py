@@ -73,18 +73,18 @@ def check_required(spark: SparkSession, root: str) -> DataFrame:
 # ---- reference SQL (DuckDB) for the jobs above -------------------------------------------------
 
 SITE_OUTCOMES_SQL = """
-SELECT job_site_id, count_if(status = 'success') AS success, count_if(status = 'failed') AS failed,
-       count_if(status = 'skipped') AS skipped,
-       count(*) - count_if(status = 'success') - count_if(status = 'failed') - count_if(status = 'skipped') AS other,
-       count_if(status = 'success') + count_if(status = 'failed') AS attempted, count(*) AS total
+SELECT job_site_id, count(*) FILTER (WHERE status = 'success') AS success, count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'skipped') AS skipped,
+       count(*) - count(*) FILTER (WHERE status = 'success') - count(*) FILTER (WHERE status = 'failed') - count(*) FILTER (WHERE status = 'skipped') AS other,
+       count(*) FILTER (WHERE status = 'success') + count(*) FILTER (WHERE status = 'failed') AS attempted, count(*) AS total
 FROM application_log GROUP BY job_site_id
 """
 
 DAILY_SITE_METRICS_SQL = f"""
 WITH f AS (SELECT {REF.utc_date('created_at')} AS run_date, job_site_id, count(*) AS found FROM listing_queue GROUP BY 1, 2),
 a AS (SELECT {REF.utc_date('applied_at')} AS run_date, job_site_id,
-             count_if(status IN ('success', 'failed')) AS attempted, count_if(status = 'success') AS succeeded,
-             count_if(status = 'failed') AS failed,
+             count(*) FILTER (WHERE status IN ('success', 'failed')) AS attempted, count(*) FILTER (WHERE status = 'success') AS succeeded,
+             count(*) FILTER (WHERE status = 'failed') AS failed,
              avg(CASE WHEN status IN ('success', 'failed') THEN duration_sec END) AS avg_seconds
       FROM application_log GROUP BY 1, 2)
 SELECT coalesce(f.run_date, a.run_date) AS run_date, coalesce(f.job_site_id, a.job_site_id) AS job_site_id,
@@ -95,19 +95,20 @@ FROM f FULL OUTER JOIN a ON f.run_date = a.run_date AND f.job_site_id = a.job_si
 
 METRICS_ROLLUP_SQL = f"""
 SELECT CASE grouping(run_date, job_site_id) WHEN 0 THEN 'site_day' WHEN 1 THEN 'day' ELSE 'total' END AS level,
-       run_date, job_site_id, count_if(status IN ('success', 'failed')) AS attempted,
-       count_if(status = 'success') AS succeeded, count_if(status = 'failed') AS failed,
+       run_date, job_site_id, count(*) FILTER (WHERE status IN ('success', 'failed')) AS attempted,
+       count(*) FILTER (WHERE status = 'success') AS succeeded, count(*) FILTER (WHERE status = 'failed') AS failed,
        avg(CASE WHEN status IN ('success', 'failed') THEN duration_sec END) AS avg_seconds
 FROM (SELECT {REF.utc_date('applied_at')} AS run_date, job_site_id, status, duration_sec FROM application_log)
 GROUP BY ROLLUP (run_date, job_site_id)
+HAVING count(*) > 0
 """
 
 SITE_FUNNEL_SQL = """
 WITH ids AS (SELECT id AS job_site_id FROM career_sites UNION SELECT job_site_id FROM listing_queue
              UNION SELECT job_site_id FROM application_log),
-l AS (SELECT job_site_id, count(*) AS listings, count_if(status = 'applied') AS applied FROM listing_queue GROUP BY 1),
-a AS (SELECT job_site_id, count(*) AS applications, count_if(status = 'success') AS successes,
-             count_if(status = 'failed') AS failed FROM application_log GROUP BY 1)
+l AS (SELECT job_site_id, count(*) AS listings, count(*) FILTER (WHERE status = 'applied') AS applied FROM listing_queue GROUP BY 1),
+a AS (SELECT job_site_id, count(*) AS applications, count(*) FILTER (WHERE status = 'success') AS successes,
+             count(*) FILTER (WHERE status = 'failed') AS failed FROM application_log GROUP BY 1)
 SELECT i.job_site_id, i.job_site_id IN (SELECT id FROM career_sites) AS known_site,
        coalesce(l.listings, 0) AS listings, coalesce(l.applied, 0) AS applied_listings,
        coalesce(a.applications, 0) AS applications, coalesce(a.successes, 0) AS successes,

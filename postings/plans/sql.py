@@ -15,7 +15,7 @@ from ..sql.functions import register_functions
 # its listings whose URL also appears among the search cards' board links.
 DEFAULT_AD_HOC_SQL = """
 WITH l AS (SELECT job_site_id, count(*) AS listings FROM listing_queue GROUP BY job_site_id),
-     a AS (SELECT job_site_id, count(*) AS applications, count_if(status = 'success') AS successes
+     a AS (SELECT job_site_id, count(*) AS applications, count(*) FILTER (WHERE status = 'success') AS successes
            FROM application_log GROUP BY job_site_id),
      seen AS (SELECT DISTINCT CASE WHEN startswith(href, 'http') THEN href ELSE concat('https://board.example', href) END AS url
               FROM search_hits WHERE href IS NOT NULL),

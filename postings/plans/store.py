@@ -293,7 +293,7 @@ FROM n
 
 STALE_LISTINGS_SQL = """
 WITH c AS (SELECT max(updated_at) - INTERVAL 14 DAY AS cutoff FROM listing_queue)
-SELECT job_site_id, count(*) AS open_listings, count_if(updated_at < cutoff) AS stale_listings,
+SELECT job_site_id, count(*) AS open_listings, count(*) FILTER (WHERE updated_at < cutoff) AS stale_listings,
        min(CASE WHEN updated_at < cutoff THEN updated_at END) AS oldest_stale_update
 FROM listing_queue, c WHERE status IN ('discovered', 'ready_to_apply') GROUP BY job_site_id
 """

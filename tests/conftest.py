@@ -38,3 +38,14 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Every table with its schema and no rows."""
+    from postings.sources.tables import SCHEMAS
+
+    root = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
