@@ -106,6 +106,10 @@ def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return A.failure_streaks(read_table(spark, root, "enrich_attempts"))
 
 
+def worker_cooldown_time(spark: SparkSession, root: str) -> DataFrame:
+    return A.cooldown_time(read_table(spark, root, "enrich_attempts"))
+
+
 def build_position_payloads(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Position rows numbered into batches of 50; each batch is written as one payload row."""
     rows = J.position_rows(_jobs(spark, root))
@@ -364,3 +368,12 @@ SELECT seq, f.job_key,
        resolved AND f.job_key IS NOT NULL AS newly_attempted
 FROM f LEFT JOIN best ON best.job_key = f.job_key
 """
+
+COOLDOWN_TIME_SQL = f"""
+WITH s AS ({FAILURE_STREAKS_SQL})
+SELECT s.worker_id, CAST(timezone('UTC', a.attempted_at) AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT a.ok) AS failures, count(*) FILTER (WHERE s.action IS NOT NULL) AS cooldowns,
+       CAST(sum(CASE s.action WHEN 'cool20' THEN 20 WHEN 'cool40_reset' THEN 40 ELSE 0 END) AS BIGINT) AS cooldown_sec
+FROM s JOIN enrich_attempts a ON a.attempt_id = s.attempt_id
+GROUP BY 1, 2
+"""
