@@ -230,3 +230,19 @@ def position_payloads(rows: DataFrame) -> DataFrame:
         ).alias("positions"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def company_posting_counts(jobs: DataFrame) -> DataFrame:
+    """Per cleaned company name (rows without one skipped): jobs-file rows, distinct postings and
+    the sorted distinct platform buckets other than 'unknown'. The platform set of a company is
+    bounded by the number of platform names, so collecting it stays small for any company size."""
+    j = jobs.select(
+        nonempty(C.clean_company(F.col("company"))).alias("company"),
+        job_key().alias("job_key"),
+        platform_bucket().alias("platform"),
+    ).where(F.col("company").isNotNull())
+    return j.groupBy("company").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("job_key").alias("postings"),
+        F.array_sort(F.collect_set(F.when(F.col("platform") != "unknown", F.col("platform")))).alias("platforms"),
+    )

@@ -279,3 +279,16 @@ def stale_listings(listings: DataFrame, as_of, days: int = 14) -> DataFrame:
         F.count_if("_stale").alias("stale_listings"),
         F.min(F.when(F.col("_stale"), F.col("updated_at"))).alias("oldest_stale_update"),
     )
+
+
+def cross_site_duplicates(listings: DataFrame) -> DataFrame:
+    """Job URLs listed by more than one career site: number of sites, listings and the sorted site
+    ids. A URL's site set is bounded by the number of sites, so a URL shared by many listings
+    still aggregates to a small row (partial aggregation before the shuffle)."""
+    l = listings.where(F.col("job_url").isNotNull() & (F.col("job_url") != ""))
+    per_url = l.groupBy("job_url").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.array_sort(F.collect_set("job_site_id")).alias("site_ids"),
+    )
+    return per_url.where(F.size("site_ids") > 1).select(
+        "job_url", F.size("site_ids").cast("bigint").alias("sites"), "listings", "site_ids")

@@ -106,6 +106,10 @@ def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return A.failure_streaks(read_table(spark, root, "enrich_attempts"))
 
 
+def company_posting_counts(spark: SparkSession, root: str) -> DataFrame:
+    return J.company_posting_counts(_jobs(spark, root))
+
+
 def worker_cooldown_time(spark: SparkSession, root: str) -> DataFrame:
     return A.cooldown_time(read_table(spark, root, "enrich_attempts"))
 
@@ -377,3 +381,11 @@ SELECT s.worker_id, CAST(timezone('UTC', a.attempted_at) AS DATE) AS day, count(
 FROM s JOIN enrich_attempts a ON a.attempt_id = s.attempt_id
 GROUP BY 1, 2
 """
+
+COMPANY_POSTINGS_SQL = f"""
+WITH j AS (SELECT nullif({R.clean_company('company')}, '') AS company, {R.key()} AS job_key, {R.bucket()} AS platform
+           FROM job_records)
+SELECT company, count(*) AS rows, count(DISTINCT job_key) AS postings,
+       coalesce(list_sort(list(DISTINCT platform) FILTER (WHERE platform <> 'unknown')), []) AS platforms
+FROM j WHERE company IS NOT NULL GROUP BY company
+"""

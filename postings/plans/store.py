@@ -129,6 +129,10 @@ def stale_listings(spark: SparkSession, root: str, days: int = 14, as_of=None) -
     return ST.stale_listings(queue, as_of, days)
 
 
+def cross_site_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return ST.cross_site_duplicates(_t(spark, root, "listing_queue"))
+
+
 def tracker_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Listing queue exported as one header CSV per site, read back with an explicit schema."""
     path = f"{out_dir or run_dir(spark, 'tracker_csv_export')}/tracker"
@@ -324,3 +328,8 @@ SELECT job_site_id AS site, coalesce(external_job_id, '') AS external_id, coales
        coalesce({_tracker_time('created_at')}, '') AS discovered_at, coalesce({_tracker_time('updated_at')}, '') AS updated_at
 FROM listing_queue
 """
+
+CROSS_SITE_DUPLICATES_SQL = """
+SELECT job_url, count(DISTINCT job_site_id) AS sites, count(*) AS listings, list_sort(list(DISTINCT job_site_id)) AS site_ids
+FROM listing_queue WHERE job_url IS NOT NULL AND job_url <> '' GROUP BY job_url HAVING count(DISTINCT job_site_id) > 1
+"""

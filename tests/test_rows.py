@@ -45,3 +45,14 @@ def test_concat_searches_keeps_duplicates(spark):
     assert out.count() == 5
     assert out.columns == ["keyword", "job_id", "rank"]
     assert out.where("rank = 7").count() == 1
+
+
+def test_cross_site_duplicates_on_built_rows(spark):
+    from postings.operators.store import cross_site_duplicates
+
+    rows = [(1, 1, "https://a.example/j/1"), (2, 2, "https://a.example/j/1"), (3, 2, "https://a.example/j/1"),
+            (4, 1, "https://a.example/j/2"), (5, 1, "https://a.example/j/2"), (6, 3, None), (7, 4, None),
+            (8, 3, ""), (9, 5, "")]
+    df = spark.createDataFrame(rows, "id bigint, job_site_id int, job_url string")
+    got = [tuple(r) for r in cross_site_duplicates(df).collect()]
+    assert got == [("https://a.example/j/1", 2, 3, [1, 2])]
