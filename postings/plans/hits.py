@@ -24,6 +24,8 @@ def _hits(spark, root):
 
 
 def merge_keyword_hits(spark: SparkSession, root: str) -> DataFrame:
+    """One row per posting found by any keyword search: its first card, the distinct keywords in the
+    order they first found it, and its card and run counts."""
     return H.merge_keyword_hits(_hits(spark, root)).select(
         "job_key", "first_seq", "run_id", "href", "keywords", "hits", "runs")
 
@@ -43,60 +45,79 @@ def ingest_search_hits(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def job_id_from_href(spark: SparkSession, root: str) -> DataFrame:
+    """Posting id parsed from each card link, and whether it equals the card's job_id column."""
     return H.job_ids_from_hrefs(_hits(spark, root))
 
 
 def absolute_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each card link made absolute against the board's address."""
     return H.absolute_links(_hits(spark, root))
 
 
 def parse_titles_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """Card text parsed by the older title parser (title, location-like line, remote flag, position
+    type, company)."""
     return H.parse_titles_legacy(_hits(spark, root))
 
 
 def normalize_job_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Per card: cleaned company, employment mode, position type of the position line and of the
+    whole text."""
     return H.normalize_job_fields(_hits(spark, root))
 
 
 def posting_activity(spark: SparkSession, root: str) -> DataFrame:
+    """How each posting shows up in search over time: first and last sighting, runs, cards, days and
+    keywords."""
     return H.posting_activity(_hits(spark, root))
 
 
 def search_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per search run: keywords searched, cards, keyed cards, unique postings and duplicates
+    removed."""
     return H.search_summary(_hits(spark, root)).select(
         "run_id", "searches", "total_hits", "keyed_hits", "unique_postings", "duplicates_removed")
 
 
 def hit_latency_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC ingest day: cards, cards that arrived more than a day late and the largest delay."""
     return H.hit_latency_by_day(_hits(spark, root))
 
 
 def approx_postings_per_keyword_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct postings per keyword and UTC day (HyperLogLog), with exact card counts."""
     return H.approx_postings_per_keyword_day(_hits(spark, root))
 
 
 def run_log_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged or hit-producing run with its logged total against the postings its cards hold."""
     return H.run_log_reconcile(read_table(spark, root, "run_log"), _hits(spark, root))
 
 
 def keyword_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of keywords, postings found by both and by each alone."""
     return H.keyword_overlap(H.merge_keyword_hits(_hits(spark, root)))
 
 
 def keyword_platform_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct postings per keyword and hiring platform, the platform taken from the jobs file."""
     merged = H.merge_keyword_hits(_hits(spark, root))
     return H.keyword_platform_mix(merged, J.first_platform_per_key(read_table(spark, root, "job_records")))
 
 
 def unseen_by_url(spark: SparkSession, root: str) -> DataFrame:
+    """Cards whose board URL is not yet a tracked listing URL, the first card per URL."""
     return H.unseen_by_url(_hits(spark, root), read_table(spark, root, "listing_queue"))
 
 
 def plateau_stop(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """Per run, the minute step at which distinct postings stopped growing for three steps (capped
+    at n)."""
     return H.plateau_stop(_hits(spark, root), n)
 
 
 def keyword_yield_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Per keyword and UTC week, the postings that keyword found before any other."""
     return H.keyword_yield_by_week(_hits(spark, root))
 
 

@@ -25,17 +25,20 @@ def _jobs(spark, root):
 
 
 def detect_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Hiring platform of each jobs-file link by the ordered platform rules."""
     j = _jobs(spark, root).select("seq", J.link_url().alias("url"))
     return j.select("seq", "url", U.detect_platform("url").alias("platform"))
 
 
 def classify_job_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each jobs-file link looks like a specific posting, with the first failed test."""
     j = _jobs(spark, root).select("seq", J.link_url().alias("url"))
     r = j.select("seq", "url", U.reject_reason("url").alias("reject_reason"))
     return r.select("seq", "url", F.col("reject_reason").isNull().alias("is_job_url"), "reject_reason")
 
 
 def platform_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs per platform bucket of the jobs file, the unknown bucket included."""
     return J.platform_counts(_jobs(spark, root))
 
 
@@ -52,26 +55,32 @@ def group_jobs_by_platform(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def known_platforms(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct named platforms among jobs with a link, sorted."""
     return J.known_platforms(_jobs(spark, root))
 
 
 def read_jobs_file(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs-file rows of both shapes as one typed flat frame with back-filled keys and parsed times."""
     return J.read_jobs(_jobs(spark, root))
 
 
 def pending_enrichment(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Jobs still waiting for link enrichment among the first ``limit`` rows (all rows by default)."""
     return J.pending_enrichment(_jobs(spark, root), limit)
 
 
 def resume_stats(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """How much of the enrichment window is done and remaining, by attempted flag and by found link."""
     return J.resume_stats(_jobs(spark, root), limit)
 
 
 def duplicate_records_report(spark: SparkSession, root: str) -> DataFrame:
+    """Postings held by more than one jobs-file row, with their row positions."""
     return J.duplicate_records(_jobs(spark, root))
 
 
 def enrichment_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per scrape day: jobs-file rows, rows with a link, attempted rows and the link percentage."""
     return J.enrichment_coverage_by_day(_jobs(spark, root))
 
 
@@ -95,22 +104,28 @@ def clear_enrichment(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def first_n_jobs(spark: SparkSession, root: str, n: int | None = 5) -> DataFrame:
+    """Preview of the first ``n`` jobs-file rows in file order."""
     return J.first_n_jobs(_jobs(spark, root), n)
 
 
 def unseen_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Links found by enrichment attempts that no jobs-file row holds yet."""
     return A.unseen_urls(read_table(spark, root, "enrich_attempts"), _jobs(spark, root))
 
 
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive enrichment failures per worker and the cooldown action of each attempt."""
     return A.failure_streaks(read_table(spark, root, "enrich_attempts"))
 
 
 def company_posting_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per cleaned company name: jobs-file rows, distinct postings and named platforms."""
     return J.company_posting_counts(_jobs(spark, root))
 
 
 def worker_cooldown_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per enrichment worker and UTC day: attempts, failures, cooldowns and seconds spent cooling
+    down."""
     return A.cooldown_time(read_table(spark, root, "enrich_attempts"))
 
 

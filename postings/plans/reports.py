@@ -20,6 +20,7 @@ def _store(spark, root):
 
 
 def application_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Application outcomes per site: success, failed, skipped, other and attempted."""
     return R.application_summary(_t(spark, root, "application_log"))
 
 
@@ -34,39 +35,49 @@ def daily_site_metrics(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def daily_metrics_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Application metrics per site and day, per day and in total, in one result."""
     return R.daily_metrics_rollup(_t(spark, root, "application_log"))
 
 
 def site_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per site: listings, applied listings, applications, successes and conversion rates."""
     return R.site_funnel(_t(spark, root, "career_sites"), _t(spark, root, "listing_queue"),
                          _t(spark, root, "application_log"))
 
 
 def status_report(spark: SparkSession, root: str) -> DataFrame:
+    """One report frame: store table row counts, status breakdowns and the site list with active
+    flags."""
     return R.status_report(_store(spark, root))
 
 
 def form_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per site: approximate median and 90th percentile of time spent on application forms."""
     return R.form_time_quantiles(_t(spark, root, "application_log"))
 
 
 def recent_applications(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` most recent applications, newest first."""
     return R.recent_applications(_t(spark, root, "application_log"), n)
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose enumerated column holds a value outside its allowed set."""
     return Q.check_domains(_store(spark, root))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that occur more than once in the store tables."""
     return Q.check_unique(_store(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows whose non-null reference points to no parent row."""
     return Q.check_foreign_keys(_store(spark, root))
 
 
 def check_required(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls in required store columns, and selector rows attached to neither platform nor site."""
     return Q.check_required(_store(spark, root))
 
 

@@ -17,14 +17,17 @@ def _requests(spark, root):
 
 
 def search_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Search configurations expanded into ordered, cleaned keywords with the parsed day window."""
     return _requests(spark, root)
 
 
 def search_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The board's search URL for every search request."""
     return S.search_urls(_requests(spark, root))
 
 
 def keyword_rank(spark: SparkSession, root: str, config_id: int = 1) -> DataFrame:
+    """Each posting's rank: the position of the earliest configured keyword that found it."""
     merged = H.merge_keyword_hits(read_table(spark, root, "search_hits"))
     return S.keyword_rank(merged, _requests(spark, root), config_id)
 
@@ -35,14 +38,17 @@ def _ordered(spark, root, config_id):
 
 
 def order_per_keyword(spark: SparkSession, root: str, config_id: int = 1) -> DataFrame:
+    """Postings in enrichment order: by keyword rank, unmatched last, first-seen order inside."""
     return _ordered(spark, root, config_id).select("job_key", "rank", "first_seq", "order_pos")
 
 
 def enrichment_batches(spark: SparkSession, root: str, config_id: int = 1, size: int = 100) -> DataFrame:
+    """The enrichment order split into numbered batches of ``size`` with their row ranges."""
     return S.enrichment_batches(_ordered(spark, root, config_id), size)
 
 
 def search_config_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per configured search request, the cards and postings its keyword returned."""
     return S.search_config_coverage(_requests(spark, root), read_table(spark, root, "search_hits"))
 
 

@@ -24,27 +24,33 @@ def _t(spark, root, name):
 
 
 def active_sites(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Active career sites, optionally narrowed by a case-insensitive company-name substring."""
     return ST.active_sites(_t(spark, root, "career_sites"), name)
 
 
 def listings_by_status(spark: SparkSession, root: str, status: str | None = "failed") -> DataFrame:
+    """Listings with the given status (failed by default), or all listings when ``status`` is None."""
     return ST.listings_by_status(_t(spark, root, "listing_queue"), status)
 
 
 def sites_with_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Each career site with its platform name and headless flag, missing platforms kept."""
     return ST.sites_with_platform(_t(spark, root, "career_sites"), _t(spark, root, "ats_platforms"))
 
 
 def site_selector_map(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, a map from selector type to configuration; a later row replaces an earlier one."""
     return ST.site_selector_map(_t(spark, root, "career_sites"), _t(spark, root, "site_selectors"))
 
 
 def not_yet_applied(spark: SparkSession, root: str) -> DataFrame:
+    """Listings without a successful application, matched by listing id or by URL."""
     return ST.not_yet_applied(_t(spark, root, "listing_queue"), _t(spark, root, "application_log")).select(
         "id", "job_site_id", "external_job_id", "status")
 
 
 def applications_with_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every application with the listing of the same job URL, at most one."""
     return ST.applications_with_listing(_t(spark, root, "application_log"), _t(spark, root, "listing_queue"))
 
 
@@ -89,18 +95,22 @@ def apply_tracker_updates(spark: SparkSession, root: str, table_dir: str | None
 
 def render_url_templates(spark: SparkSession, root: str, keyword: str = "data engineer",
                          location: str = "Remote") -> DataFrame:
+    """Each site's search and apply URL templates filled per listing."""
     return ST.render_url_templates(_t(spark, root, "career_sites"), _t(spark, root, "listing_queue"), keyword, location)
 
 
 def external_id_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """Staffing-style requisition ids found in listing text, else the listing's own id."""
     return ST.listing_ext_ids(_t(spark, root, "listing_queue"))
 
 
 def cap_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per application: its rank within its site's UTC day and whether the site's run cap allows it."""
     return ST.cap_per_run(_t(spark, root, "application_log"), _t(spark, root, "career_sites"))
 
 
 def engine_run_plan(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """One application run's plan: open, not yet applied listings of active sites, capped per site."""
     return ST.engine_run_plan(_t(spark, root, "career_sites"), _t(spark, root, "ats_platforms"),
                               _t(spark, root, "site_selectors"), _t(spark, root, "listing_queue"),
                               _t(spark, root, "application_log"), name)
@@ -130,6 +140,7 @@ def stale_listings(spark: SparkSession, root: str, days: int = 14, as_of=None) -
 
 
 def cross_site_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Job URLs listed by more than one career site."""
     return ST.cross_site_duplicates(_t(spark, root, "listing_queue"))
 
 
@@ -155,6 +166,7 @@ def read_run_log(spark: SparkSession, root: str, log_dir: str | None = None) ->
 
 
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged run's duration as minutes and seconds, its link share and failed steps."""
     log = _t(spark, root, "run_log")
     d = F.col("duration_sec")
     text = F.when(d >= 60, F.concat(F.floor(d / 60).cast("string"), F.lit("m "), F.pmod(d, F.lit(60)).cast("string"), F.lit("s"))) \
