@@ -94,3 +94,18 @@ def test_enrichment_batches_and_resume(spark, small_dir, tmp_path):
 def test_enrichment_limit_leaves_rest_pending(spark, small_dir, tmp_path):
     limited = jobs.enrich_apply_links(spark, small_dir, limit=5, state_dir=str(tmp_path / "s"))
     assert limited.where("newly_attempted").count() <= 5
+
+
+def test_stream_update_metrics_reports_dropped_late_rows(spark, small_dir, tmp_path):
+    from postings.streaming import streams as S
+
+    state = str(tmp_path / "state")
+    src = _split_table(small_dir, "status_updates", str(tmp_path), 3, ["received_at", "update_id"])
+    streams.stream_update_metrics(spark, small_dir, state_dir=state, source_dir=src, glob="status_updates-*.parquet")
+    t = pq.read_table(f"{small_dir}/status_updates.parquet",
+                      columns=["update_id", "updated_at", "received_at"]).to_pandas()
+    t = t.sort_values(["received_at", "update_id"], kind="mergesort")
+    seen = t["updated_at"].cummax().shift(1)
+    late = int((t["updated_at"] < seen - dt.timedelta(days=1)).sum())
+    assert late > 0
+    assert S.dropped_late(spark, state) == late
