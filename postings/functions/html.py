@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import rules
-from .strings import col_, nonempty, ustrip
+from .strings import col_, ustrip
 
 ANCHOR = r"(?is)<a(?=[\s>]).*?</a>"
 NEXT_DATA = r"""(?is)<script[^>]+id=["']__NEXT_DATA__["'][^>]*>(.*?)</script>"""
@@ -98,5 +98,5 @@ def apply_texts(html, n: int = 5) -> Column:
 __all__ = [
     "count_tag", "count_class_containing", "anchors", "anchor_open_tag", "attribute", "anchor_text",
     "decode_unicode_escapes", "clean_scanned", "scan_urls", "next_data_blob", "json_string_values",
-    "outside_urls", "apply_texts", "nonempty",
+    "outside_urls", "apply_texts",
 ]

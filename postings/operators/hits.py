@@ -16,7 +16,6 @@ from .. import rules
 from ..functions import cards as C
 from ..functions import urls as U
 from ..functions.strings import job_key, lines_of, ustrip, utc_date
-from .ordered import number_within
 
 
 def distinct_cards(hits: DataFrame, *cols: str) -> DataFrame:
