@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from postings.__main__ import main, resolve_job
+from postings.plans import pages
 from postings.sources import files
 from postings.sources.tables import read_table
 
@@ -72,3 +75,14 @@ def test_id_file_keeps_order(spark, tmp_path):
     want = [f"id{i:05d}" for i in range(1, 3001) if i % 7]
     assert [r.id for r in back] == want
     assert [r.line for r in back] == list(range(1, len(want) + 1))
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    out = str(tmp_path / "out")
+    main(["pages.detect_blocked_pages", small_dir, out])
+    back = spark.read.parquet(out)
+    assert _rows(back) == _rows(pages.detect_blocked_pages(spark, small_dir))
+    with pytest.raises(ValueError):
+        resolve_job("pages.no_such_job")
+    with pytest.raises(ValueError):
+        resolve_job("detect_blocked_pages")
