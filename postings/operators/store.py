@@ -241,8 +241,7 @@ def engine_run_plan(sites: DataFrame, platforms: DataFrame, selectors: DataFrame
     open_l = listings.where(F.col("status").isin("discovered", "ready_to_apply"))
     cand = not_yet_applied(open_l, apps).join(s.select("job_site_id"), "job_site_id", "left_semi")
     ranked = number_within(cand.select("id", "job_site_id", "created_at"), ["created_at", "id"],
-                           group_cols=["job_site_id"], bucket=F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)),
-                           name="rank")
+                           group_cols=["job_site_id"], bucket=hour_bucket("created_at"), name="rank")
     j = ranked.join(s, "job_site_id")
     cap = F.coalesce(F.col("cap"), F.lit(DEFAULT_CAP))
     return j.where((cap >= NO_CAP) | (F.col("rank") <= cap)).select(
