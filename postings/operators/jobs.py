@@ -125,21 +125,20 @@ def resume_stats(jobs: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def duplicate_records(jobs: DataFrame) -> DataFrame:
-    """Keys held by two or more rows: count, seqs ascending, whether all ats_url are equal."""
+    """Keys held by two or more rows: count, seqs ascending, whether all ats_url are equal.
+
+    One aggregation pass: the row positions are collected alongside the counts and kept only for
+    keys with copies, instead of counting first and joining back to collect them."""
     j = jobs.select(job_key().alias("job_key"), "seq", "ats_url").where(F.col("job_key").isNotNull())
-    counts = j.groupBy("job_key").agg(
+    per_key = j.groupBy("job_key").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count("ats_url").alias("_nn"),
         F.min("ats_url").alias("_lo"),
         F.max("ats_url").alias("_hi"),
+        F.sort_array(F.collect_list("seq")).alias("seqs"),
     ).where(F.col("copies") >= 2)
-    seqs = j.join(counts.select("job_key"), "job_key", "left_semi").groupBy("job_key").agg(
-        F.sort_array(F.collect_list("seq")).alias("seqs")
-    )
     same = (F.col("_nn") == 0) | ((F.col("_nn") == F.col("copies")) & (F.col("_lo") == F.col("_hi")))
-    return counts.join(seqs, "job_key").select(
-        "job_key", F.col("copies").cast("bigint").alias("copies"), "seqs", same.alias("same_link")
-    )
+    return per_key.select("job_key", F.col("copies").cast("bigint").alias("copies"), "seqs", same.alias("same_link"))
 
 
 def enrichment_coverage_by_day(jobs: DataFrame) -> DataFrame:
