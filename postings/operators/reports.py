@@ -67,7 +67,10 @@ def site_funnel(sites: DataFrame, listings: DataFrame, apps: DataFrame) -> DataF
     )
     s = sites.select(F.col("id").alias("job_site_id"), F.lit(True).alias("known_site"))
     j = s.join(l, "job_site_id", "full_outer").join(a, "job_site_id", "full_outer")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
     decided = z("successes") + z("_failed")
     return j.select(
         "job_site_id",
