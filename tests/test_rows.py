@@ -56,3 +56,17 @@ def test_cross_site_duplicates_on_built_rows(spark):
     df = spark.createDataFrame(rows, "id bigint, job_site_id int, job_url string")
     got = [tuple(r) for r in cross_site_duplicates(df).collect()]
     assert got == [("https://a.example/j/1", 2, 3, [1, 2])]
+
+
+def test_match_url_rules_lowest_priority_wins(spark):
+    from postings.operators.pages import match_url_rules
+
+    anchors = spark.createDataFrame(
+        [(1, 1, "https://Jobs.Lever.co/acme/1"), (1, 2, "https://acme.example/careers/jobs/2"), (1, 3, None),
+         (2, 1, "https://boards.greenhouse.io/acme/jobs/3"), (2, 2, "mailto:hr@acme.example")],
+        "page_id bigint, position int, href string")
+    # given out of order on purpose: priority, not list position, decides
+    url_rules = [(30, "any_jobs", r"/jobs/"), (10, "lever", r"lever\.co"), (20, "greenhouse", r"greenhouse\.io")]
+    got = {(r.page_id, r.position): r.label for r in match_url_rules(anchors, url_rules).collect()}
+    assert got == {(1, 1): "lever", (1, 2): "any_jobs", (2, 1): "greenhouse", (2, 2): None}
+    assert match_url_rules(anchors, []).where("label IS NOT NULL").count() == 0
