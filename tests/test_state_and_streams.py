@@ -109,3 +109,21 @@ def test_stream_update_metrics_reports_dropped_late_rows(spark, small_dir, tmp_p
     late = int((t["updated_at"] < seen - dt.timedelta(days=1)).sum())
     assert late > 0
     assert S.dropped_late(spark, state) == late
+
+
+def test_ingest_positions_rerun_inserts_nothing(spark, small_dir, tmp_path):
+    store_dir = str(tmp_path / "store")
+    first = jobs.ingest_positions(spark, small_dir, store_dir=store_dir)
+    assert first.agg({"inserted": "sum"}).first()[0] > 0
+    second = jobs.ingest_positions(spark, small_dir, store_dir=store_dir)
+    assert second.agg({"inserted": "sum"}).first()[0] == 0
+    assert second.agg({"duplicates": "sum"}).first()[0] == second.agg({"rows": "sum"}).first()[0]
+
+
+def test_clear_enrichment_and_seed_reruns(spark, small_dir, tmp_path):
+    cleared = jobs.clear_enrichment(spark, small_dir, out_dir=str(tmp_path / "c"))
+    assert cleared.where("ats_url IS NOT NULL OR ats_platform IS NOT NULL OR ats_attempted IS NOT NULL").count() == 0
+    tdir = str(tmp_path / "platforms")
+    once = store.seed_platforms(spark, small_dir, table_dir=tdir)
+    twice = store.seed_platforms(spark, small_dir, table_dir=tdir)
+    assert _rows(once) == _rows(twice)
