@@ -7,7 +7,7 @@ a table (old rows unchanged + new or updated rows) that the caller writes and sw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rules
@@ -130,7 +130,7 @@ def discover_listings(listings: DataFrame, hits: DataFrame, site_id: int, now, m
     )
 
 
-def increment_value(text) -> "F.Column":
+def increment_value(text) -> Column:
     """Attempts increment: stripped integer text, anything else 0."""
     s = ustrip(text)
     return F.coalesce(F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int")), F.lit(0))
