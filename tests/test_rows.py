@@ -70,3 +70,18 @@ def test_match_url_rules_lowest_priority_wins(spark):
     got = {(r.page_id, r.position): r.label for r in match_url_rules(anchors, url_rules).collect()}
     assert got == {(1, 1): "lever", (1, 2): "any_jobs", (2, 1): "greenhouse", (2, 2): None}
     assert match_url_rules(anchors, []).where("label IS NOT NULL").count() == 0
+
+
+def test_stale_listings_on_built_rows(spark):
+    import datetime as dt
+
+    from postings.operators.store import stale_listings
+
+    t = dt.datetime(2026, 3, 1)
+    rows = [(1, 1, "discovered", t - dt.timedelta(days=20)), (2, 1, "ready_to_apply", t - dt.timedelta(days=3)),
+            (3, 1, "applied", t - dt.timedelta(days=90)), (4, 2, "discovered", t - dt.timedelta(days=15)),
+            (5, 2, "discovered", t - dt.timedelta(days=14)), (6, 3, "failed", t), (7, 4, None, t)]
+    df = spark.createDataFrame(rows, "id bigint, job_site_id int, status string, updated_at timestamp")
+    got = {r.job_site_id: (r.open_listings, r.stale_listings, r.oldest_stale_update)
+           for r in stale_listings(df, t, 14).collect()}
+    assert got == {1: (2, 1, t - dt.timedelta(days=20)), 2: (2, 1, t - dt.timedelta(days=15))}
