@@ -11,6 +11,8 @@ Layout:
     plans      end-to-end jobs taking (spark, data_dir) that read the tables and run the operators
     streaming  incremental versions of the discovery, resolution, metrics and streak jobs
     sql        views, SQL-callable functions and ad hoc SQL
+
+Run a single job from the command line with ``python -m postings <module>.<job> <data_dir> <out>``.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "sql"]
