@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postings.llm import byte_bpe, chat_format, exact_copies, language, source_mix, toxicity
+from postings.llm import byte_bpe, chat_format, cover_tree, exact_copies, language, line_runs, source_mix, toxicity
 from postings.llm.common import read
 
 
@@ -55,3 +55,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_turn_digests(turns: DataFrame) -> DataFrame:
     """Conversations given as a row per turn, formatted as chats: counts and digests of what reads back."""
     return chat_format.chat_digests(chat_format.format_chats(chat_format.turn_rows_as_records(turns)))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document (or line) already has."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_runs.remove_repeated_lines(docs, removed_col="lines_removed")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 best inner products of every fiftieth vector with all others."""
+    return cover_tree.top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
