@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postings.llm import byte_bpe, chat_format, cover_tree, exact_copies, language, line_runs, source_mix, toxicity
+from postings.llm import (byte_bpe, chat_format, cover_tree, exact_copies, language, line_runs, repeated_bytes,
+                          shingle_links, source_mix, toxicity)
 from postings.llm.common import read
 
 
@@ -66,3 +67,16 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best inner products of every fiftieth vector with all others."""
     return cover_tree.top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of distinct 5-word shingles and the component of near-copies it is in."""
+    return shingle_links.near_copies(read(spark, data_dir, "documents"))
+
+
+def repeated_byte_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes, bytes removed as parts of repeated 200-byte strings, and a digest of the rest."""
+    found = repeated_bytes.remove_repeats(read(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
