@@ -7,7 +7,7 @@ by every shingle that hashes there: two sketches differ in no more bits than the
 1. In each size band the cells form more blocks than shingles may differ, so two linked documents agree in
    at least one block (pigeonhole). Blocks are compared by the XOR of their shingles' hashes.
 2. Documents that share a block are compared by their whole sketches, in as many words as they are long.
-3. What passes is verified on the exact sets, as far as it can still join two components.
+3. What passes forms clusters, within which the exact sets are compared.
 """
 
 from __future__ import annotations
@@ -158,30 +158,47 @@ def shared_blocks(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def spanning_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Of the pairs whose sketches allow a link, the closest ones that connect the group; pairs inside a
-    known component are left out. Once components are known, all pairs between them."""
-    group = group.sort_values("a")
-    name, n, known = group["a"].to_numpy(), group["n"].to_numpy(), group["component"].to_numpy()
-    bits, out = folded(group["sketch"].to_list()), []
-    if (known != name).any():
-        for i in range(len(name) - 1):
-            later = np.flatnonzero(known[i + 1:] != known[i]) + i + 1
-            for j in later[close(bits[i], n[i], bits[later], n[later]) <= 1]:
-                out.append((name[i], name[j]))
-    else:
-        best, via = np.full(len(name), np.inf), np.zeros(len(name), int)
-        left = np.ones(len(name), bool)
-        for _ in range(len(name)):
-            i = int(np.where(left, best, np.inf).argmin()) if (best[left] <= 1).any() else int(left.argmax())
-            if best[i] <= 1:
-                out.append((name[via[i]], name[i]))
-            left[i] = False
-            share = close(bits[i], n[i], bits, n)
-            nearer = left & (share < best)
-            best[nearer], via[nearer] = share[nearer], i
+    """Pairs that connect what can be connected in a group by pairs whose sketches allow a link."""
+    name, n, bits, out = group["a"].to_numpy(), group["n"].to_numpy(), folded(group["sketch"].to_list()), []
+    left, reached = np.arange(len(name)), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        i = reached.pop()
+        near = close(bits[i], n[i], bits[left], n[left]) <= 1
+        out += [(name[i], name[j]) for j in left[near]]
+        reached += left[near].tolist()
+        left = left[~near]
     return pd.DataFrame(out, columns=["a", "b"], dtype="i8")
 
 
+def exact_components(cluster: pd.DataFrame) -> pd.DataFrame:
+    """Components of the links between the sets of a cluster, by shared shingles counted set by set."""
+    name = cluster["name"].to_numpy()
+    sets = [np.frombuffer(s, "u8") for s in cluster["shingles"]]
+    size = np.array([len(s) for s in sets])
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holders = np.repeat(np.arange(len(sets)), size)[np.argsort(shingle, kind="stable")]
+    ends = np.cumsum(np.bincount(shingle))
+    begins, at = ends - np.diff(ends, prepend=0), np.cumsum(size) - size
+    component, step = np.full(len(sets), -1), max(1, 4_000_000 // len(sets))
+    for seed in np.argsort(name):
+        reached = [seed] if component[seed] < 0 else []
+        component[reached] = seed
+        while reached:
+            i = reached.pop()
+            shared = np.zeros(len(sets), "i8")
+            for part in range(at[i], at[i] + size[i], step):
+                own = shingle[part:min(part + step, at[i] + size[i])]
+                count = ends[own] - begins[own]
+                into = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                shared += np.bincount(holders[np.repeat(begins[own], count) + into], minlength=len(sets))
+            linked = np.flatnonzero((100 * shared >= 80 * (size + size[i] - shared)) & (component < 0))
+            component[linked] = seed
+            reached += linked.tolist()
+    return pd.DataFrame({"node": name, "component": name[component]})
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", broadcast_rows: int = 2_000_000) -> DataFrame:
     """``doc_id, n_shingles, component_id`` per row: the smallest id that links lead to, itself included.
 
@@ -245,11 +262,6 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             sets = [shingler(t) for t in b["text"]]
             yield pd.DataFrame({"name": [set_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        both = [(len(x) // 8 + len(y) // 8, len(np.intersect1d(np.frombuffer(x, "u8"), np.frombuffer(y, "u8"), True))) for x, y in zip(a, b)]
-        return pd.Series([100 * same >= 80 * (total - same) for total, same in both], dtype=bool)
-
     info = saved(texts.mapInPandas(describe, f"doc_id {id_type}, n long, a long, sketch binary"), "near-copies")
     with_id = texts.filter("doc_id is not null")
     shared = saved(with_id.select("text").mapInPandas(blocks, "bucket int, sets binary, blob binary")
@@ -257,35 +269,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sets = saved(info.filter("n > 0 and doc_id is not null").groupBy("a").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "near-copies-sets")
     other = sets.select(F.col("a").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs whose exact sets link."""
-        names = pairs.select("a").union(pairs.select("b")).distinct()
-        wanted = saved(sets.join(names, "a").select(F.col("doc_id").alias("_id"), F.col("a").alias("_name")), "near-copies-wanted")
-        few = F.broadcast(wanted) if wanted.count() <= broadcast_rows else wanted
-        found = saved(with_id.join(few.select("_id"), F.col("doc_id") == F.col("_id"), "left_semi").select("text")
-                      .mapInPandas(exact_sets, "name long, shingles binary").dropDuplicates(["name"]), "near-copies-exact")
-        left = found.select(F.col("name").alias("a"), F.col("shingles").alias("of_a"))
-        right = found.select(F.col("name").alias("b"), F.col("shingles").alias("of_b"))
-        return saved(pairs.join(left, "a").join(right, "b").filter(linked("of_a", "of_b")).select("a", "b"), "near-copies-links")
-
     pairs = shared.filter("grp = 0").select("a", "b").distinct().join(sets.drop("doc_id"), "a").join(other, "b")
     pairs = pairs.filter("5 * least(n, n_b) >= 4 * greatest(n, n_b)").filter(may_link("sketch", "n", "sketch_b", "n_b")).select("a", "b")
-    lists = saved(shared.filter("grp <> 0").select("grp", "a").distinct(), "near-copies-groups")
-
-    def from_lists(components: DataFrame | None) -> DataFrame:
-        members = lists.join(sets.select("a", "n", "sketch"), "a")
-        members = members.withColumn("component", F.col("a")) if components is None else members.join(
-            components, F.col("a") == F.col("node"), "left").withColumn("component", F.coalesce("component", "a")).drop("node")
-        return members.groupBy("grp").applyInPandas(spanning_pairs, "a long, b long").distinct()
-
-    tried = saved(pairs.unionByName(from_lists(None)).distinct(), "near-copies-pairs")
-    links = verified(tried)
-    components = connected_components(links)
-    if not lists.isEmpty():
-        # a closest pair that failed may have hidden others between the same two parts of a group
-        more = saved(from_lists(components).join(tried, ["a", "b"], "left_anti"), "near-copies-more")
-        if not more.isEmpty():
-            components = connected_components(links.unionByName(verified(more)))
+    lists = shared.filter("grp <> 0").select("grp", "a").distinct().join(sets.drop("doc_id"), "a")
+    lists = lists.groupBy("grp").applyInPandas(spanning_pairs, "a long, b long")
+    # linked sets are in the same cluster; each set goes to its cluster once and is compared exactly there
+    clusters = connected_components(pairs.unionByName(lists))
+    wanted = saved(sets.join(clusters, F.col("a") == F.col("node")).select(F.col("doc_id").alias("_id"), "node", F.col("component").alias("cluster")), "near-copies-clusters")
+    ids = wanted.select("_id")
+    ids = F.broadcast(ids) if ids.count() <= broadcast_rows else ids
+    found = (with_id.join(ids, F.col("doc_id") == F.col("_id"), "left_semi").select("text")
+             .mapInPandas(exact_sets, "name long, shingles binary")
+             .join(wanted.select("node", "cluster"), F.col("name") == F.col("node")))
+    components = found.groupBy("cluster").applyInPandas(exact_components, "node long, component long").distinct()
     placed = info.join(components, F.col("a") == F.col("node"), "left").select(
         "doc_id", "n", F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component", "a")).alias("of"))
     smallest = placed.filter("of is not null").groupBy("of").agg(F.min("doc_id").alias("component_id"))
