@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from postings.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_CHARS = 32_000_000
+CHUNK_CHARS = 12_000_000
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -72,10 +72,14 @@ def _chunk_rows(chunk: int, keys: list, lengths: list[int], codes: list[np.ndarr
     raw = [w.encode() for w in words]
     bucket = np.fromiter((zlib.crc32(w) % buckets for w in raw), "i8", len(raw))
     order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(raw), "u4")
+    place[order] = np.arange(len(raw), dtype="u4")
+    # in the sequence, frequent words have small numbers, which compress better
+    sequence = np.concatenate([np.empty(0, "u4"), *codes])
+    frequent = np.argsort(-np.bincount(sequence, minlength=len(raw)), kind="stable")
     number = np.empty(len(raw), "u4")
-    number[order] = np.arange(len(raw), dtype="u4")
-    sequence = number[np.concatenate(codes)] if raw else np.empty(0, "u4")
-    rows = [(chunk, chunk % buckets, -1, keys, pack(np.array(lengths, "u4"), sequence), None)]
+    number[frequent] = np.arange(len(raw), dtype="u4")
+    rows = [(chunk, chunk % buckets, -1, keys, pack(np.array(lengths, "u4"), number[sequence], place[frequent]), None)]
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for b in range(buckets):
         if own := [raw[i] for i in order[ends[b]:ends[b + 1]]]:
@@ -132,14 +136,14 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
 
     def reassemble(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("bucket")
-        lengths, sequence = unpack(rows["numbers"].iat[0], 2)
+        lengths, sequence, place = unpack(rows["numbers"].iat[0], 3)
         parts = [unpack(x, 2) for x in rows["numbers"].iloc[1:]]
         counts = np.concatenate([np.empty(0, "u4"), *(c for c, _ in parts)]).astype("i8")
         ids = np.concatenate([np.empty(0, "u4"), *(x for _, x in parts)])
         starts = np.cumsum(counts) - counts
         out, at = [], 0
         for n in lengths.tolist():
-            own = sequence[at:at + n]
+            own = place[sequence[at:at + n]]
             at += n
             size = counts[own]
             into = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
