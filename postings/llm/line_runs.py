@@ -2,8 +2,8 @@
 
 Each document is a sequence of line ids. Prefix doubling ranks every suffix of every sequence by its
 first 1, 2, 4, ... lines: the rank over twice as many lines comes from the ranks of the two halves. (A
-rank is a 128-bit digest: it sorts equal beginnings together, which is all that is needed, and no global
-sort per round.) Suffixes that share a beginning of at least ``min_words`` words form an interval of
+rank is a 64-bit digest: it sorts equal beginnings together, which is all that is needed, and no global
+sort per round. Among n runs about n * n / 2**65 are mistaken for another.) Suffixes that share a beginning of at least ``min_words`` words form an interval of
 common prefixes; its first suffix in document order stays, and the run is deleted from the later ones.
 Overlapping runs add up to the maximal repeated ones. Everything is DataFrame expressions: doubling
 happens within a document's row, and only run digests are shuffled.
@@ -21,10 +21,6 @@ def _at(array: str, i: Column) -> Column:
     return F.get(F.col(array), i.cast("int"))
 
 
-def _digest(left: Column, right: Column) -> Column:
-    return F.unhex(F.md5(F.concat(left, right)))
-
-
 def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """``row, first, last`` for every later copy of a run: the positions of its first and last line.
 
@@ -33,14 +29,14 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """
     levels = max(1, min_words.bit_length())
     seq = lines.select("row", F.filter(F.transform("lines", lambda x, i: F.struct(
-        i.alias("pos"), F.regexp_count(x, F.lit(WORD)).alias("words"), F.unhex(F.md5(x)).alias("id"))),
+        i.alias("pos"), F.regexp_count(x, F.lit(WORD)).alias("words"), F.xxhash64(x).alias("id"))),
         lambda s: s["words"] > 0).alias("s"))
     seq = seq.select("row", F.col("s.pos").alias("pos"), F.size("s").alias("n"),
                      F.col("s.words").alias("w0"), F.col("s.id").alias("r0")).filter("n > 0")
     for k in range(levels - 1):
         half = 1 << k
         seq = seq.select("*", F.transform(f"w{k}", lambda x, i: x + F.coalesce(_at(f"w{k}", i + half), F.lit(0))).alias(f"w{k + 1}"),
-                         F.transform(f"r{k}", lambda x, i: _digest(x, F.coalesce(_at(f"r{k}", i + half), F.lit(b"")))).alias(f"r{k + 1}"))
+                         F.transform(f"r{k}", lambda x, i: F.xxhash64(x, _at(f"r{k}", i + half))).alias(f"r{k + 1}"))
 
     def shortest(i: Column, forward: bool) -> Column:
         """Lines in the shortest run with enough words from (or up to) line ``i``; null if there is none."""
@@ -61,17 +57,18 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
             (end(s) >= 0) & (end(s) < F.col("n")) & (s["words"] + F.coalesce(F.when(end(s) >= 0, _at("w0", end(s))), F.lit(0)) >= min_words),
             s["n"] + 1))[0]
 
+    enough = lambda i: _at("w0", i) >= min_words
     each = F.sequence(F.lit(0), F.col("n") - 1)
     runs = seq.withColumn("run", F.explode(F.concat(
-        F.transform(each, lambda i: F.struct(i.alias("start"), shortest(i, True).alias("size"))),
-        F.filter(F.transform(each, lambda i: F.transform(F.array(shortest(i, False)), lambda m: F.struct(
+        F.transform(each, lambda i: F.struct(i.alias("start"), F.when(enough(i), 1).otherwise(shortest(i, True)).alias("size"))),
+        F.filter(F.transform(F.filter(each, lambda i: ~enough(i)), lambda i: F.transform(F.array(shortest(i, False)), lambda m: F.struct(
             (i - m + 1).alias("start"), m.alias("size")))[0]), lambda r: r["size"] > 1))))
     runs = runs.filter("run.size is not null").withColumn("start", F.col("run.start")).withColumn("size", F.col("run.size"))
     # two overlapping power-of-two ranks identify a run of any length
-    name = F.lit(None).cast("binary")
+    name = F.lit(None).cast("long")
     for k in range(levels):
-        name = F.when(F.col("size") >= (1 << k), _digest(_at(f"r{k}", F.col("start")), F.concat(
-            _at(f"r{k}", F.col("start") + F.col("size") - (1 << k)), F.col("size").cast("string").cast("binary")))).otherwise(name)
+        name = F.when(F.col("size") >= (1 << k), F.xxhash64(
+            _at(f"r{k}", F.col("start")), _at(f"r{k}", F.col("start") + F.col("size") - (1 << k)), "size")).otherwise(name)
     runs = saved(runs.select("row", _at("pos", F.col("start")).alias("first"),
                              _at("pos", F.col("start") + F.col("size") - 1).alias("last"), name.alias("name")), "line-runs")
     # counted and reduced before the shuffle, so a line found everywhere costs a row per task
