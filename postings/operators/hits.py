@@ -244,14 +244,10 @@ def plateau_stop(hits: DataFrame, n: int = 50) -> DataFrame:
     cards = keyed(distinct_cards(hits, "run_id", "job_id", "external_id", "scraped_at"))
     t0 = cards.groupBy("run_id").agg(F.min("scraped_at").alias("t0"))
     step = (F.floor((F.unix_micros("scraped_at") - F.unix_micros("t0")) / F.lit(60_000_000)) + 1).cast("int")
-    first_step = (
-        cards.join(t0, "run_id")
-        .withColumn("step", step)
-        .groupBy("run_id", "job_key")
-        .agg(F.min("step").alias("step"))
-    )
-    new_per_step = first_step.groupBy("run_id", "step").agg(F.count(F.lit(1)).alias("new"))
-    last = new_per_step.groupBy("run_id").agg(F.max("step").alias("last_step"))
+    stepped = cards.join(t0, "run_id").withColumn("step", step)
+    seen = stepped.groupBy("run_id", "job_key").agg(F.min("step").alias("step"), F.max("step").alias("latest"))
+    new_per_step = seen.groupBy("run_id", "step").agg(F.count(F.lit(1)).alias("new"))
+    last = seen.groupBy("run_id").agg(F.max("latest").alias("last_step"))
     grid = last.select(
         "run_id", "last_step",
         F.explode(F.sequence(F.lit(1), F.least(F.lit(n), F.col("last_step") + 3))).alias("step"),

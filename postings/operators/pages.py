@@ -102,6 +102,14 @@ def scan_page_urls(pages: DataFrame) -> DataFrame:
     )
 
 
+def _is_json(text: str) -> Column:
+    """Whether the text is exactly one JSON value; repeated object keys are fine. The text is read as
+    the only element of an array, with a field behind it that is found only if the text ends there."""
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    ends = F.get_json_object(F.concat(F.lit('{"value":['), text, F.lit('],"after":1}')), "$.after") == "1"
+    return F.coalesce(one & ends, F.lit(False))
+
+
 def with_embedded(pages: DataFrame) -> DataFrame:
     """Pages with ``_emb`` = struct(parsed, urls) from the page's __NEXT_DATA__ blob, null when the
     page has none.
@@ -109,7 +117,7 @@ def with_embedded(pages: DataFrame) -> DataFrame:
     A blob that parses as JSON gives every string value (not key) starting with 'http' that passes
     the job-URL check; a broken blob gives the platform-URL scan of its text."""
     b = _staged(pages, _blob=H.next_data_blob("html"))
-    b = _staged(b, _parsed=F.try_parse_json("_blob").isNotNull())
+    b = _staged(b, _parsed=_is_json("_blob"))
     values = F.filter(H.json_string_values("_blob"), lambda v: v.startswith("http") & U.is_job_url(v))
     urls = F.when(F.col("_parsed"), values).otherwise(H.scan_urls("_blob"))
     emb = F.when(F.col("_blob").isNotNull(), F.struct(F.col("_parsed").alias("parsed"), F.array_distinct(urls).alias("urls")))

@@ -38,7 +38,7 @@ def ingest_search_hits(spark: SparkSession, root: str, out_dir: str | None = Non
     table_dir = out_dir or run_dir(spark, "ingest_search_hits")
     versions.write_version(jobs, f"{table_dir}/jobs")
     rejected = H.keyless_cards(hits).agg(F.count(F.lit(1)).alias("rejected_cards"))
-    rejected.write.mode("errorifexists").json(f"{table_dir}/rejected")
+    versions.write_version(rejected, f"{table_dir}/rejected", "json")
     out = versions.read_current(spark, f"{table_dir}/jobs")
     return out.select("job_key", "job_id", "external_id", "title", "title_parsed", "location", "city", "state",
                       "country", "work_type", "company", "description", "url", "keywords", "first_seq", "scraped_at")
@@ -208,9 +208,10 @@ SELECT url, seq, job_id FROM f WHERE url NOT IN (SELECT job_url FROM listing_que
 PLATEAU_STOP_SQL = f"""
 WITH k AS (SELECT run_id, {R.key()} AS job_key, scraped_at FROM {_C} c WHERE {R.key()} IS NOT NULL),
 t AS (SELECT run_id, min(epoch_us(scraped_at)) AS t0 FROM k GROUP BY run_id),
-fs AS (SELECT k.run_id, job_key, min(CAST(floor((epoch_us(scraped_at) - t0) / 60000000.0) AS BIGINT) + 1) AS step
+fs AS (SELECT k.run_id, job_key, min(CAST(floor((epoch_us(scraped_at) - t0) / 60000000.0) AS BIGINT) + 1) AS step,
+              max(CAST(floor((epoch_us(scraped_at) - t0) / 60000000.0) AS BIGINT) + 1) AS latest
        FROM k JOIN t USING (run_id) GROUP BY 1, 2),
-last AS (SELECT run_id, max(step) AS last_step FROM fs GROUP BY run_id),
+last AS (SELECT run_id, max(latest) AS last_step FROM fs GROUP BY run_id),
 grid AS (SELECT run_id, last_step, unnest(range(1, least(50, last_step + 3) + 1)) AS s FROM last),
 cnt AS (SELECT g.run_id, g.s, g.last_step, (SELECT count(*) FROM fs WHERE fs.run_id = g.run_id AND fs.step <= g.s) AS c
         FROM grid g),

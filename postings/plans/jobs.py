@@ -3,6 +3,8 @@ position payloads."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def clear_enrichment(spark: SparkSession, root: str, out_dir: str | None = None)
     out = out_dir or run_dir(spark, "clear_enrichment")
     versions.write_version(cleared, f"{out}/jobs")
     back = versions.read_current(spark, f"{out}/jobs")
-    back.agg(F.count_if("had_any").alias("rows_with_any")).write.mode("errorifexists").json(f"{out}/report")
+    versions.write_version(back.agg(F.count_if("had_any").alias("rows_with_any")), f"{out}/report", "json")
     return back.select("seq", "ats_url", "ats_platform", "ats_attempted", "had_any")
 
 
@@ -157,16 +159,11 @@ def ingest_positions(spark: SparkSession, root: str, store_dir: str | None = Non
         F.count_if(~F.col("inserted")).alias("duplicates"))
 
 
-def _links_per_job(pages: DataFrame) -> DataFrame:
-    """Best resolved link per job id over all its pages: lowest layer, latest fetch, smallest url.
-
-    Pages without a link rank last and jobs whose best link is null are dropped after the
-    aggregation: a filter on the resolved url before it would be pushed below the projections that
-    resolve it and evaluate the resolution twice."""
-    r = P.resolve_apply_url(pages.where(F.col("job_id").isNotNull()))
+def _links_per_job(resolved: DataFrame) -> DataFrame:
+    """Best link per job id over all its resolved pages: lowest layer, latest fetch, smallest url."""
+    r = resolved.where(F.col("url").isNotNull())
     rank = F.struct(F.col("url").isNull().alias("n"), F.col("layer"), (-F.unix_micros("fetched_at")).alias("f"), F.col("url"))
-    best = r.groupBy(F.col("job_id").alias("job_key")).agg(F.min_by(F.struct("url", "platform"), rank).alias("best"))
-    return best.where(F.col("best.url").isNotNull())
+    return r.groupBy(F.col("job_id").alias("job_key")).agg(F.min_by(F.struct("url", "platform"), rank).alias("best"))
 
 
 def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None, batch_size: int = 1_000_000,
@@ -196,15 +193,21 @@ def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None,
     if done:
         committed = spark.read.parquet(*[versions.version_path(done_dir, v) for v in done]).select("seq")
         resolvable = resolvable.join(committed, "seq", "left_anti")
-    # The best link per job is resolved once over all pages and kept as a table of this run, so the
-    # batches below join to it instead of re-parsing page source, and a restart reuses it.
-    links_dir = f"{state}/links"
-    if versions.current_version(spark, links_dir) is None:
-        versions.write_version(_links_per_job(pages), links_dir)
-    links = versions.read_current(spark, links_dir)
+    # Resolved pages are kept as a table of this state folder: a restart, or a run after more pages
+    # arrived, parses only pages of pending jobs that it doesn't have yet.
+    links_dir = f"{state}/page_links"
+    wanted = pages.where(F.col("job_id").isNotNull()).join(
+        resolvable.select(F.col("job_key").alias("job_id")).distinct(), "job_id", "left_semi")
+    resolved_before = versions.committed_versions(spark, links_dir)
+    if resolved_before:
+        have = spark.read.parquet(*[versions.version_path(links_dir, v) for v in resolved_before]).select("page_id")
+        wanted = wanted.join(have, "page_id", "left_anti")
+    versions.write_version(P.resolve_apply_url(wanted), links_dir)
+    links = _links_per_job(spark.read.parquet(*[
+        versions.version_path(links_dir, v) for v in versions.committed_versions(spark, links_dir)]))
     todo = number_within(resolvable.select("seq", "job_key"), ["seq"], name="_n").withColumn(
         "batch", F.floor((F.col("_n") - 1) / F.lit(batch_size)).cast("bigint")).drop("_n")
-    todo_path = f"{state}/todo-{len(done)}"
+    todo_path = f"{state}/todo/{uuid.uuid4().hex}"  # a stopped run's list is not read again
     todo.write.mode("errorifexists").partitionBy("batch").parquet(todo_path)
     todo_rows = spark.read.schema("seq BIGINT, job_key STRING, batch BIGINT").parquet(todo_path)
     # the batch numbers only (at most rows / batch_size values) come to the driver to drive the loop

@@ -55,10 +55,13 @@ def applications_with_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_applications(spark: SparkSession, root: str, history_dir: str | None = None) -> DataFrame:
-    """Successful applications linked to listings by URL, appended to the application history."""
+    """Successful applications linked to listings by URL, appended to the application history. An
+    application that the history already has is not added again."""
     rows = ST.record_applications(_t(spark, root, "application_log"), _t(spark, root, "listing_queue"))
     path = f"{history_dir or run_dir(spark, 'record_applications')}/applications"
-    rows.write.mode("append").parquet(path)
+    rows.limit(0).write.mode("append").parquet(path)  # so that a new history can be read
+    known = spark.read.schema(rows.schema).parquet(path).select("id")
+    rows.join(known, "id", "left_anti").select(rows.columns).write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -82,15 +85,35 @@ def discover_listings(spark: SparkSession, root: str, site_id: int = 1, now=None
     return versions.read_current(spark, tdir, SCHEMAS["listing_queue"])
 
 
+TRACKER_STATE = f"listing STRUCT<{SCHEMAS['listing_queue']}>, update_id BIGINT, unmatched BOOLEAN"
+
+
 def apply_tracker_updates(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Fold tracker updates into the listings (new version written); unmatched updates are written
-    as their own report. Returns listing rows plus unmatched updates."""
+    as their own report. Returns listing rows plus unmatched updates.
+
+    With a ``table_dir`` that holds an earlier run, its listings are the starting point and only
+    updates it hasn't seen are applied. Each version of ``state`` holds the listings and the ids of the
+    updates in them, so both change together."""
     out = table_dir or run_dir(spark, "apply_tracker_updates")
-    new_version, unmatched = ST.apply_status_updates(_t(spark, root, "listing_queue"), _t(spark, root, "status_updates"))
-    versions.write_version(new_version, f"{out}/listing_queue")
-    unmatched.write.mode("errorifexists").parquet(f"{out}/unmatched_updates")
-    listings = versions.read_current(spark, f"{out}/listing_queue", SCHEMAS["listing_queue"])
-    return ST.tracker_update_report(listings, spark.read.parquet(f"{out}/unmatched_updates"))
+    listings, updates = _t(spark, root, "listing_queue"), _t(spark, root, "status_updates")
+    earlier = versions.read_current(spark, f"{out}/state", TRACKER_STATE)
+    seen = None
+    if earlier is not None:
+        listings = earlier.where("listing is not null").select("listing.*")
+        seen = earlier.where("update_id is not null").select("update_id", "unmatched")
+        updates = updates.join(seen.select("update_id"), "update_id", "left_anti").select(updates.columns)
+    new_version, unmatched = ST.apply_status_updates(listings, updates)
+    missed = unmatched.select(F.col("update_id").alias("_missed")).distinct()
+    marks = updates.where("update_id is not null").select("update_id").distinct().join(
+        missed, F.col("update_id") == F.col("_missed"), "left").select("update_id", F.col("_missed").isNotNull().alias("unmatched"))
+    marks = marks if seen is None else marks.unionByName(seen)
+    state = new_version.select(F.struct(*new_version.columns).alias("listing")).unionByName(marks, allowMissingColumns=True)
+    versions.write_version(state, f"{out}/state")
+    state = versions.read_current(spark, f"{out}/state", TRACKER_STATE)
+    missed = state.where("unmatched").select("update_id")
+    return ST.tracker_update_report(state.where("listing is not null").select("listing.*"),
+                                    _t(spark, root, "status_updates").join(missed, "update_id", "left_semi"))
 
 
 def render_url_templates(spark: SparkSession, root: str, keyword: str = "data engineer",

@@ -16,6 +16,11 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return [n for n, committed in all_versions(spark, table_dir) if committed]
+
+
+def all_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+    """Every version's number and whether its write committed."""
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -27,8 +32,7 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
                 n = int(name[2:])
             except ValueError:
                 continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(n)
+            out.append((n, fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
     return sorted(out)
 
 
@@ -42,9 +46,10 @@ def version_path(table_dir: str, n: int) -> str:
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by=None) -> int:
-    """Write ``df`` as the next version of the table; returns its number."""
+    """Write ``df`` as the next version of the table; returns its number. A version that a failed
+    write left unfinished keeps its number and is never read."""
     spark = df.sparkSession
-    n = (current_version(spark, table_dir) or 0) + 1
+    n = max((v for v, _ in all_versions(spark, table_dir)), default=0) + 1
     w = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
