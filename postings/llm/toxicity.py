@@ -38,7 +38,7 @@ def present(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray:
 
 
 def logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, y: np.ndarray, width: int,
-             penalty: float = 1.0, steps: int = 600) -> tuple[np.ndarray, float]:
+             penalty: float = 1.0, steps: int = 400) -> tuple[np.ndarray, float]:
     """L2-penalised logistic regression on a sparse matrix by accelerated gradient descent."""
     w, b, curve = np.ones(width), 1.0, 1.0
     for _ in range(30):  # largest curvature, by power iteration on the matrix with a column of ones
@@ -60,7 +60,7 @@ def logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, y: np.ndarr
 
 
 def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 sample_rows: int = 20_000, smoothing: float = 1.0, evidence: float = 5.0) -> ToxicityModel:
+                 sample_rows: int = 10_000, smoothing: float = 1.0, evidence: float = 7.0) -> ToxicityModel:
     """Fit on at most ``sample_rows`` labelled rows (those with the smallest hashed ids).
 
     Rows without a label are left out. With no rows, or one label only, every text scores alike:
