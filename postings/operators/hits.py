@@ -19,9 +19,10 @@ from ..functions.strings import job_key, lines_of, ustrip, utc_date
 
 
 def distinct_cards(hits: DataFrame, *cols: str) -> DataFrame:
-    """Cards with replays removed (rows sharing seq are one card), projected to ``cols``."""
+    """Cards with replays removed, projected to ``cols``. A replay repeats its card exactly, so this is a
+    plain distinct, which hashes rows where a choice of one row per seq would sort them."""
     keep = ["seq"] + [c for c in cols if c != "seq"]
-    return hits.select(*keep).dropDuplicates(["seq"])
+    return hits.select(*keep).distinct()
 
 
 def keyed(hits: DataFrame) -> DataFrame:
@@ -58,10 +59,23 @@ def merge_keyword_hits(hits: DataFrame, carry: tuple = ()) -> DataFrame:
     return out
 
 
+def first_cards(hits: DataFrame, carry: tuple = ()) -> DataFrame:
+    """One row per posting key: its first card's ``first_seq``, ``href`` and ``carry`` columns, and its
+    distinct keywords in first-seen order. Replays change none of these, so they need no removal."""
+    cards = keyed(hits.select("seq", "keyword", *dict.fromkeys(["job_id", "external_id", "href", *carry])))
+    per_keyword = cards.groupBy("job_key", "keyword").agg(
+        F.min_by(F.struct("seq", "href", *carry), F.col("seq")).alias("first"))
+    per_key = per_keyword.groupBy("job_key").agg(
+        F.min_by(F.col("first"), F.col("first.seq")).alias("first"),
+        F.array_sort(F.collect_list(F.struct(F.col("first.seq").alias("s"), F.col("keyword").alias("k")))).alias("kw"))
+    return per_key.select("job_key", F.col("first.seq").alias("first_seq"), "first.href",
+                          F.transform("kw", lambda x: x["k"]).alias("keywords"), *[f"first.{c}" for c in carry])
+
+
 def ingest_search_hits(hits: DataFrame, base: str = rules.BOARD_BASE) -> DataFrame:
     """Parsed job rows, one per posting key, from each key's first card; keywords merged."""
     carry = ("job_id", "external_id", "card_text", "scraped_at")
-    merged = merge_keyword_hits(hits, carry=carry)
+    merged = first_cards(hits, carry)
     parsed = merged.withColumn("_lines", lines_of("card_text")).withColumn("_p", C.parse_card_lines("_lines"))
     return parsed.select(
         "job_key",

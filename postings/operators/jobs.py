@@ -35,19 +35,35 @@ def parse_iso_time(text) -> Column:
     return F.when(t.rlike(ISO_TIME), F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSX")))
 
 
-def read_jobs(jobs: DataFrame, base: str = rules.BOARD_BASE) -> DataFrame:
-    """Both row shapes (flat and older nested link) as one typed flat frame with back-filled keys."""
+def flat_fields(base: str = rules.BOARD_BASE) -> dict[str, Column]:
+    """The columns in which the flat and the older nested row shape differ, in the flat shape with
+    back-filled keys."""
     from_url = nonempty(F.regexp_replace(
         F.substring_index(F.substring_index(F.col("board_url"), "viewjob/", -1), "?", 1), "/+$", ""))
     from_url = F.when(F.col("board_url").contains("viewjob/"), from_url)
     jid = first_present("job_id", "external_id", from_url)
+    return {
+        "job_id": jid,
+        "url": F.coalesce(nonempty("board_url"), F.concat(F.lit(base + "/viewjob/"), jid)),
+        "ats_url": link_url(),
+        "ats_platform": nonempty(ustrip(first_present("ats_platform", F.col("ats.platform")))),
+    }
+
+
+def flat_jobs(jobs: DataFrame, base: str = rules.BOARD_BASE) -> DataFrame:
+    """Jobs-file rows in the flat shape; columns other than keys and links are copied exactly."""
+    flat = {name: value.alias(name) for name, value in flat_fields(base).items()}
     return jobs.select(
-        "seq",
-        jid.alias("job_id"),
-        F.coalesce(nonempty("board_url"), F.concat(F.lit(base + "/viewjob/"), jid)).alias("url"),
-        "title",
-        link_url().alias("ats_url"),
-        nonempty(ustrip(first_present("ats_platform", F.col("ats.platform")))).alias("ats_platform"),
+        "seq", flat["job_id"], "title", flat["url"], flat["ats_url"], flat["ats_platform"], "ats_attempted",
+        "source_keywords", "scraped_at", "job_title_parsed", "location", "company", "type", "city", "state", "country",
+        "company_description")
+
+
+def read_jobs(jobs: DataFrame, base: str = rules.BOARD_BASE) -> DataFrame:
+    """Both row shapes (flat and older nested link) as one typed flat frame with back-filled keys."""
+    flat = {name: value.alias(name) for name, value in flat_fields(base).items()}
+    return jobs.select(
+        "seq", flat["job_id"], flat["url"], "title", flat["ats_url"], flat["ats_platform"],
         F.coalesce(F.col("source_keywords"), F.array().cast("array<string>")).alias("source_keywords"),
         parse_iso_time("scraped_at").alias("scraped_ts"),
         (F.col("scraped_at").isNotNull() & parse_iso_time("scraped_at").isNull()).alias("bad_time"),

@@ -30,10 +30,10 @@ def page_structure(pages: DataFrame) -> DataFrame:
     )
 
 
-def detect_blocked_pages(pages: DataFrame) -> DataFrame:
+def detect_blocked_pages(pages: DataFrame, keep: tuple = ()) -> DataFrame:
     h = F.col("html")
     p = pages.select(
-        "page_id",
+        "page_id", *keep,
         F.length(h).alias("length"),
         H.count_tag(h, "div").alias("divs"),
         H.count_tag(h, "a").alias("links"),

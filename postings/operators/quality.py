@@ -3,10 +3,16 @@ required columns), which Spark tables do not enforce, expressed as queries that
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from .. import rules
+from ..session import ship_package
 
 DOMAIN_CHECKS = [
     ("career_sites", "category", rules.SITE_CATEGORIES),
@@ -96,3 +102,56 @@ def check_required(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit("site_selectors").alias("table_name"), F.col("id").cast("bigint").alias("row_id"),
         F.lit("ats_platform_id|job_site_id").alias("column_name")))
     return _union(parts)
+
+
+# Parents come before the tables that refer to them.
+LOAD_ORDER = ["ats_platforms", "career_sites", "site_selectors", "listing_queue", "application_log"]
+
+
+def _not_a_constant(name: str):
+    raise ValueError(name)
+
+
+def _strict_json(text: str | None) -> bool:
+    """Whether ``text`` is exactly one JSON value; NaN and Infinity, which Python would take, are not JSON."""
+    try:
+        json.loads(text, parse_constant=_not_a_constant, parse_int=str, parse_float=str)
+    except (TypeError, ValueError, RecursionError):
+        return False
+    return True
+
+
+@F.pandas_udf(BooleanType())
+def is_strict_json(text: pd.Series) -> pd.Series:
+    return text.map(_strict_json).astype(bool)
+
+
+def load_reasons(table: str, rows: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``reason``: the first constraint of ``table`` that the row breaks, or null.
+
+    ``accepted`` holds the accepted rows of the tables loaded before, so a rejected parent rejects its
+    children. Of several rows with one natural key the smallest id stays."""
+    required = [F.col(c).isNull() for t, cols in REQUIRED if t == table for c in cols]
+    if table == "site_selectors":
+        required.append(F.col("ats_platform_id").isNull() & F.col("job_site_id").isNull())
+    domain = [~F.col(c).isin(allowed) for t, c, allowed in DOMAIN_CHECKS if t == table]
+    reason = F.when(reduce(lambda a, b: a | b, required), F.lit("required"))
+    if domain:
+        reason = reason.when(F.coalesce(reduce(lambda a, b: a | b, domain), F.lit(False)), F.lit("domain"))
+    out = rows.withColumn("reason", reason)
+    if table == "site_selectors":
+        ship_package(rows.sparkSession)
+        out = out.withColumn("_json", is_strict_json("config_json")).withColumn(
+            "reason", F.coalesce("reason", F.when(~F.col("_json"), F.lit("json")))).drop("_json")
+    for child, column, parent in FOREIGN_KEYS:
+        if child == table:
+            parents = accepted[parent].select(F.col("id").alias("_parent")).distinct()
+            dangling = F.col(column).isNotNull() & F.col("_parent").isNull()
+            out = out.join(parents, F.col(column) == F.col("_parent"), "left").withColumn(
+                "reason", F.coalesce("reason", F.when(dangling, F.lit("reference")))).drop("_parent")
+    for t, key in UNIQUE_CHECKS:
+        if t == table and key != ["id"]:
+            first = out.where("reason is null").groupBy(*key).agg(F.min("id").alias("_first"))
+            out = out.join(first, key, "left").withColumn(
+                "reason", F.coalesce("reason", F.when(F.col("id") > F.col("_first"), F.lit("duplicate")))).drop("_first")
+    return out.select(*rows.columns, "reason")

@@ -13,6 +13,7 @@ from ..functions import urls as U
 from ..functions.strings import job_key, nonempty
 from ..operators import attempts as A
 from ..operators import jobs as J
+from ..operators import links as L
 from ..operators import pages as P
 from ..operators.ordered import first_n, number_within
 from ..session import run_dir
@@ -20,6 +21,7 @@ from ..sources import files, versions
 from ..sources.tables import read_table
 from ..sql import reference as R
 from .pages import RESOLVED_LINKS_SQL
+from .store import DEFAULT_NOW
 
 
 def _jobs(spark, root):
@@ -235,6 +237,35 @@ def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None,
     return versions.read_current(spark, f"{state}/jobs")
 
 
+def enrich_clicked_links(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Enriched jobs, completed with links that only appeared after a click on the apply button."""
+    state = state_dir or run_dir(spark, "enrich_clicked_links")
+    enriched = enrich_apply_links(spark, root, state_dir=state)
+    filled = L.fill_clicked_links(enriched, read_table(spark, root, "apply_clicks"), read_table(spark, root, "job_pages"))
+    versions.write_version(filled, f"{state}/clicked_jobs")
+    return versions.read_current(spark, f"{state}/clicked_jobs").select(
+        "seq", "job_key", "ats_url", "ats_platform", "ats_attempted", "click_id")
+
+
+def same_job_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Postings that lead to the same application form under different ids."""
+    return L.same_job_groups(_jobs(spark, root), read_table(spark, root, "enrich_attempts"),
+                             read_table(spark, root, "apply_clicks"), read_table(spark, root, "job_pages"))
+
+
+def pages_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Detail pages that the next crawl must fetch, with what is known of each posting."""
+    return L.pages_to_fetch(read_table(spark, root, "search_hits"), _jobs(spark, root), read_table(spark, root, "job_pages"))
+
+
+def write_jobs_file(spark: SparkSession, root: str, now=None, table_dir: str | None = None) -> DataFrame:
+    """The jobs file in its flat shape, with job count and update time, replacing the earlier file as a
+    whole; read back from what was written. Without any job the earlier file stays."""
+    out = f"{table_dir or run_dir(spark, 'write_jobs_file')}/jobs_file"
+    jobs = J.flat_jobs(_jobs(spark, root))
+    files.replace_jobs_file(jobs, out, now or DEFAULT_NOW)
+    return files.read_jobs_file(spark, out)
+
 
 # ---- reference SQL (DuckDB) for the jobs above -------------------------------------------------
 

@@ -4,13 +4,15 @@ versions, caps, the application run plan, tracker export and the run log."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules
+from ..operators import quality as Q
 from ..operators import store as ST
-from ..session import run_dir
+from ..session import run_dir, saved
 from ..sources import files, versions
 from ..sources.tables import SCHEMAS, read_table
 from ..sql import reference as R
@@ -151,6 +153,21 @@ def seed_platforms(spark: SparkSession, root: str, now=None, table_dir: str | No
     return versions.read_current(spark, tdir, SCHEMAS["ats_platforms"])
 
 
+def load_store_tables(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Load the store's tables under their constraints: accepted rows become the store tables, rejected ones
+    go to a quarantine with the constraint they break. One row per row of the five tables."""
+    out = store_dir or run_dir(spark, "load_store_tables")
+    accepted, report = {}, []
+    for name in Q.LOAD_ORDER:
+        checked = saved(Q.load_reasons(name, _t(spark, root, name), accepted), f"load_{name}")
+        versions.write_version(checked.where("reason is null").drop("reason"), f"{out}/store/{name}")
+        versions.write_version(checked.where("reason is not null"), f"{out}/quarantine/{name}")
+        accepted[name] = versions.read_current(spark, f"{out}/store/{name}", SCHEMAS[name])
+        report.append(checked.select(F.lit(name).alias("table_name"), F.col("id").cast("bigint").alias("row_id"),
+                                     F.col("reason").isNull().alias("accepted"), "reason"))
+    return reduce(DataFrame.unionByName, report)
+
+
 def stale_listings(spark: SparkSession, root: str, days: int = 14, as_of=None) -> DataFrame:
     """Open listings per site and how many have not moved for ``days`` days.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import versions
+
 # One job as written to the jobs file (flat shape, with the older nested link as a struct); the
 # misspelt keys job_tittle and comapany are legacy names of job_title_parsed and company.
 JOB_FIELDS = [
@@ -64,6 +66,30 @@ def write_jobs_json(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
+FLAT_JOBS_SCHEMA = (
+    "seq BIGINT, job_id STRING, title STRING, url STRING, ats_url STRING, ats_platform STRING, ats_attempted BOOLEAN, "
+    "source_keywords ARRAY<STRING>, scraped_at STRING, job_title_parsed STRING, location STRING, company STRING, "
+    "type STRING, city STRING, state STRING, country STRING, company_description STRING, job_count BIGINT, updated_at TIMESTAMP"
+)
+# microseconds, which the JSON writer's own default cuts off
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def replace_jobs_file(jobs: DataFrame, path: str, updated_at) -> None:
+    """Write flat jobs as the next version of the jobs file at ``path``, each row with the file's job count
+    and update time. Readers see the earlier version until this one is complete."""
+    count = jobs.count()
+    if count:
+        stamped = jobs.withColumns({"job_count": F.lit(count).cast("bigint"), "updated_at": F.lit(updated_at).cast("timestamp")})
+        versions.write_version(stamped, path, "json", options={"timestampFormat": JSON_TIME})
+
+
+def read_jobs_file(spark: SparkSession, path: str) -> DataFrame:
+    """The current jobs file; no rows where none was written yet."""
+    current = versions.read_current(spark, path, FLAT_JOBS_SCHEMA, "json", options={"timestampFormat": JSON_TIME})
+    return spark.createDataFrame([], FLAT_JOBS_SCHEMA) if current is None else current
+
+
 def write_by_platform(df: DataFrame, path: str) -> None:
     """Grouped output: one folder per platform (``platform=<name>``), rows in seq order inside.
 

@@ -19,6 +19,8 @@ SCHEMAS: dict[str, str] = {
     "job_pages": (
         "page_id BIGINT, job_id STRING, page_url STRING, html STRING, http_status INT, fetched_at TIMESTAMP"
     ),
+    # clicks on the apply button of detail pages, with the URL that the browser showed afterwards
+    "apply_clicks": "click_id BIGINT, page_id BIGINT, clicked_at TIMESTAMP, opened STRING, landed_url STRING",
     # rows of the jobs file in file order; older rows carry the nested ats struct
     "job_records": (
         "seq BIGINT, job_id STRING, external_id STRING, title STRING, board_url STRING, "

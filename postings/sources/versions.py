@@ -45,23 +45,24 @@ def version_path(table_dir: str, n: int) -> str:
     return f"{table_dir.rstrip('/')}/v={n}"
 
 
-def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by=None) -> int:
+def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by=None, options: dict | None = None) -> int:
     """Write ``df`` as the next version of the table; returns its number. A version that a failed
     write left unfinished keeps its number and is never read."""
     spark = df.sparkSession
     n = max((v for v, _ in all_versions(spark, table_dir)), default=0) + 1
-    w = df.write.mode("errorifexists").format(fmt)
+    w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(version_path(table_dir, n))
     return n
 
 
-def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "parquet",
+                 options: dict | None = None) -> DataFrame | None:
     n = current_version(spark, table_dir)
     if n is None:
         return None
-    r = spark.read.format(fmt)
+    r = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         r = r.schema(schema)
     return r.load(version_path(table_dir, n))

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = [
-    "search_hits", "job_pages", "job_records", "listing_queue", "application_log", "status_updates",
+    "search_hits", "job_pages", "apply_clicks", "job_records", "listing_queue", "application_log", "status_updates",
     "enrich_attempts", "run_log", "ats_platforms", "career_sites", "site_selectors", "search_config",
 ]
 

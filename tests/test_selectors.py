@@ -66,11 +66,40 @@ def test_extract_records_job(spark):
     platforms = spark.createDataFrame([(1, "Lever ", "handlers.Lever", True, dt.datetime(2026, 1, 1))],
                                       "id int, name string, class_handler string, is_headless_required boolean, "
                                       "created_at timestamp")
-    rows = SEL.extract_records(pages, selectors, platforms).orderBy("record").collect()
+    sites = spark.createDataFrame([(7, "Jobs.Lever.co ")], "id int, domain string")
+    rows = SEL.extract_records(pages, selectors, platforms, sites).orderBy("record").collect()
     assert [(r.page_id, r.record, r.fields["title"], r.fields["external_id"]) for r in rows] == [
         (1, 1, "Data Engineer", "26-1001"), (1, 2, "ML & AI Lead", "26-1002"), (1, 3, "Analyst", None)]
 
 
+    # the configuration of the site that the link lies on goes first
+    own = spark.createDataFrame([(4, None, 7, "listing", json.dumps({"container": "div.other", "fields": {"t": "a"}}), None)], selectors.schema)
+    rows = SEL.extract_records(pages, selectors.unionByName(own), platforms, sites).collect()
+    assert [(r.page_id, r.fields) for r in rows] == [(1, {"t": "Not a card"})]
+
+
+def test_more_selector_forms():
+    html = '<div aria-label="Job card" jobId="7"><small>a</small><small>b</small><small>c</small></div><p class="x">d</p>'
+    cfg = {"container": 'div[aria-label="Job card"], p.x', "fields": {
+        "third": "small:nth-child(3)", "last": "small:last-child", "id": {"selector": "*", "attr": "text"}}}
+    assert SEL.extract_from_html(html, cfg) == [{"third": "c", "last": "c", "id": "a"}, {"third": None, "last": None, "id": None}]
+    cfg = {"container": "body", "fields": {"id": {"selector": "div[jobId]", "attr": "jobId"}}}
+    assert SEL.extract_from_html(f"<body>{html}</body>", cfg) == [{"id": "7"}]
+    assert SEL.extract_from_html(html, ["not", "an", "object"]) == []
+
+
+def test_unclosed_tags_nest_deeply():
+    assert len(SEL.extract_from_html("<li>x" * 3000, {"container": "li", "fields": {}})) == 3000
+    assert SEL.extract_from_html("<ul>" + "<li>x" * 3000, {"container": "ul", "fields": {"t": "li"}}) == [{"t": "x" * 3000}]
+
+
+def test_unreadable_selectors(spark):
+    rows = [(1, "listing", json.dumps({"container": "div", "fields": {"a": "a:hover", "b": "b"}})), (2, "listing", "{broken"),
+            (3, "listing", "[1]"), (4, "application", "{broken"), (5, "listing", json.dumps({"fields": {}}))]
+    out = SEL.unreadable_selectors(spark.createDataFrame(rows, "id int, type string, config_json string"))
+    assert {(r.selector_id, r.part) for r in out.collect()} == {(1, "fields.a"), (2, "config_json"), (3, "config_json"), (5, "container")}
+
+
 def test_sql_functions_agree_with_frames(spark, small_dir):
     out = sql_plans.sql_functions(spark, small_dir)
     assert out.count() > 0
