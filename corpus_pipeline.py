@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postings.llm import byte_bpe, line_runs, shingle_links, source_mix, toxicity
-from postings.llm.common import read, saved
+from postings.llm.common import read
+from postings.session import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,20 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postings.session import run_dir
-
 # A word is a run of characters other than ASCII space and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back: later steps reuse the rows instead of
-    recomputing them, and a lost executor takes nothing with it."""
-    path = f"{run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Table ``table`` of ``data_dir`` with the columns it has."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")

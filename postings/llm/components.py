@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postings.llm.common import saved
+from postings.session import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postings.llm.common import saved
+from postings.session import saved
 from postings.session import ship_package
 
 LEAF, FANOUT = 128, 16

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postings.llm.common import WORD, saved
+from postings.llm.common import WORD
+from postings.session import saved
 
 
 def _at(array: str, i: Column) -> Column:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postings.llm.common import saved
+from postings.session import saved
 from postings.llm.suffixes import repeated_starts
 from postings.session import ship_package
 

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postings.llm.common import saved
-from postings.llm.components import connected_components
+from postings.session import saved
+from postings.operators.components import connected_components
 from postings.session import ship_package
 
 WORDS = 5

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postings.llm.common import WORD, saved
+from postings.llm.common import WORD
+from postings.session import saved
 
 GOLDEN = 0.6180339887498949
 CELLS = 4096
