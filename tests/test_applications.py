@@ -62,3 +62,14 @@ def test_load_reasons(spark):
 def test_strict_json():
     assert all(Q._strict_json(t) for t in ['{"a": 1, "a": 2}', " [] ", '"x"', "1" * 5000])
     assert not any(Q._strict_json(t) for t in [None, "", "{'a': 1}", "NaN", "{} {}", "[1,]", "{broken"])
+
+
+def test_second_runs_find_nothing_new(spark, small_dir, tmp_path):
+    from postings.plans import applications as jobs
+
+    first = jobs.repair_listing_status(spark, small_dir, table_dir=str(tmp_path / "repair")).collect()
+    again = jobs.repair_listing_status(spark, small_dir, table_dir=str(tmp_path / "repair")).collect()
+    assert sorted(r.listing_id for r in again) == sorted(r.listing_id for r in first if r.finding == "no_success")
+    assert all(r.finding == "no_success" for r in again)
+    jobs.queue_board_postings(spark, small_dir, table_dir=str(tmp_path / "queue"))
+    assert jobs.queue_board_postings(spark, small_dir, table_dir=str(tmp_path / "queue")).count() == 0
