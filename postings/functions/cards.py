@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from .strings import col_, contains_any, lines_of, nonempty, ustrip
 
-_AGE_LINE = r"(?U)^\d+[hdmw]$"
-_LEGACY_AGE_LINE = r"(?U)^\d+[hd]$"
-_TICKER_MARKERS = ["NYSE:", "NASDAQ:", "YOE"]
+AGE_LINE = r"(?U)^\d+[hdmw]$"
+LEGACY_AGE_LINE = r"(?U)^\d+[hd]$"
+TICKER_MARKERS = ["NYSE:", "NASDAQ:", "YOE"]
 
 
 def card_lines(text) -> Column:
@@ -34,7 +34,7 @@ def parse_card_lines(lines) -> Column:
     description. Location parts: 1 = city; 2 = city, country; 3+ = city, state, country.
     """
     lines = col_(lines)
-    i = _age_offset(lines, _AGE_LINE)
+    i = _age_offset(lines, AGE_LINE)
     location = F.get(lines, i + 1)
     parts = F.transform(F.split(location, ","), lambda p: ustrip(p))
     n = F.size(parts)
@@ -43,7 +43,7 @@ def parse_card_lines(lines) -> Column:
         F.transform(
             tail,
             lambda x: F.when(x.startswith(":"), ustrip(F.regexp_replace(x, "^:+", "")))
-            .when(contains_any(x, _TICKER_MARKERS), F.lit(None))
+            .when(contains_any(x, TICKER_MARKERS), F.lit(None))
             .otherwise(x),
         ),
         lambda x: x.isNotNull(),
@@ -119,7 +119,7 @@ def parse_title_legacy_lines(lines) -> Column:
     line with a ':'.
     """
     lines = col_(lines)
-    i = _age_offset(lines, _LEGACY_AGE_LINE)
+    i = _age_offset(lines, LEGACY_AGE_LINE)
     rest = F.slice(lines, i + 2, F.greatest(F.size(lines) - i - 1, F.lit(0)))
     loc_like = F.filter(rest, lambda x: contains_any(x, [",", "India", "USA", "United States", "Remote"]))
     typed = F.filter(

@@ -3,6 +3,7 @@ position payloads."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,10 +90,17 @@ def enrichment_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str, log_dir: str | None = None) -> DataFrame:
-    """Summary of the jobs file, appended as one JSON line to the run log; returns the summary."""
+    """Summary of the jobs file, appended as one JSON line to the run log; returns the summary.
+
+    The line also has the run's id and time, and its counts under the run log's own names, so it
+    reads back like the lines of other runs."""
     summary = J.run_summary(_jobs(spark, root))
     path = f"{log_dir or run_dir(spark, 'run_summary')}/run_log"
-    files.append_run_log(summary.coalesce(1), path)
+    now = dt.datetime.now(dt.timezone.utc)
+    line = summary.coalesce(1).withColumns({
+        "run_id": F.lit(int(now.timestamp() * 1000)), "timestamp": F.lit(now.isoformat(timespec="seconds")),
+        "jobs_with_ats": F.col("jobs_with_link")})
+    files.append_run_log(line, path)
     return summary
 
 

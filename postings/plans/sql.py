@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions import cards as C
 from ..functions import urls as U
+from ..functions.strings import job_key, ustrip
 from ..operators import jobs as J
 from ..sources.tables import register_views
-from ..sql.functions import register_functions
+from ..sql.functions import PREFIX, register_functions
 
 # Default ad hoc query: per career site, its listings, applications and successes, and the share of
 # its listings whose URL also appears among the search cards' board links.
@@ -40,41 +41,36 @@ def ad_hoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_AD_HOC_SQL) -
 
 
 def sql_functions(spark: SparkSession, root: str) -> DataFrame:
-    """Register the SQL functions, apply them in SQL over the jobs file and the search cards, and
-    compare with the DataFrame functions row by row. One row per (table, row, function)."""
+    """Register the SQL functions, apply each of them in SQL over the jobs file or the search cards,
+    and compare with the DataFrame functions row by row. One row per (table, row, function)."""
     register_views(spark, root, ["job_records", "search_hits"])
     register_functions(spark)
-    sql_jobs = spark.sql("""
-        SELECT seq AS row_id, postings_detect_platform(url) AS detect_platform,
-               postings_reject_reason(url) AS reject_reason, postings_clean_company(company) AS clean_company,
-               postings_employment_mode(type) AS employment_mode
-        FROM (SELECT seq, coalesce(nullif(ats_url, ''), nullif(ats.url, '')) AS url, company, type FROM job_records)
-    """)
-    frame_jobs = spark.table("job_records").select(
-        F.col("seq").alias("row_id"), J.link_url().alias("url"), "company", "type").select(
-        "row_id", U.detect_platform("url").alias("detect_platform"), U.reject_reason("url").alias("reject_reason"),
-        C.clean_company("company").alias("clean_company"), C.employment_mode("type").alias("employment_mode"))
-    sql_hits = spark.sql("""
-        SELECT DISTINCT seq AS row_id, postings_job_id_from_href(href) AS job_id_from_href,
-               postings_absolute_url(href) AS absolute_url, postings_date_window_days(date_window) AS date_window_days,
-               postings_job_key(job_id, external_id) AS job_key
-        FROM search_hits
-    """)
-    frame_hits = spark.table("search_hits").select(
-        F.col("seq").alias("row_id"), U.job_id_from_href("href").alias("job_id_from_href"),
-        U.absolute_url("href").alias("absolute_url"), U.date_window_days("date_window").alias("date_window_days"),
-        F.coalesce(F.when(F.col("job_id") != "", F.col("job_id")), F.when(F.col("external_id") != "", F.col("external_id"))).alias("job_key"),
-    ).distinct()
-
-    def compare(table, sql_df, frame_df, names):
-        # one join per table, its rows unpivoted to one row per function (no re-join per function)
-        j = sql_df.alias("s").join(frame_df.alias("f"), "row_id")
-        pairs = F.array(*[F.struct(F.lit(n).alias("function"), F.col(f"s.{n}").cast("string").alias("sql_value"),
-                                   F.col(f"f.{n}").cast("string").alias("frame_value")) for n in names])
-        return j.select(F.lit(table).alias("table_name"), "row_id", F.inline(pairs))
-
-    out = compare("job_records", sql_jobs, frame_jobs,
-                  ["detect_platform", "reject_reason", "clean_company", "employment_mode"]).unionByName(
-        compare("search_hits", sql_hits, frame_hits, ["job_id_from_href", "absolute_url", "date_window_days", "job_key"]))
-    return out.withColumn("equal", F.col("sql_value").eqNullSafe(F.col("frame_value")))
-
+    frame_forms = {
+        "job_records": {
+            "detect_platform(url)": U.detect_platform("url"), "reject_reason(url)": U.reject_reason("url"),
+            "is_job_url(url)": U.reject_reason("url").isNull(), "clean_company(company)": C.clean_company("company"),
+            "employment_mode(type)": C.employment_mode("type"), "position_type(type)": C.position_type("type"),
+            "strip(company)": ustrip("company"),
+        },
+        "search_hits": {
+            "job_id_from_href(href)": U.job_id_from_href("href"), "absolute_url(href)": U.absolute_url("href"),
+            "date_window_days(date_window)": U.date_window_days("date_window"),
+            "job_key(job_id, external_id)": job_key(), "requisition_id(card_text)": U.requisition_id("card_text"),
+            "parse_card(card_text)": C.parse_card_lines(C.card_lines("card_text")),
+            "parse_title(card_text)": C.parse_title_legacy_lines(C.card_lines("card_text")),
+            "search_url(keyword, seq % 30)": U.search_url("keyword", F.col("seq") % 30),
+        },
+    }
+    inputs = {
+        "job_records": spark.table("job_records").select("seq", J.link_url().alias("url"), "company", "type"),
+        "search_hits": spark.table("search_hits").select(
+            "seq", "href", "date_window", "job_id", "external_id", "card_text", "keyword").distinct(),
+    }
+    out = []
+    for table, forms in frame_forms.items():
+        # both forms side by side on the row they read, then one row per function
+        pairs = [F.struct(F.lit(call.split("(")[0]).alias("function"), F.expr(f"{PREFIX}{call}").cast("string").alias("sql_value"),
+                          frame.cast("string").alias("frame_value")) for call, frame in forms.items()]
+        out.append(inputs[table].select(F.lit(table).alias("table_name"), F.col("seq").alias("row_id"), F.array(*pairs).alias("pairs"))
+                   .select("table_name", "row_id", F.inline("pairs")))
+    return out[0].unionByName(out[1]).withColumn("equal", F.col("sql_value").eqNullSafe(F.col("frame_value")))

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from .. import rules
+from ..functions.cards import AGE_LINE, LEGACY_AGE_LINE, TICKER_MARKERS
 from ..functions.strings import PY_WHITESPACE
 
 PREFIX = "postings_"
+NEWLINE, EMPTY, BACKSLASH_U = r"'\n'", "''", "\\u"
+SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
 
 
 def lit(s: str) -> str:
@@ -90,6 +93,67 @@ def _absolute(x: str) -> str:
             f"ELSE concat({lit(base + '/')}, {x}) END")
 
 
+def _with(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _card_lines(x: str) -> str:
+    return f"filter(transform(split({x}, {NEWLINE}), x -> {_strip('x')}), x -> x != '')"
+
+
+def _without_age(lines: str, pattern: str) -> str:
+    return f"IF(coalesce(get({lines}, 0) RLIKE {lit(pattern)}, false), slice({lines}, 2, size({lines})), {lines})"
+
+
+def _parse_card(x: str) -> str:
+    parts = f"transform(split(get(l, 1), ','), p -> {_strip('p')})"
+    tail = (f"filter(transform(slice(l, 6, size(l)), x -> CASE WHEN startswith(x, ':') THEN "
+            f"{_strip(f'regexp_replace(x, {lit("^:+")}, {EMPTY})')} WHEN {_contains_any('x', TICKER_MARKERS)} THEN NULL ELSE x END), "
+            f"x -> x IS NOT NULL)")
+    fields = (
+        "named_struct('title_parsed', get(l, 0), 'location', get(l, 1), 'city', get(parts, 0), "
+        "'state', CASE WHEN size(parts) >= 3 THEN get(parts, 1) END, "
+        "'country', CASE WHEN size(parts) = 2 THEN get(parts, 1) WHEN size(parts) >= 3 THEN get(parts, 2) END, "
+        "'work_type', get(l, 2), 'position_line', get(l, 3), 'company', get(l, 4), "
+        "'description', CASE WHEN size(rest) > 0 THEN array_join(rest, ' ') END)")
+    return _with("a", _card_lines(x), _with("l", _without_age("a", AGE_LINE), _with("parts", parts, _with("rest", tail, fields))))
+
+
+def _parse_title(x: str) -> str:
+    typed = ("filter(transform(rest, x -> CASE WHEN contains(x, 'Full Time') OR contains(x, 'Full-time') THEN 'full_time' "
+             "WHEN contains(x, 'Contract') THEN 'contract' WHEN contains(x, 'Intern') THEN 'internship' END), x -> x IS NOT NULL)")
+    places = _contains_any("x", [",", "India", "USA", "United States", "Remote"])
+    fields = (
+        f"named_struct('title', get(l, 0), 'location', get(filter(rest, x -> {places}), 0), "
+        f"'mode', IF(exists(rest, x -> contains(x, 'Remote')), 'remote', 'onsite'), "
+        f"'position_type', coalesce(try_element_at({typed}, -1), 'full_time'), "
+        f"'company', {_with('c', 'get(filter(rest, x -> contains(x, ' + lit(':') + ')), 0)', _clean_company('c'))})")
+    return _with("a", _card_lines(x), _with("l", _without_age("a", LEGACY_AGE_LINE), _with("rest", "slice(l, 2, size(l))", fields)))
+
+
+def _json_string(x: str) -> str:
+    short = " ".join(f"WHEN {lit(c)} THEN {lit(e)}" for c, e in SHORT_ESCAPES.items())
+    unit = lambda n: f"concat({lit(BACKSLASH_U)}, lpad(lower(hex({n})), 4, '0'))"
+    high, low = "55296 + shiftright(ascii(c) - 65536, 10)", "56320 + ((ascii(c) - 65536) & 1023)"
+    other = (f"CASE WHEN ascii(c) BETWEEN 32 AND 126 THEN c WHEN ascii(c) <= 65535 THEN {unit('ascii(c)')} "
+             f"ELSE concat({unit(high)}, {unit(low)}) END")
+    chars = f"regexp_extract_all({x}, {lit('(?s).')}, 0)"
+    return f"""concat('"', array_join(transform({chars}, c -> CASE c {short} ELSE {other} END), ''), '"')"""
+
+
+def _search_url(keyword: str, days: str) -> str:
+    query = _with("k", _strip(keyword), "IF(contains(k, ' ') AND NOT contains(k, '+'), replace(k, ' ', '+'), k)")
+    state = (f"""concat('{{"searchQuery": ', {_with('q', query, _json_string('q'))}, """
+             f"""', "dateFetchedPastNDays": ', CAST({days} AS STRING), '}}')""")
+    encoded = f"replace(replace(replace(url_encode({state}), '+', '%20'), '*', '%2A'), '%7E', '~')"
+    return f"concat({lit(rules.BOARD_BASE + '/?searchState=')}, {encoded})"
+
+
+CARD = ("STRUCT<title_parsed STRING, location STRING, city STRING, state STRING, country STRING, work_type STRING, "
+        "position_line STRING, company STRING, description STRING>")
+TITLE = "STRUCT<title STRING, location STRING, mode STRING, position_type STRING, company STRING>"
+
 # name -> (parameter list, return type, body)
 FUNCTIONS = {
     "strip": ("s STRING", "STRING", _strip("s")),
@@ -103,6 +167,9 @@ FUNCTIONS = {
     "employment_mode": ("t STRING", "STRING", _employment_mode("t")),
     "position_type": ("t STRING", "STRING", _position_type("t")),
     "date_window_days": ("t STRING", "INT", _date_window("t")),
+    "parse_card": ("t STRING", CARD, _parse_card("t")),
+    "parse_title": ("t STRING", TITLE, _parse_title("t")),
+    "search_url": ("keyword STRING, days INT", "STRING", _search_url("keyword", "days")),
     "job_key": ("job_id STRING, external_id STRING", "STRING", "coalesce(nullif(job_id, ''), nullif(external_id, ''))"),
 }
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postings.operators.hits import plateau_stop
 from postings.operators.pages import _is_json
 from postings.plans import hits, jobs, store
-from postings.sources import versions
+from postings.sources import files, versions
 
 
 def rows(df):
@@ -61,3 +61,11 @@ def test_json_check(spark):
     cases = {'{"a":1,"a":2}': True, '{"a":[1,2]}': True, '{"a":1': False, '{"a":1} x': False, '{"a":1}]': False, "": False}
     df = spark.createDataFrame([(k,) for k in cases], "t string").select("t", _is_json("t").alias("ok"))
     assert {r.t: r.ok for r in df.collect()} == cases
+
+
+def test_summary_line_reads_back_as_a_run(spark, small_dir, tmp_path):
+    summary = jobs.run_summary(spark, small_dir, log_dir=str(tmp_path)).first()
+    jobs.run_summary(spark, small_dir, log_dir=str(tmp_path))
+    log = files.read_run_log(spark, f"{tmp_path}/run_log").collect()
+    assert len({r.run_id for r in log}) == 2 and all(r.timestamp for r in log)
+    assert {(r.jobs_total, r.jobs_with_ats) for r in log} == {(summary.jobs_total, summary.jobs_with_link)}

@@ -4,12 +4,15 @@ is split into files and batches, and a restarted stream resumes without repeatin
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from postings.plans import jobs, pages, store, streams
+from postings.sources import versions
+from postings.streaming import streams as S
 
 
 def _rows(df, cols=None):
@@ -52,12 +55,41 @@ def test_stream_resolve_equals_batch(spark, small_dir, tmp_path):
     assert _rows(again) == _rows(want)
 
 
-def test_stream_failure_streaks_equals_batch(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_stream_failure_streaks_equals_batch(spark, small_dir, tmp_path, max_files):
     src = _split_table(small_dir, "enrich_attempts", str(tmp_path), 4, ["attempted_at", "attempt_id"])
-    got = streams.stream_failure_streaks(spark, small_dir, state_dir=str(tmp_path / "state"), source_dir=src,
-                                         glob="enrich_attempts-*.parquet")
-    want = jobs.failure_streaks(spark, small_dir)
-    assert _rows(got) == _rows(want, got.columns)
+    state = str(tmp_path / "state")
+    S.streaks_stream(spark, src, state, glob="enrich_attempts-*.parquet", max_files=max_files)
+    want = _rows(jobs.failure_streaks(spark, small_dir))
+    assert _rows(S.streak_rows(spark, state)) == want
+
+
+def test_stream_failure_streaks_goes_on_after_a_stop_inside_a_batch(spark, tmp_path, monkeypatch):
+    # made-up attempts of one worker, a file per micro-batch: failures run on over both stops
+    day = dt.datetime(2026, 1, 1)
+    for i, oks in enumerate([(True, False), (False, False), (False, True, False)]):
+        rows = [(10 * i + j, 7, day + dt.timedelta(hours=i, minutes=j), ok) for j, ok in enumerate(oks)]
+        spark.createDataFrame(rows, "attempt_id long, worker_id long, attempted_at timestamp, ok boolean") \
+            .coalesce(1).write.parquet(str(tmp_path / f"in{i}"))
+    src, state = tmp_path / "src", str(tmp_path / "state")
+    src.mkdir()
+    write = versions.write_version
+
+    def stopped(df, path, *args, **kwargs):
+        if "/carried/" in path:
+            raise RuntimeError("stopped")
+        return write(df, path, *args, **kwargs)
+
+    for i in range(3):
+        part = next((tmp_path / f"in{i}").glob("part-*.parquet"))
+        shutil.copy(part, src / f"{i}.parquet")
+        monkeypatch.setattr(versions, "write_version", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            S.streaks_stream(spark, str(src), state)
+        monkeypatch.setattr(versions, "write_version", write)
+        S.streaks_stream(spark, str(src), state)
+    got = S.streak_rows(spark, state).orderBy("attempt_id").select("streak", "action").collect()
+    assert [tuple(r) for r in got] == [(0, None), (1, None), (2, None), (3, "cool20"), (4, None), (0, None), (1, None)]
 
 
 def test_stream_discover_equals_batch(spark, small_dir, tmp_path):
@@ -97,8 +129,6 @@ def test_enrichment_limit_leaves_rest_pending(spark, small_dir, tmp_path):
 
 
 def test_stream_update_metrics_reports_dropped_late_rows(spark, small_dir, tmp_path):
-    from postings.streaming import streams as S
-
     state = str(tmp_path / "state")
     src = _split_table(small_dir, "status_updates", str(tmp_path), 3, ["received_at", "update_id"])
     streams.stream_update_metrics(spark, small_dir, state_dir=state, source_dir=src, glob="status_updates-*.parquet")
