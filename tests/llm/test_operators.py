@@ -111,15 +111,22 @@ def test_repeated_bytes(docs, no_docs, texts):
 
 
 def test_repeated_lines(docs, no_docs, texts):
-    words, seen, want = re.compile(r"[^\x20\x09-\x0D]+"), {}, []
+    words, seen, holders, want = re.compile(r"[^\x20\x09-\x0D]+"), {}, defaultdict(set), []
+    for row, t in enumerate(texts):
+        full = [(x, len(words.findall(x))) for x in (t or "").split("\n") if words.search(x)]
+        for a in range(len(full)):
+            for b in range(a + 1, min(len(full), a + 25) + 1):
+                if sum(n for _, n in full[a:b]) >= 3:
+                    holders[tuple(x for x, _ in full[a:b])].add(row)
     for t in texts:
         lines = (t or "").split("\n")
         size = [len(words.findall(x)) for x in lines]
         full, gone = [i for i, n in enumerate(size) if n], set()
         for a in range(len(full)):
             for b in range(a, min(len(full), a + 25)):
-                if sum(size[i] for i in full[a:b + 1]) >= 20:
-                    if seen.setdefault(tuple(lines[i] for i in full[a:b + 1]), (len(want), a)) != (len(want), a):
+                run = tuple(lines[i] for i in full[a:b + 1])
+                if sum(size[i] for i in full[a:b + 1]) >= 20 or len(holders[run]) >= 10:
+                    if seen.setdefault(run, (len(want), a)) != (len(want), a):
                         gone |= set(range(full[a], full[b] + 1))
         want.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else t)
     out = line_runs.remove_repeated_lines(docs.coalesce(1))
@@ -128,6 +135,16 @@ def test_repeated_lines(docs, no_docs, texts):
     assert line_runs.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_short_lines_go_if_many_documents_have_them(spark):
+    own = [f"text {i} of its own" for i in range(12)]
+    texts = [f"{x}\nAll rights reserved.\n{x} too\nHome\nAbout us" + "\nseen in few" * (i < 9) for i, x in enumerate(own)]
+    texts.append("\n".join(f"again and again\npart {i}" for i in range(12)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = [r.text for r in line_runs.remove_repeated_lines(df).orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and got[12] == texts[12]
+    assert got[1:12] == [f"{x}\n{x} too" + "\nseen in few" * (i < 9) for i, x in enumerate(own)][1:]
+
+
 def test_bpe_round_trip(spark, docs, no_docs, texts):
     ranks = byte_bpe.read_ranks(spark)
     coder = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.parse_ranks(ranks), special_tokens={})
