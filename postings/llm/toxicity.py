@@ -37,22 +37,58 @@ def present(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray:
     return np.unique(np.concatenate([np.empty(0, "i8"), *found]))
 
 
-def logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, y: np.ndarray, width: int,
-             penalty: float = 1.0, steps: int = 400) -> tuple[np.ndarray, float]:
-    """L2-penalised logistic regression on a sparse matrix by accelerated gradient descent."""
-    w, b, curve = np.ones(width), 1.0, 1.0
+def merged(rows: np.ndarray, cols: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The entries (in the order of their columns) with equal columns made one, which fits the same model.
+
+    N-grams of one phrase stand in the same texts. Under an L2 penalty the weights of equal columns are in
+    proportion to their scales, so one column with the root of their summed squares takes their place.
+    Returns rows, columns, the scale of each new column, and the new column of each old one.
+    """
+    first = np.flatnonzero(np.diff(cols, prepend=-1))
+    marks = np.random.default_rng(1).integers(0, 1 << 63, int(rows.max(initial=0)) + 1, "u8")
+    stays, group = np.unique(np.add.reduceat(marks[rows], first), return_index=True, return_inverse=True)[1:]
+    kept = np.zeros(len(scale), bool)
+    kept[stays] = True
+    at = kept[cols]
+    return rows[at], group[cols[at]].astype("i4"), np.sqrt(np.bincount(group, scale ** 2)), group
+
+
+def logistic(rows: np.ndarray, cols: np.ndarray, scale: np.ndarray, y: np.ndarray,
+             penalty: float = 1.0, steps: int = 600) -> tuple[np.ndarray, float]:
+    """L2-penalised logistic regression by accelerated gradient descent.
+
+    The matrix has ``scale`` of the column at every entry, and each column has one. It is kept as two lists
+    of 32-bit numbers: the columns row by row, and the rows column by column.
+    """
+    order = np.argsort(cols, kind="stable")
+    by_col, col_starts = rows[order].astype("i4"), np.searchsorted(cols[order], np.arange(len(scale)))
+    order = np.argsort(rows, kind="stable")
+    by_row = cols[order].astype("i4")
+    filled, row_starts = np.unique(rows[order], return_index=True)
+    del order
+
+    def times(w: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(y))
+        if len(filled):
+            out[filled] = np.add.reduceat((scale * w)[by_row], row_starts)
+        return out
+
+    def back(x: np.ndarray) -> np.ndarray:
+        return scale * np.add.reduceat(x[by_col], col_starts) if len(scale) else np.zeros(0)
+
+    w, b, curve = np.ones(len(scale)), 1.0, 1.0
     for _ in range(30):  # largest curvature, by power iteration on the matrix with a column of ones
-        out = np.bincount(rows, values * w[cols], len(y)) + b
-        w, b = np.bincount(cols, values * out[rows], width), out.sum()
+        out = times(w) + b
+        w, b = back(out), out.sum()
         curve = np.sqrt((w ** 2).sum() + b ** 2)
         w, b = w / curve, b / curve
     step = 1 / ((0.3 * curve + penalty) / len(y))
-    w, b = np.zeros(width), 0.0
+    w, b = np.zeros(len(scale)), 0.0
     mw, mb = w, b
     for t in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(rows, values * mw[cols], len(y)) + mb, -40, 40)))
+        p = 1 / (1 + np.exp(-np.clip(times(mw) + mb, -40, 40)))
         miss = (p - y) / len(y)
-        grad = np.bincount(cols, values * miss[rows], width) + penalty * mw / len(y)
+        grad = back(miss) + penalty * mw / len(y)
         w2, b2 = mw - step * grad, mb - step * miss.sum()
         mw, mb = w2 + t / (t + 3) * (w2 - w), b2 + t / (t + 3) * (b2 - b)
         w, b = w2, b2
@@ -60,7 +96,7 @@ def logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, y: np.ndarr
 
 
 def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 sample_rows: int = 10_000, smoothing: float = 1.0, evidence: float = 7.0) -> ToxicityModel:
+                 sample_rows: int = 20_000, smoothing: float = 1.0, evidence: float = 5.0) -> ToxicityModel:
     """Fit on at most ``sample_rows`` labelled rows (those with the smallest hashed ids).
 
     Rows without a label are left out. With no rows, or one label only, every text scores alike:
@@ -99,24 +135,27 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     ratios = (sample.mapInPandas(count, "part int, cell array<long>, clean array<int>, toxic array<int>")
               .groupBy("part").applyInPandas(select, "cell long, ratio double").toPandas().sort_values("cell"))
-    wanted = np.zeros(1 << BITS, bool)
     chosen_cells = ratios["cell"].to_numpy("i8")
-    wanted[chosen_cells] = True
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         marks = np.zeros(1 << BITS, bool)
         marks[chosen_cells] = True
-        return texts.map(lambda t: present(t, marks), na_action=None)
+        return texts.map(lambda t: np.searchsorted(chosen_cells, present(t, marks)).astype("<i4").tobytes(), na_action=None)
 
-    found = sample.select("label", features("text").alias("cells")).toPandas()
+    found = sample.select("label", features("text").alias("found")).toPandas()
     if not len(found):
         return ToxicityModel(chosen_cells, np.zeros(len(chosen_cells)), 0.0)
-    cols = np.searchsorted(chosen_cells, np.concatenate(found["cells"].to_list()).astype("i8"))
-    of = np.repeat(np.arange(len(found)), found["cells"].map(len))
-    scale = ratios["ratio"].to_numpy()
-    w, b = logistic(of, cols, scale[cols], found["label"].to_numpy(), len(scale))
-    return ToxicityModel(chosen_cells, w * scale, float(b))
+    cols = np.frombuffer(b"".join(found["found"]), "<i4")
+    of = np.repeat(np.arange(len(found), dtype="i4"), found["found"].map(len) // 4)
+    label, scale = found["label"].to_numpy(), ratios["ratio"].to_numpy()
+    del found
+    if not len(cols):
+        return ToxicityModel(chosen_cells, scale, float(logistic(of, cols, scale, label)[1]))
+    order = np.argsort(cols, kind="stable")
+    of, cols, wide, group = merged(of[order], cols[order], scale)
+    w, b = logistic(of, cols, wide, label)
+    return ToxicityModel(chosen_cells, (w / np.maximum(wide, 1e-300))[group] * scale ** 2, float(b))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -208,6 +208,31 @@ def test_held_out_accuracy(spark):
     assert said.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_rarer_toxic_wording_counts(spark):
+    # made-up words stand for toxic ones: one in most toxic texts, another in six of them
+    draw = random.Random(4)
+    plain = lambda: " ".join(draw.choices(VOCABULARY, k=12))
+    rows = [(i, plain(), 0) for i in range(900)] + [(1000 + i, f"{plain()} {'grumblewort' if i < 6 else 'snarkfizzle'}", 1) for i in range(110)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    asked = spark.createDataFrame([(0, f"{plain()} grumblewort"), (1, plain())], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
+    assert scores[0] >= 0.5 > scores[1]
+
+
+def test_equal_columns_fit_as_one():
+    draw = np.random.default_rng(2)
+    x = draw.random((60, 5)) < 0.4
+    x[0] = True
+    x, scale, y = x[:, [0, 1, 2, 3, 4, 1, 3, 1]], draw.normal(size=8), (draw.random(60) < 0.5).astype(int)
+    cols, rows = np.nonzero(x.T)
+    w, b = toxicity.logistic(rows, cols, scale, y)
+    few_rows, few_cols, wide, group = toxicity.merged(rows, cols, scale)
+    v, c = toxicity.logistic(few_rows, few_cols, wide, y)
+    assert len(wide) == 5 and np.allclose(w, (v / wide)[group] * scale, atol=1e-6) and abs(b - c) < 1e-6
+    miss = 1 / (1 + np.exp(-(x * scale @ w + b))) - y
+    assert np.allclose((x * scale).T @ miss + w, 0, atol=1e-3) and abs(miss.sum()) < 1e-3
+
+
 def test_classifiers_on_odd_rows(docs, no_docs):
     model = toxicity.fit_toxicity(no_docs.withColumn("toxic", F.lit(1)))
     assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.5}
