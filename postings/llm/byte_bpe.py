@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postings.llm.common import file_bytes
 from postings.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,11 +33,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> bytes:
     """The rank file (one base64 token and its id per line), by default that in ``$TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    if "://" not in path:
-        with open(path, "rb") as f:
-            return f.read()
-    return bytes(spark.read.format("binaryFile").load(path).first()["content"])
+    return file_bytes(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
 def parse_ranks(ranks: bytes) -> dict[bytes, int]:

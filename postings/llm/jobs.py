@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postings.llm import (byte_bpe, chat_format, cover_tree, exact_copies, language, line_runs, repeated_bytes,
-                          shingle_links, source_mix, toxicity)
+from postings.llm import (byte_bpe, chat_format, cover_tree, exact_copies, language, licenses, line_runs, repeated_bytes,
+                          shingle_links, source_mix, token_links, toxicity)
 from postings.llm.common import read
 
 
@@ -80,3 +80,13 @@ def repeated_byte_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: places of license phrases and the labels of all licenses it names or quotes."""
+    return licenses.license_marks(read(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how a byte-level BPE and a piece model cut it, and how usual its token pairs are."""
+    return token_links.token_links(read(spark, data_dir, "documents"), token_links.read_models(spark))
