@@ -63,20 +63,35 @@ def unpack(blob: bytes, n: int) -> list[np.ndarray]:
     return out
 
 
+def split_numbers(numbers: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The numbers without their lowest bytes, and those bytes, compressed: sorted by the rest of their
+    numbers, since words of similar frequency have similar low bytes."""
+    high = numbers >> 8
+    return high, zstandard.compress((numbers & 255).astype("u1")[np.argsort(high, kind="stable")].tobytes(), 3)
+
+
+def join_numbers(high: np.ndarray, low: bytes) -> np.ndarray:
+    numbers = high << 8
+    numbers[np.argsort(high, kind="stable")] |= np.frombuffer(zstandard.decompress(low), "u1")
+    return numbers
+
+
 def _chunk_rows(chunk: int, keys: list, lengths: list[int], codes: list[np.ndarray], words: Numbering,
                 buckets: int) -> pd.DataFrame:
     """One row with the word sequence of all texts and one row for each bucket of the word list."""
     raw = [w.encode() for w in words]
     bucket = np.fromiter((zlib.crc32(w) % buckets for w in raw), "i8", len(raw))
-    order = np.argsort(bucket, kind="stable")
+    order = np.array(sorted(range(len(raw)), key=raw.__getitem__), "i8")  # neighbours in a list look alike
+    order = order[np.argsort(bucket[order], kind="stable")]
     place = np.empty(len(raw), "u4")
     place[order] = np.arange(len(raw), dtype="u4")
     # in the sequence, frequent words have small numbers, which compress better
     sequence = np.concatenate([np.empty(0, "u4"), *codes])
-    frequent = np.argsort(-np.bincount(sequence, minlength=len(raw)), kind="stable")
+    frequent = np.lexsort((place, -np.bincount(sequence, minlength=len(raw))))
     number = np.empty(len(raw), "u4")
     number[frequent] = np.arange(len(raw), dtype="u4")
-    rows = [(chunk, chunk % buckets, -1, keys, pack(np.array(lengths, "u4"), number[sequence], place[frequent]), None)]
+    high, low = split_numbers(number[sequence])
+    rows = [(chunk, chunk % buckets, -1, keys, pack(np.array(lengths, "u4"), high, np.diff(place[frequent], prepend=place.dtype.type(0))), low)]
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for b in range(buckets):
         if own := [raw[i] for i in order[ends[b]:ends[b + 1]]]:
@@ -129,11 +144,12 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
                     ids.append(seen[word])
                 batch.iat[i, 4] = pack(np.array([len(x) for x in ids], "u4"),
                                        np.array([t for x in ids for t in x], "u4"))
-            yield batch.assign(words=None)
+            yield batch.assign(words=batch["words"].where(batch["bucket"] < 0, None))
 
     def reassemble(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("bucket")
-        lengths, sequence, place = unpack(rows["numbers"].iat[0], 3)
+        lengths, high, steps = unpack(rows["numbers"].iat[0], 3)
+        sequence, place = join_numbers(high, rows["words"].iat[0]), np.cumsum(steps, dtype="u4")
         parts = [unpack(x, 2) for x in rows["numbers"].iloc[1:]]
         counts = np.concatenate([np.empty(0, "u4"), *(c for c, _ in parts)]).astype("i8")
         ids = np.concatenate([np.empty(0, "u4"), *(x for _, x in parts)])
