@@ -15,9 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postings.session import saved
 from postings.llm.ngrams import cells, characters
-from postings.session import ship_package
+from postings.session import saved, ship_package
 
 SHORTEST, LONGEST, BITS, SLICES = 4, 7, 22, 64
 
@@ -37,20 +36,16 @@ def present(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray:
     return np.unique(np.concatenate([np.empty(0, "i8"), *found]))
 
 
-def merged(rows: np.ndarray, cols: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The entries (in the order of their columns) with equal columns made one, which fits the same model.
+def merged(marks: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Equal columns made one, which fits the same model. ``marks`` holds a number per column, the same for
+    columns with the same rows.
 
     N-grams of one phrase stand in the same texts. Under an L2 penalty the weights of equal columns are in
     proportion to their scales, so one column with the root of their summed squares takes their place.
-    Returns rows, columns, the scale of each new column, and the new column of each old one.
+    Returns the columns that stay, the scale of each, and the place among them of each old column.
     """
-    first = np.flatnonzero(np.diff(cols, prepend=-1))
-    marks = np.random.default_rng(1).integers(0, 1 << 63, int(rows.max(initial=0)) + 1, "u8")
-    stays, group = np.unique(np.add.reduceat(marks[rows], first), return_index=True, return_inverse=True)[1:]
-    kept = np.zeros(len(scale), bool)
-    kept[stays] = True
-    at = kept[cols]
-    return rows[at], group[cols[at]].astype("i4"), np.sqrt(np.bincount(group, scale ** 2)), group
+    stays, group = np.unique(marks, return_index=True, return_inverse=True)[1:]
+    return stays, np.sqrt(np.bincount(group, scale ** 2, len(stays))), group
 
 
 def logistic(rows: np.ndarray, cols: np.ndarray, scale: np.ndarray, y: np.ndarray,
@@ -143,17 +138,41 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         marks[chosen_cells] = True
         return texts.map(lambda t: np.searchsorted(chosen_cells, present(t, marks)).astype("<i4").tobytes(), na_action=None)
 
-    found = sample.select("label", features("text").alias("found")).toPandas()
+    # near-copies give every n-gram of their text a column of its own, so columns are merged before they leave Spark
+    entries = saved(sample.select("label", F.xxhash64("text", F.monotonically_increasing_id()).alias("mark"),
+                                  features("text").alias("found")), "toxicity-entries")
+    size = max(1, -(-len(chosen_cells) // SLICES))
+
+    def sum_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(len(chosen_cells), "i8")
+        for batch in batches:
+            for mark, found in zip(batch["mark"], batch["found"]):
+                sums[np.frombuffer(found, "<i4")] += mark  # wraps around
+        if len(sums):
+            yield pd.DataFrame({"part": range(0, len(sums), size), "sums": [sums[i:i + size] for i in range(0, len(sums), size)]})
+
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": parts["part"].iloc[:1], "sums": [np.sum(parts["sums"].to_list(), axis=0)]})
+
+    sums = (entries.mapInPandas(sum_marks, "part long, sums array<long>").groupBy("part")
+            .applyInPandas(add_up, "part long, sums array<long>").toPandas().sort_values("part"))
+    scale = ratios["ratio"].to_numpy()
+    stays, wide, group = merged(np.concatenate([np.empty(0, "i8"), *sums["sums"]]), scale)
+    column = np.full(len(scale), -1, "i4")
+    column[stays] = np.arange(len(stays))
+
+    @F.pandas_udf("binary")
+    def merged_columns(found: pd.Series) -> pd.Series:
+        of = found.map(lambda x: column[np.frombuffer(x, "<i4")])
+        return of.map(lambda c: c[c >= 0].tobytes())
+
+    found = entries.select("label", merged_columns("found").alias("found")).toPandas()
     if not len(found):
         return ToxicityModel(chosen_cells, np.zeros(len(chosen_cells)), 0.0)
     cols = np.frombuffer(b"".join(found["found"]), "<i4")
     of = np.repeat(np.arange(len(found), dtype="i4"), found["found"].map(len) // 4)
-    label, scale = found["label"].to_numpy(), ratios["ratio"].to_numpy()
+    label = found["label"].to_numpy()
     del found
-    if not len(cols):
-        return ToxicityModel(chosen_cells, scale, float(logistic(of, cols, scale, label)[1]))
-    order = np.argsort(cols, kind="stable")
-    of, cols, wide, group = merged(of[order], cols[order], scale)
     w, b = logistic(of, cols, wide, label)
     return ToxicityModel(chosen_cells, (w / np.maximum(wide, 1e-300))[group] * scale ** 2, float(b))
 

@@ -226,7 +226,8 @@ def test_equal_columns_fit_as_one():
     x, scale, y = x[:, [0, 1, 2, 3, 4, 1, 3, 1]], draw.normal(size=8), (draw.random(60) < 0.5).astype(int)
     cols, rows = np.nonzero(x.T)
     w, b = toxicity.logistic(rows, cols, scale, y)
-    few_rows, few_cols, wide, group = toxicity.merged(rows, cols, scale)
+    stays, wide, group = toxicity.merged(draw.integers(0, 1 << 62, 60) @ x, scale)
+    few_cols, few_rows = np.nonzero(x[:, stays].T)
     v, c = toxicity.logistic(few_rows, few_cols, wide, y)
     assert len(wide) == 5 and np.allclose(w, (v / wide)[group] * scale, atol=1e-6) and abs(b - c) < 1e-6
     miss = 1 / (1 + np.exp(-(x * scale @ w + b))) - y
