@@ -19,6 +19,7 @@ from postings.llm.ngrams import cells, characters
 from postings.session import saved, ship_package
 
 SHORTEST, LONGEST, BITS, SLICES = 4, 7, 22, 64
+SLICE_ENTRIES = 1 << 20
 
 
 @dataclass
@@ -48,28 +49,47 @@ def merged(marks: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return stays, np.sqrt(np.bincount(group, scale ** 2, len(stays))), group
 
 
-def logistic(rows: np.ndarray, cols: np.ndarray, scale: np.ndarray, y: np.ndarray,
+def summed(values: np.ndarray, index: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of ``values[index]`` from each start to the next, a slice at a time."""
+    out, filled = np.zeros(len(starts) - 1), np.flatnonzero(np.diff(starts))
+    first, a = starts[filled], 0
+    while a < len(filled):
+        b = max(a + 1, int(np.searchsorted(first, first[a] + SLICE_ENTRIES)))
+        out[filled[a:b]] = np.add.reduceat(values[index[first[a]:starts[filled[b - 1] + 1]]], first[a:b] - first[a])
+        a = b
+    return out
+
+
+def transposed(starts: np.ndarray, cols: np.ndarray, n_cols: int) -> tuple[np.ndarray, np.ndarray]:
+    """From the columns of each row, the start and the rows of each column."""
+    slices = range(0, len(cols), SLICE_ENTRIES)
+    sizes = sum((np.bincount(cols[a:a + SLICE_ENTRIES], minlength=n_cols) for a in slices), np.zeros(n_cols, "i8"))
+    col_starts = np.concatenate([[0], np.cumsum(sizes)])
+    free, rows = col_starts[:-1].copy(), np.empty(len(cols), "i4")
+    for a in slices:
+        part = cols[a:a + SLICE_ENTRIES]
+        order = np.argsort(part, kind="stable")
+        sorted_part = part[order]
+        place = free[sorted_part] + np.arange(len(part)) - np.searchsorted(sorted_part, sorted_part)
+        rows[place] = np.searchsorted(starts, order + a, side="right") - 1
+        free += np.bincount(part, minlength=n_cols)
+    return col_starts, rows
+
+
+def logistic(starts: np.ndarray, cols: np.ndarray, scale: np.ndarray, y: np.ndarray,
              penalty: float = 1.0, steps: int = 600) -> tuple[np.ndarray, float]:
     """L2-penalised logistic regression by accelerated gradient descent.
 
-    The matrix has ``scale`` of the column at every entry, and each column has one. It is kept as two lists
-    of 32-bit numbers: the columns row by row, and the rows column by column.
+    The matrix has ``scale`` of the column at every entry. ``cols`` are the columns of all entries row by
+    row, and ``starts`` where each row begins, with the end of the last.
     """
-    order = np.argsort(cols, kind="stable")
-    by_col, col_starts = rows[order].astype("i4"), np.searchsorted(cols[order], np.arange(len(scale)))
-    order = np.argsort(rows, kind="stable")
-    by_row = cols[order].astype("i4")
-    filled, row_starts = np.unique(rows[order], return_index=True)
-    del order
+    col_starts, rows = transposed(starts, cols, len(scale))
 
     def times(w: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(y))
-        if len(filled):
-            out[filled] = np.add.reduceat((scale * w)[by_row], row_starts)
-        return out
+        return summed(scale * w, cols, starts)
 
     def back(x: np.ndarray) -> np.ndarray:
-        return scale * np.add.reduceat(x[by_col], col_starts) if len(scale) else np.zeros(0)
+        return scale * summed(x, rows, col_starts)
 
     w, b, curve = np.ones(len(scale)), 1.0, 1.0
     for _ in range(30):  # largest curvature, by power iteration on the matrix with a column of ones
@@ -170,10 +190,10 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if not len(found):
         return ToxicityModel(chosen_cells, np.zeros(len(chosen_cells)), 0.0)
     cols = np.frombuffer(b"".join(found["found"]), "<i4")
-    of = np.repeat(np.arange(len(found), dtype="i4"), found["found"].map(len) // 4)
+    starts = np.concatenate([[0], np.cumsum(found["found"].map(len) // 4)])
     label = found["label"].to_numpy()
     del found
-    w, b = logistic(of, cols, wide, label)
+    w, b = logistic(starts, cols, wide, label)
     return ToxicityModel(chosen_cells, (w / np.maximum(wide, 1e-300))[group] * scale ** 2, float(b))
 
 

@@ -219,16 +219,16 @@ def test_rarer_toxic_wording_counts(spark):
     assert scores[0] >= 0.5 > scores[1]
 
 
-def test_equal_columns_fit_as_one():
+def test_equal_columns_fit_as_one(monkeypatch):
     draw = np.random.default_rng(2)
     x = draw.random((60, 5)) < 0.4
-    x[0] = True
+    x[0], x[5] = True, False
     x, scale, y = x[:, [0, 1, 2, 3, 4, 1, 3, 1]], draw.normal(size=8), (draw.random(60) < 0.5).astype(int)
-    cols, rows = np.nonzero(x.T)
-    w, b = toxicity.logistic(rows, cols, scale, y)
+    fit = lambda m, scale: toxicity.logistic(np.concatenate([[0], np.cumsum(m.sum(1))]), np.nonzero(m)[1], scale, y)
+    w, b = fit(x, scale)
     stays, wide, group = toxicity.merged(draw.integers(0, 1 << 62, 60) @ x, scale)
-    few_cols, few_rows = np.nonzero(x[:, stays].T)
-    v, c = toxicity.logistic(few_rows, few_cols, wide, y)
+    monkeypatch.setattr(toxicity, "SLICE_ENTRIES", 7)
+    v, c = fit(x[:, stays], wide)
     assert len(wide) == 5 and np.allclose(w, (v / wide)[group] * scale, atol=1e-6) and abs(b - c) < 1e-6
     miss = 1 / (1 + np.exp(-(x * scale @ w + b))) - y
     assert np.allclose((x * scale).T @ miss + w, 0, atol=1e-3) and abs(miss.sum()) < 1e-3
