@@ -27,7 +27,7 @@ from postings.llm.common import file_bytes
 from postings.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_CHARS = 12_000_000
+CHUNK_CHARS = 9_000_000
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -131,7 +131,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=parse_ranks(ranks), special_tokens={})
-        seen: dict[bytes, list[int]] = {}
+        seen: dict[bytes, bytes] = {}
         for batch in batches:
             for i in np.flatnonzero(batch["bucket"].to_numpy() >= 0):
                 lengths, = unpack(batch["numbers"].iat[i], 1)
@@ -140,10 +140,9 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
                     word = raw[at:at + size]
                     at += size
                     if word not in seen:
-                        seen[word] = coder.encode_ordinary(word.decode())
+                        seen[word] = np.array(coder.encode_ordinary(word.decode()), "<u4").tobytes()
                     ids.append(seen[word])
-                batch.iat[i, 4] = pack(np.array([len(x) for x in ids], "u4"),
-                                       np.array([t for x in ids for t in x], "u4"))
+                batch.iat[i, 4] = pack(np.array([len(x) // 4 for x in ids], "u4"), np.frombuffer(b"".join(ids), "<u4"))
             yield batch.assign(words=batch["words"].where(batch["bucket"] < 0, None))
 
     def reassemble(rows: pd.DataFrame) -> pd.DataFrame:
