@@ -203,11 +203,11 @@ def first_n_jobs(jobs: DataFrame, n: int | None = 5) -> DataFrame:
     return j.orderBy("seq").limit(n) if n is not None else j
 
 
-def position_rows(jobs: DataFrame, batch_size: int = 50) -> DataFrame:
-    """Outbound position rows (13 fields) with a batch number of ``batch_size`` rows by seq."""
+def positions(jobs: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Outbound position rows (13 fields) with the ``seq`` and the ``keep`` columns of their job."""
     staged = jobs.withColumn("_lines", lines_of(F.coalesce(F.col("title"), F.lit(""))))
     j = staged.withColumn("_p", C.parse_title_legacy_lines("_lines")).drop("_lines")
-    rows = j.select(
+    return j.select(
         "seq",
         F.col("job_id").alias("source_uid"),
         F.coalesce(nonempty("job_title_parsed"), nonempty(F.col("_p.title")),
@@ -225,8 +225,13 @@ def position_rows(jobs: DataFrame, batch_size: int = 50) -> DataFrame:
         F.col("company_description").alias("description"),
         F.lit("job_board").alias("source"),
         F.lit("open").alias("status"),
+        *keep,
     )
-    numbered = number_within(rows, ["seq"], name="_n")
+
+
+def position_rows(jobs: DataFrame, batch_size: int = 50) -> DataFrame:
+    """Outbound position rows with a batch number of ``batch_size`` rows by seq."""
+    numbered = number_within(positions(jobs), ["seq"], name="_n")
     return numbered.withColumn("batch", F.floor((F.col("_n") - 1) / F.lit(batch_size)).cast("bigint")).drop("_n")
 
 

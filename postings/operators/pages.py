@@ -44,7 +44,7 @@ def detect_blocked_pages(pages: DataFrame, keep: tuple = ()) -> DataFrame:
     return p.withColumn("blocked", F.coalesce(blocked, F.lit(False)))
 
 
-def _staged(df: DataFrame, **cols: Column) -> DataFrame:
+def staged(df: DataFrame, **cols: Column) -> DataFrame:
     """Add columns in a projection of their own.
 
     Catalyst does not merge a projection into the next one when that would evaluate a costly
@@ -93,7 +93,7 @@ def with_scans(pages: DataFrame) -> DataFrame:
     after decoding \\uXXXX escapes (each distinct within its pass)."""
     scans = F.concat(_pass_structs(H.scan_urls("html"), 1),
                      _pass_structs(H.scan_urls(H.decode_unicode_escapes("html")), 2))
-    return _staged(pages, _scan=scans)
+    return staged(pages, _scan=scans)
 
 
 def scan_page_urls(pages: DataFrame) -> DataFrame:
@@ -116,12 +116,12 @@ def with_embedded(pages: DataFrame) -> DataFrame:
 
     A blob that parses as JSON gives every string value (not key) starting with 'http' that passes
     the job-URL check; a broken blob gives the platform-URL scan of its text."""
-    b = _staged(pages, _blob=H.next_data_blob("html"))
-    b = _staged(b, _parsed=_is_json("_blob"))
+    b = staged(pages, _blob=H.next_data_blob("html"))
+    b = staged(b, _parsed=_is_json("_blob"))
     values = F.filter(H.json_string_values("_blob"), lambda v: v.startswith("http") & U.is_job_url(v))
     urls = F.when(F.col("_parsed"), values).otherwise(H.scan_urls("_blob"))
     emb = F.when(F.col("_blob").isNotNull(), F.struct(F.col("_parsed").alias("parsed"), F.array_distinct(urls).alias("urls")))
-    return _staged(b, _emb=emb).drop("_blob", "_parsed")
+    return staged(b, _emb=emb).drop("_blob", "_parsed")
 
 
 def scan_embedded_json(pages: DataFrame) -> DataFrame:
@@ -136,9 +136,9 @@ def with_candidates(pages: DataFrame) -> DataFrame:
     d = with_embedded(with_scans(pages))
     p3 = F.coalesce(_pass_structs(F.col("_emb.urls"), 3), F.array().cast("array<struct<pass:int,url:string>>"))
     every = F.concat("_scan", p3)
-    d = _staged(d, _sorted=F.array_sort(F.transform(every, lambda x: F.struct(x["url"].alias("url"), x["pass"].alias("pass")))))
+    d = staged(d, _sorted=F.array_sort(F.transform(every, lambda x: F.struct(x["url"].alias("url"), x["pass"].alias("pass")))))
     first_of_url = F.filter("_sorted", lambda x, i: (i == 0) | (F.col("_sorted")[i - 1]["url"] != x["url"]))
-    return _staged(d, _cand=first_of_url).drop("_scan", "_emb", "_sorted")
+    return staged(d, _cand=first_of_url).drop("_scan", "_emb", "_sorted")
 
 
 def distinct_urls(pages: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def candidate_urls(pages: DataFrame) -> DataFrame:
     )
 
 
-def _accepted(a: Column) -> Column:
+def accepted(a: Column) -> Column:
     h = ustrip(a["href"])
     return (
         h.startswith("http")
@@ -161,19 +161,24 @@ def _accepted(a: Column) -> Column:
     )
 
 
-def with_resolved(pages: DataFrame) -> DataFrame:
-    """Pages with ``_url`` and ``_layer``: the best apply link of each page, or nulls.
+def with_layers(pages: DataFrame) -> DataFrame:
+    """Pages with the first link of each layer, ``_l1`` to ``_l3`` and ``_c4``, or nulls.
 
     Layers: 1 accepted anchor whose text mentions apply; 2 accepted anchor opening a new tab
     (target _blank or rel noopener); 3 accepted anchor on a known platform; within a layer the
     first in the page. 4: the harvested candidate with the smallest (pass, url)."""
-    d = _staged(with_candidates(pages), _acc=F.filter(anchor_structs("html"), _accepted))
+    d = staged(with_candidates(pages), _acc=F.filter(anchor_structs("html"), accepted))
     l1 = F.get(F.filter("_acc", lambda a: F.lower(a["text"]).contains("apply")), 0)
     l2 = F.get(F.filter("_acc", lambda a: (F.lower(a["target"]) == "_blank")
                         | F.coalesce(a["rel"].contains("noopener"), F.lit(False))), 0)
     l3 = F.get(F.filter("_acc", lambda a: U.detect_platform(ustrip(a["href"])).isNotNull()), 0)
     cand = F.array_min(F.transform("_cand", lambda c: F.struct(c["pass"].alias("p"), c["url"].alias("u"))))
-    d = _staged(d, _l1=l1, _l2=l2, _l3=l3, _c4=cand)
+    return staged(d, _l1=l1, _l2=l2, _l3=l3, _c4=cand).drop("_cand", "_acc")
+
+
+def with_resolved(pages: DataFrame) -> DataFrame:
+    """Pages with ``_url`` and ``_layer``: the best apply link of each page, or nulls."""
+    d = with_layers(pages)
     url = F.coalesce(ustrip(F.col("_l1.href")), ustrip(F.col("_l2.href")), ustrip(F.col("_l3.href")), F.col("_c4.u"))
     layer = (
         F.when(F.col("_l1").isNotNull(), F.lit(1))
@@ -181,12 +186,12 @@ def with_resolved(pages: DataFrame) -> DataFrame:
         .when(F.col("_l3").isNotNull(), F.lit(3))
         .when(F.col("_c4").isNotNull(), F.lit(4))
     )
-    return _staged(d, _url=url, _layer=layer).drop("_cand", "_acc", "_l1", "_l2", "_l3", "_c4")
+    return staged(d, _url=url, _layer=layer).drop("_l1", "_l2", "_l3", "_c4")
 
 
 def resolve_apply_url(pages: DataFrame) -> DataFrame:
     r = with_resolved(pages.select("page_id", "job_id", "fetched_at", "html"))
-    r = _staged(r, _platform=U.detect_platform("_url"))
+    r = staged(r, _platform=U.detect_platform("_url"))
     return r.select(
         "page_id",
         "job_id",
@@ -197,6 +202,14 @@ def resolve_apply_url(pages: DataFrame) -> DataFrame:
     )
 
 
+def links_per_job(resolved: DataFrame) -> DataFrame:
+    """``job_key`` and ``best``, the best link of all resolved pages of a job: lowest layer, latest fetch,
+    smallest url."""
+    rank = F.struct(F.col("layer"), (-F.unix_micros("fetched_at")).alias("fetched"), F.col("url"))
+    return resolved.where(F.col("url").isNotNull()).groupBy(F.col("job_id").alias("job_key")).agg(
+        F.min_by(F.struct("url", "platform"), rank).alias("best"))
+
+
 def link_layers_by_platform(resolved: DataFrame) -> DataFrame:
     """Per platform of the resolved apply links: pages, and how their links were found (apply text,
     new tab, platform host, harvested candidate). Pages without a link are counted under null."""

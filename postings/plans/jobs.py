@@ -169,13 +169,6 @@ def ingest_positions(spark: SparkSession, root: str, store_dir: str | None = Non
         F.count_if(~F.col("inserted")).alias("duplicates"))
 
 
-def _links_per_job(resolved: DataFrame) -> DataFrame:
-    """Best link per job id over all its resolved pages: lowest layer, latest fetch, smallest url."""
-    r = resolved.where(F.col("url").isNotNull())
-    rank = F.struct(F.col("url").isNull().alias("n"), F.col("layer"), (-F.unix_micros("fetched_at")).alias("f"), F.col("url"))
-    return r.groupBy(F.col("job_id").alias("job_key")).agg(F.min_by(F.struct("url", "platform"), rank).alias("best"))
-
-
 def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None, batch_size: int = 1_000_000,
                        state_dir: str | None = None) -> DataFrame:
     """Resolve links for pending jobs from their detail pages and merge them into the jobs file.
@@ -213,7 +206,7 @@ def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None,
         have = spark.read.parquet(*[versions.version_path(links_dir, v) for v in resolved_before]).select("page_id")
         wanted = wanted.join(have, "page_id", "left_anti")
     versions.write_version(P.resolve_apply_url(wanted), links_dir)
-    links = _links_per_job(spark.read.parquet(*[
+    links = P.links_per_job(spark.read.parquet(*[
         versions.version_path(links_dir, v) for v in versions.committed_versions(spark, links_dir)]))
     todo = number_within(resolvable.select("seq", "job_key"), ["seq"], name="_n").withColumn(
         "batch", F.floor((F.col("_n") - 1) / F.lit(batch_size)).cast("bigint")).drop("_n")

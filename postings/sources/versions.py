@@ -15,6 +15,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return [n for n, committed in all_versions(spark, table_dir) if committed]
 
@@ -45,16 +50,33 @@ def version_path(table_dir: str, n: int) -> str:
     return f"{table_dir.rstrip('/')}/v={n}"
 
 
+def next_path(spark: SparkSession, table_dir: str) -> str:
+    """Where the table's next version goes. A version that a failed write left unfinished keeps its
+    number and is never read."""
+    return version_path(table_dir, max((v for v, _ in all_versions(spark, table_dir)), default=0) + 1)
+
+
+def current_paths(spark: SparkSession, folder: str, key: str) -> dict[int, str]:
+    """Current versions of the tables ``<key>=<number>`` in ``folder``, by number."""
+    fs, root, _ = _fs(spark, folder)
+    paths = {}
+    for st in fs.listStatus(root) if fs.exists(root) else ():
+        name, number = st.getPath().getName(), None
+        if name.startswith(f"{key}="):
+            number = current_version(spark, table := st.getPath().toString())
+        if number is not None:
+            paths[int(name.split("=", 1)[1])] = version_path(table, number)
+    return paths
+
+
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by=None, options: dict | None = None) -> int:
-    """Write ``df`` as the next version of the table; returns its number. A version that a failed
-    write left unfinished keeps its number and is never read."""
-    spark = df.sparkSession
-    n = max((v for v, _ in all_versions(spark, table_dir)), default=0) + 1
+    """Write ``df`` as the next version of the table; returns its number."""
+    path = next_path(df.sparkSession, table_dir)
     w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(version_path(table_dir, n))
-    return n
+    w.save(path)
+    return int(path.rsplit("=", 1)[1])
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "parquet",
