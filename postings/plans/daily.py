@@ -9,7 +9,6 @@ from ..operators import hits as H
 from ..operators import jobs as J
 from ..operators import pages as P
 from ..session import run_dir
-from ..sources import files
 from ..sources.runs import open_run
 from ..sources.tables import read_table
 from ..sql import reference as R
@@ -36,12 +35,13 @@ def daily_board_refresh(spark: SparkSession, root: str, state_dir: str | None =
         jobs.withColumns({"ats_url": F.col("best.url"), "ats_platform": F.col("best.platform")}).drop("best").write.parquet(path)
 
     jobs = spark.read.parquet(run.output("jobs", write_jobs))
+    # dealt out by platform before the cards' text is parsed: to find the ranges, Spark reads its input twice
     rows = J.positions(jobs.select(
         F.col("first_seq").alias("seq"), F.col("job_key").alias("job_id"), "title", F.col("title_parsed").alias("job_title_parsed"),
         "company", "location", "city", "state", "country", F.col("work_type").alias("type"),
         F.col("description").alias("company_description"), "ats_url", F.col("url").alias("board_url"),
-        F.coalesce("ats_platform", F.lit("unknown")).alias("platform")), keep=("platform",))
-    by_platform = run.output("by_platform", lambda path: files.write_by_platform(rows, path))
+        F.coalesce("ats_platform", F.lit("unknown")).alias("platform")).repartitionByRange("platform", "seq"), keep=("platform",))
+    by_platform = run.output("by_platform", lambda path: rows.sortWithinPartitions("platform", "seq").write.partitionBy("platform").parquet(path))
     # partition values are read back by their own type, since a platform's name may look like a number
     delivered = spark.read.schema(rows.schema).parquet(by_platform)
 

@@ -101,6 +101,46 @@ def test_stream_discover_equals_batch(spark, small_dir, tmp_path):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_stream_discover_in_any_order_with_stops(spark, small_dir, tmp_path, monkeypatch):
+    """The latest cards come first, a file per micro-batch, and every batch stops once before it commits."""
+    src = tmp_path / "src"
+    src.mkdir()
+    cards = pq.read_table(f"{small_dir}/search_hits.parquet").sort_by([("seq", "descending")])
+    step, state, write, stopped = -(-cards.num_rows // 3), str(tmp_path / "state"), versions.write_version, []
+
+    def stop_once(df, path, *args, **kwargs):
+        if path not in stopped:
+            stopped.append(path)
+            raise RuntimeError("stopped")
+        return write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(versions, "write_version", stop_once)
+    args = {"state_dir": state, "source_dir": str(src), "glob": "*.parquet"}
+    for i in range(3):
+        pq.write_table(cards.slice(i * step, step), src / f"{i}.parquet")
+        with pytest.raises(Exception, match="stopped"):
+            streams.stream_discover_listings(spark, small_dir, **args)
+        got = streams.stream_discover_listings(spark, small_dir, **args)
+    monkeypatch.setattr(versions, "write_version", write)
+    cols = ["job_site_id", "external_job_id", "status", "attempts", "job_title", "job_url"]
+    want = store.discover_listings(spark, small_dir, table_dir=str(tmp_path / "batch"))
+    assert _rows(got, cols) == _rows(want, cols)
+    state_of = S.discovered_listings(spark, spark.read.parquet(f"{small_dir}/listing_queue.parquet"), state)
+    assert state_of.count() == state_of.select("id").distinct().count()
+
+
+def test_stream_discover_writes_only_what_changed(spark, small_dir, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    cards = pq.read_table(f"{small_dir}/search_hits.parquet").sort_by([("seq", "ascending")])
+    state = str(tmp_path / "state")
+    for i, part in enumerate((cards, cards.slice(cards.num_rows // 2))):  # the second half arrives once more
+        pq.write_table(part, src / f"{i}.parquet")
+        streams.stream_discover_listings(spark, small_dir, state_dir=state, source_dir=str(src), glob="*.parquet")
+    added = [spark.read.parquet(p).count() for _, p in sorted(versions.current_paths(spark, f"{state}/additions", "batch").items())]
+    assert added[0] > 0 and added[1:] == [0]
+
+
 @pytest.mark.parametrize("parts", [1, 5])
 def test_stream_update_metrics_split_invariant(spark, small_dir, tmp_path, parts):
     src = _split_table(small_dir, "status_updates", str(tmp_path), parts, ["received_at", "update_id"])
