@@ -23,7 +23,8 @@ def landed_links(clicks: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def fill_clicked_links(enriched: DataFrame, clicks: DataFrame, pages: DataFrame) -> DataFrame:
-    """Enriched jobs, those attempted in vain completed with the link of their earliest useful click."""
+    """Enriched jobs with all their columns, those attempted in vain completed with the link of their earliest
+    useful click."""
     first = landed_links(clicks, pages).groupBy(F.col("job_id").alias("job_key")).agg(
         F.min(F.struct("clicked_at", "click_id", "url")).alias("click"))
     j = enriched.join(first, "job_key", "left")
@@ -31,10 +32,10 @@ def fill_clicked_links(enriched: DataFrame, clicks: DataFrame, pages: DataFrame)
     j = j.withColumn("click", F.when(F.col("ats_attempted") & unlinked, F.col("click")))
     found = F.col("click").isNotNull()
     return j.select(
-        "seq", "job_key",
+        *[c for c in enriched.columns if c not in ("ats_url", "ats_platform")],
         F.when(found, F.col("click.url")).otherwise(F.col("ats_url")).alias("ats_url"),
         F.when(found, F.coalesce(U.detect_platform(F.col("click.url")), F.lit("unknown"))).otherwise(F.col("ats_platform")).alias("ats_platform"),
-        "ats_attempted", "click.click_id")
+        "click.click_id")
 
 
 def same_job_groups(jobs: DataFrame, attempts: DataFrame, clicks: DataFrame, pages: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ position payloads."""
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from ..operators import jobs as J
 from ..operators import links as L
 from ..operators import pages as P
 from ..operators.ordered import first_n, number_within
-from ..session import run_dir
+from ..session import run_dir, saved
 from ..sources import files, versions
 from ..sources.tables import read_table
 from ..sql import reference as R
@@ -173,75 +172,72 @@ def enrich_apply_links(spark: SparkSession, root: str, limit: int | None = None,
                        state_dir: str | None = None) -> DataFrame:
     """Resolve links for pending jobs from their detail pages and merge them into the jobs file.
 
-    Pending rows (within the first ``limit`` rows by seq) are numbered into batches; each batch's
-    results are committed as their own folder before the next starts, so a stop loses at most one
-    batch and a rerun with the same ``state_dir`` only resolves rows not yet committed. The merged
-    jobs file is then written as a new version. Each batch is one distributed job, so
-    ``batch_size`` trades the work a stop can lose against the number of jobs run one after another."""
-    jobs = _jobs(spark, root)
-    pages = read_table(spark, root, "job_pages")
+    The pages of pending jobs (within the first ``limit`` rows by seq) are parsed in batches of ``batch_size``
+    by page_id. After each batch, the jobs whose last page was in it are resolved and the jobs file is written
+    as a new version with all its columns, so a stop loses at most one batch. A rerun with the same
+    ``state_dir`` parses only pages, and resolves only rows, that no batch has committed."""
+    jobs, pages = _jobs(spark, root), read_table(spark, root, "job_pages")
     state = state_dir or run_dir(spark, "enrich_apply_links")
-    base = jobs.select(
-        "seq", job_key().alias("job_key"),
-        F.coalesce(nonempty("ats_url"), nonempty(F.col("ats.url")), F.col("ats_url")).alias("ats_url"),
-        F.coalesce(nonempty("ats_platform"), nonempty(F.col("ats.platform")), F.col("ats_platform")).alias("ats_platform"),
-        "ats_attempted",
-    )
-    pending = first_n(base.where(~F.coalesce(F.col("ats_attempted"), F.lit(False))), limit)
-    page_ids = pages.select(F.col("job_id").alias("job_key")).where(F.col("job_key").isNotNull()).distinct()
-    resolvable = pending.where(F.col("job_key").isNull()).unionByName(
-        pending.join(page_ids, "job_key", "left_semi"))
-    done_dir = f"{state}/resolved"
-    done = versions.committed_versions(spark, done_dir)
-    if done:
-        committed = spark.read.parquet(*[versions.version_path(done_dir, v) for v in done]).select("seq")
-        resolvable = resolvable.join(committed, "seq", "left_anti")
-    # Resolved pages are kept as a table of this state folder: a restart, or a run after more pages
-    # arrived, parses only pages of pending jobs that it doesn't have yet.
-    links_dir = f"{state}/page_links"
-    wanted = pages.where(F.col("job_id").isNotNull()).join(
-        resolvable.select(F.col("job_key").alias("job_id")).distinct(), "job_id", "left_semi")
-    resolved_before = versions.committed_versions(spark, links_dir)
-    if resolved_before:
-        have = spark.read.parquet(*[versions.version_path(links_dir, v) for v in resolved_before]).select("page_id")
-        wanted = wanted.join(have, "page_id", "left_anti")
-    versions.write_version(P.resolve_apply_url(wanted), links_dir)
-    links = P.links_per_job(spark.read.parquet(*[
-        versions.version_path(links_dir, v) for v in versions.committed_versions(spark, links_dir)]))
-    todo = number_within(resolvable.select("seq", "job_key"), ["seq"], name="_n").withColumn(
-        "batch", F.floor((F.col("_n") - 1) / F.lit(batch_size)).cast("bigint")).drop("_n")
-    todo_path = f"{state}/todo/{uuid.uuid4().hex}"  # a stopped run's list is not read again
-    todo.write.mode("errorifexists").partitionBy("batch").parquet(todo_path)
-    todo_rows = spark.read.schema("seq BIGINT, job_key STRING, batch BIGINT").parquet(todo_path)
-    # the batch numbers only (at most rows / batch_size values) come to the driver to drive the loop
-    batches = [r[0] for r in todo_rows.select("batch").distinct().orderBy("batch").collect()]
-    for b in batches:
-        part = todo_rows.where(F.col("batch") == b).drop("batch")
-        res = part.join(links, "job_key", "left").select(
+    done_dir, links_dir, file_dir = f"{state}/resolved", f"{state}/page_links", f"{state}/jobs"
+    base = jobs.withColumns({
+        "job_key": job_key(),
+        "ats_url": F.coalesce(nonempty("ats_url"), nonempty(F.col("ats.url")), F.col("ats_url")),
+        "ats_platform": F.coalesce(nonempty("ats_platform"), nonempty(F.col("ats.platform")), F.col("ats_platform"))})
+
+    def committed(table_dir: str, schema: str) -> DataFrame:
+        paths = [versions.version_path(table_dir, v) for v in versions.committed_versions(spark, table_dir)]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def resolved() -> DataFrame:
+        return committed(done_dir, "seq BIGINT, ats_url STRING, ats_platform STRING")
+
+    def parsed() -> DataFrame:
+        return committed(links_dir, "page_id BIGINT, job_id STRING, url STRING, platform STRING, layer INT, fetched_at TIMESTAMP")
+
+    def write_jobs_file() -> None:
+        r = resolved().select("seq", F.struct("ats_url", "ats_platform").alias("_r"))
+        found = F.col("_r").isNotNull()
+        merged = base.join(r, "seq", "left").withColumns({
+            "ats_url": F.when(found, F.col("_r.ats_url")).otherwise(F.col("ats_url")),
+            "ats_platform": F.when(found, F.col("_r.ats_platform")).otherwise(F.col("ats_platform")),
+            "ats_attempted": F.when(found, True).otherwise(F.col("ats_attempted")),
+            "newly_attempted": found & F.col("job_key").isNotNull()})
+        versions.write_version(merged.drop("_r"), file_dir)
+
+    pending = first_n(base.where(~F.coalesce(F.col("ats_attempted"), F.lit(False))).select("seq", "job_key"), limit)
+    pending = pending.join(resolved().select("seq"), "seq", "left_anti")
+    page_ids = pages.select("page_id", F.col("job_id").alias("job_key")).where(F.col("job_key").isNotNull())
+    todo = saved(pending.where(F.col("job_key").isNull()).unionByName(pending.join(page_ids, "job_key", "left_semi")), "jobs-to-resolve")
+    unparsed = page_ids.join(todo, "job_key", "left_semi").join(parsed().select("page_id"), "page_id", "left_anti")
+    batch = F.floor((F.col("_n") - 1) / F.lit(batch_size)).cast("bigint").alias("batch")
+    unparsed = saved(number_within(unparsed, ["page_id"], name="_n").select("page_id", "job_key", batch), "pages-to-parse")
+    last = unparsed.groupBy("job_key").agg(F.max("batch").alias("batch"))
+    todo = saved(todo.join(last, "job_key", "left").select("seq", "job_key", F.coalesce("batch", F.lit(0)).alias("batch")), "job-batches")
+    # one row per batch comes to the driver to drive the loop
+    ranges = {r.batch: r for r in unparsed.groupBy("batch").agg(F.min("page_id").alias("low"), F.max("page_id").alias("high")).collect()}
+    for b in sorted({r.batch for r in todo.select("batch").distinct().collect()} | set(ranges)):
+        if b in ranges:  # the range lets the scan skip the source of all other pages
+            own = pages.where(F.col("page_id").between(ranges[b].low, ranges[b].high)).join(
+                unparsed.where(F.col("batch") == b).select("page_id"), "page_id", "left_semi")
+            versions.write_version(P.resolve_apply_url(own), links_dir)
+        part = todo.where(F.col("batch") == b)
+        links = P.links_per_job(parsed().join(part.select(F.col("job_key").alias("job_id")), "job_id", "left_semi"))
+        versions.write_version(part.join(links, "job_key", "left").select(
             "seq", F.col("best.url").alias("ats_url"),
-            F.when(F.col("best.url").isNotNull(), F.coalesce(F.col("best.platform"), F.lit("unknown"))).alias("ats_platform"))
-        versions.write_version(res, done_dir)
-    versions_now = versions.committed_versions(spark, done_dir)
-    if versions_now:
-        resolved = spark.read.parquet(*[versions.version_path(done_dir, v) for v in versions_now])
-    else:
-        resolved = spark.createDataFrame([], "seq BIGINT, ats_url STRING, ats_platform STRING")
-    r = resolved.select("seq", F.col("ats_url").alias("_u"), F.col("ats_platform").alias("_p"), F.lit(True).alias("_r"))
-    merged = base.join(r, "seq", "left").select(
-        "seq", "job_key",
-        F.when(F.col("_r"), F.col("_u")).otherwise(F.col("ats_url")).alias("ats_url"),
-        F.when(F.col("_r"), F.col("_p")).otherwise(F.col("ats_platform")).alias("ats_platform"),
-        F.when(F.col("_r"), F.lit(True)).otherwise(F.col("ats_attempted")).alias("ats_attempted"),
-        F.coalesce(F.col("_r") & F.col("job_key").isNotNull(), F.lit(False)).alias("newly_attempted"),
-    )
-    versions.write_version(merged, f"{state}/jobs")
-    return versions.read_current(spark, f"{state}/jobs")
+            F.when(F.col("best.url").isNotNull(), F.coalesce(F.col("best.platform"), F.lit("unknown"))).alias("ats_platform")), done_dir)
+        write_jobs_file()
+    if not ranges and todo.isEmpty():
+        write_jobs_file()
+    return versions.read_current(spark, file_dir).select(
+        "seq", "job_key", "ats_url", "ats_platform", "ats_attempted", "newly_attempted")
 
 
 def enrich_clicked_links(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Enriched jobs, completed with links that only appeared after a click on the apply button."""
+    """Enriched jobs, completed with links that only appeared after a click on the apply button; the jobs
+    file with them is written as a new version."""
     state = state_dir or run_dir(spark, "enrich_clicked_links")
-    enriched = enrich_apply_links(spark, root, state_dir=state)
+    enrich_apply_links(spark, root, state_dir=state)
+    enriched = versions.read_current(spark, f"{state}/jobs")
     filled = L.fill_clicked_links(enriched, read_table(spark, root, "apply_clicks"), read_table(spark, root, "job_pages"))
     versions.write_version(filled, f"{state}/clicked_jobs")
     return versions.read_current(spark, f"{state}/clicked_jobs").select(

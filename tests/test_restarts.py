@@ -49,6 +49,30 @@ def test_links_of_pages_that_arrive_later(spark, small_dir, tmp_path):
     assert rows(third) == rows(jobs.enrich_apply_links(spark, small_dir))
 
 
+def test_enrichment_stopped_in_its_third_batch(spark, small_dir, tmp_path, monkeypatch):
+    state, write = str(tmp_path / "state"), versions.write_version
+
+    def stop_at_third(df, path, *args, **kwargs):
+        if path.endswith("/page_links") and versions.current_version(spark, path) == 2:
+            raise RuntimeError("stopped")
+        return write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(versions, "write_version", stop_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.enrich_apply_links(spark, small_dir, batch_size=5, state_dir=state)
+    monkeypatch.setattr(versions, "write_version", write)
+    table = spark.read.parquet(f"{small_dir}/job_records.parquet")
+    whole = jobs.enrich_apply_links(spark, small_dir)
+    stopped = versions.read_current(spark, f"{state}/jobs")
+    assert set(table.columns) < set(stopped.columns) and stopped.count() == table.count()
+    assert 0 < stopped.where("newly_attempted").count() < whole.where("newly_attempted").count()
+    assert stopped.where("newly_attempted").select(whole.columns).exceptAll(whole).isEmpty()
+    assert rows(jobs.enrich_apply_links(spark, small_dir, batch_size=100, state_dir=state)) == rows(whole)
+    pages = spark.read.parquet(*[versions.version_path(f"{state}/page_links", v) for v in (1, 2, 3)])
+    assert versions.current_version(spark, f"{state}/page_links") == 3
+    assert pages.count() == pages.select("page_id").distinct().count() > 10
+
+
 def test_plateau_falls_back_to_the_last_step_with_any_card(spark):
     # made-up cards: new postings at minutes 1 to 3, a repeat at minute 5
     cards = spark.createDataFrame([(i, 1, f"job{min(m, 3)}", None, m) for i, m in enumerate((1, 2, 3, 5))],
