@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 
 from ..operators import applications as AP
 from ..operators.ordered import number_within
-from ..session import run_dir
-from ..sources import versions
-from ..sources.tables import SCHEMAS, read_table
-from .store import DEFAULT_NOW
-
-
-def _queue(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
-    """The queue's current version in ``table_dir``, or the given table where there is none yet."""
-    current = versions.read_current(spark, table_dir, SCHEMAS["listing_queue"])
-    return read_table(spark, root, "listing_queue") if current is None else current
+from ..session import run_dir, saved
+from ..sources.tables import read_table
+from .store import DEFAULT_NOW, listing_queue
 
 
 def application_retry_queue(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
@@ -26,13 +19,18 @@ def application_retry_queue(spark: SparkSession, root: str, max_attempts: int =
 
 
 def repair_listing_status(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Listings whose status disagrees with the application history. The queue is written as a new version
-    in which listings with a successful application are applied."""
-    queue_dir = f"{table_dir or run_dir(spark, 'repair_listing_status')}/listing_queue"
-    found = AP.status_findings(_queue(spark, root, queue_dir), read_table(spark, root, "application_log"))
-    repaired = found.withColumn("status", F.when(F.col("finding") == "missed_success", F.lit("applied")).otherwise(F.col("status")))
-    versions.write_version(repaired.drop("first", "finding"), queue_dir)
-    return found.where("finding is not null").select(
+    """Listings whose status disagrees with the application history. In the queue, listings with a successful
+    application become applied; only the parts that hold such listings are rewritten."""
+    queue = listing_queue(spark, root, f"{table_dir or run_dir(spark, 'repair_listing_status')}/listing_queue")
+    found = saved(AP.status_findings(queue.read(), read_table(spark, root, "application_log")).where("finding is not null"), "status-findings")
+    missed = found.where("finding = 'missed_success'")
+
+    def repair(rows: DataFrame) -> DataFrame:
+        done = missed.select("id", F.lit(True).alias("_done")).distinct()
+        return rows.join(done, "id", "left").withColumn("status", F.when(F.col("_done"), "applied").otherwise(F.col("status"))).drop("_done")
+
+    queue.change(missed, repair)
+    return found.select(
         F.col("id").alias("listing_id"), "finding", F.col("status").alias("old_status"), F.lit("applied").alias("new_status"),
         F.col("first.id").alias("application_id"), F.col("first.applied_at").alias("applied_at"))
 
@@ -40,13 +38,13 @@ def repair_listing_status(spark: SparkSession, root: str, table_dir: str | None
 def queue_board_postings(spark: SparkSession, root: str, now=None, table_dir: str | None = None) -> DataFrame:
     """Board postings whose apply link lies on a career site, added to that site's queue as discovered."""
     now = F.lit(now or DEFAULT_NOW).cast("timestamp")
-    queue_dir = f"{table_dir or run_dir(spark, 'queue_board_postings')}/listing_queue"
-    queue = _queue(spark, root, queue_dir)
+    table = listing_queue(spark, root, f"{table_dir or run_dir(spark, 'queue_board_postings')}/listing_queue")
+    queue = table.read()
     last_id = queue.agg(F.max("id")).first()[0] or 0
     new = AP.board_listings(read_table(spark, root, "job_records"), read_table(spark, root, "career_sites"), queue)
     rows = number_within(new, ["seq"], name="_n").select(
         (F.lit(last_id) + F.col("_n")).alias("id"), "job_site_id", "external_job_id", "job_title", "job_url",
         F.lit("discovered").alias("status"), F.lit(0).alias("attempts"), F.lit(None).cast("string").alias("last_error"),
         now.alias("created_at"), now.alias("updated_at"))
-    versions.write_version(queue.unionByName(rows), queue_dir)
-    return _queue(spark, root, queue_dir).where(F.col("id") > last_id).select("job_site_id", "external_job_id", "job_title", "job_url")
+    table.add(rows)
+    return table.read().where(F.col("id") > last_id).select("job_site_id", "external_job_id", "job_title", "job_url")

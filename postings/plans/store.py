@@ -6,14 +6,16 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules
+from ..functions.strings import ustrip
 from ..operators import quality as Q
 from ..operators import store as ST
 from ..session import run_dir, saved
 from ..sources import files, versions
+from ..sources.parts import PartedTable
 from ..sources.tables import SCHEMAS, read_table
 from ..sql import reference as R
 
@@ -71,51 +73,64 @@ def _max_id(df: DataFrame) -> int | None:
     return df.agg(F.max("id")).first()[0]
 
 
+def listing_key() -> Column:
+    """What decides a listing's part of the queue: its site and stripped external id."""
+    return F.struct(F.coalesce("job_site_id", F.lit(-1)), F.coalesce(ustrip("external_job_id"), F.lit("")))
+
+
+def listing_queue(spark: SparkSession, root: str, table_dir: str) -> PartedTable:
+    """The queue kept in ``table_dir``, filled from the given listing_queue table at first."""
+    queue = PartedTable(spark, table_dir, SCHEMAS["listing_queue"], listing_key)
+    queue.create(_t(spark, root, "listing_queue"))
+    return queue
+
+
 def discover_listings(spark: SparkSession, root: str, site_id: int = 1, now=None,
                       table_dir: str | None = None) -> DataFrame:
-    """Append unseen postings of the hits to the listing queue and write the new version.
+    """Add unseen postings of the hits to the listing queue; returns the whole queue.
 
-    The queue's current version is read from ``table_dir`` when it holds one, otherwise it is the
-    given listing_queue table."""
-    now = now or DEFAULT_NOW
-    tdir = table_dir or f"{run_dir(spark, 'discover_listings')}/listing_queue"
-    current = versions.read_current(spark, tdir, SCHEMAS["listing_queue"])
-    if current is None:
-        current = _t(spark, root, "listing_queue")
-    new = ST.discover_listings(current, _t(spark, root, "search_hits"), site_id, now, _max_id(current))
-    versions.write_version(current.unionByName(new), tdir)
-    return versions.read_current(spark, tdir, SCHEMAS["listing_queue"])
+    The queue is the one in ``table_dir`` when that holds one, otherwise the given listing_queue table. Only
+    the new listings are written."""
+    queue = listing_queue(spark, root, table_dir or f"{run_dir(spark, 'discover_listings')}/listing_queue")
+    current = queue.read()
+    queue.add(ST.discover_listings(current, _t(spark, root, "search_hits"), site_id, now or DEFAULT_NOW, _max_id(current)))
+    return queue.read()
 
 
-TRACKER_STATE = f"listing STRUCT<{SCHEMAS['listing_queue']}>, update_id BIGINT, unmatched BOOLEAN"
+TRACKER_STATE = f"job_site_id INT, external_job_id STRING, listing STRUCT<{SCHEMAS['listing_queue']}>, update_id BIGINT, unmatched BOOLEAN"
 
 
 def apply_tracker_updates(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Fold tracker updates into the listings (new version written); unmatched updates are written
-    as their own report. Returns listing rows plus unmatched updates.
-
-    With a ``table_dir`` that holds an earlier run, its listings are the starting point and only
-    updates it hasn't seen are applied. Each version of ``state`` holds the listings and the ids of the
-    updates in them, so both change together."""
-    out = table_dir or run_dir(spark, "apply_tracker_updates")
-    listings, updates = _t(spark, root, "listing_queue"), _t(spark, root, "status_updates")
-    earlier = versions.read_current(spark, f"{out}/state", TRACKER_STATE)
-    seen = None
-    if earlier is not None:
-        listings = earlier.where("listing is not null").select("listing.*")
-        seen = earlier.where("update_id is not null").select("update_id", "unmatched")
-        updates = updates.join(seen.select("update_id"), "update_id", "left_anti").select(updates.columns)
-    new_version, unmatched = ST.apply_status_updates(listings, updates)
-    missed = unmatched.select(F.col("update_id").alias("_missed")).distinct()
-    marks = updates.where("update_id is not null").select("update_id").distinct().join(
-        missed, F.col("update_id") == F.col("_missed"), "left").select("update_id", F.col("_missed").isNotNull().alias("unmatched"))
-    marks = marks if seen is None else marks.unionByName(seen)
-    state = new_version.select(F.struct(*new_version.columns).alias("listing")).unionByName(marks, allowMissingColumns=True)
-    versions.write_version(state, f"{out}/state")
-    state = versions.read_current(spark, f"{out}/state", TRACKER_STATE)
-    missed = state.where("unmatched").select("update_id")
-    return ST.tracker_update_report(state.where("listing is not null").select("listing.*"),
-                                    _t(spark, root, "status_updates").join(missed, "update_id", "left_semi"))
+    """Fold tracker updates into the listings; returns listing rows plus unmatched updates.
+
+    With a ``table_dir`` that holds an earlier run, its listings are the starting point and only updates it
+    hasn't seen are applied; parts of the queue without such updates aren't rewritten. ``state`` holds the
+    listings and the ids of the updates in them side by side, so both change together."""
+    updates = _t(spark, root, "status_updates")
+    state = PartedTable(spark, f"{table_dir or run_dir(spark, 'apply_tracker_updates')}/state", TRACKER_STATE, listing_key)
+    key = ["job_site_id", "external_job_id"]
+    fields = [c.split()[0] for c in SCHEMAS["listing_queue"].split(", ")]
+
+    def as_state(listings: DataFrame) -> DataFrame:
+        return listings.select(*key, F.struct(*fields).alias("listing"), F.lit(None).cast("bigint").alias("update_id"),
+                               F.lit(None).cast("boolean").alias("unmatched"))
+
+    state.create(as_state(_t(spark, root, "listing_queue")))
+    seen = state.read().where("update_id is not null").select("update_id")
+    unseen = saved(updates.join(seen, "update_id", "left_anti").select(updates.columns), "unseen-updates")
+
+    def apply(rows: DataFrame) -> DataFrame:
+        new_version, unmatched = ST.apply_status_updates(rows.where("listing is not null").select("listing.*"), unseen)
+        missed = unmatched.select(F.col("update_id").alias("_missed")).distinct()
+        marks = unseen.where("update_id is not null").dropDuplicates(["update_id"]).join(
+            missed, F.col("update_id") == F.col("_missed"), "left").select(
+            *key, F.lit(None).cast(rows.schema["listing"].dataType).alias("listing"), "update_id", F.col("_missed").isNotNull().alias("unmatched"))
+        return as_state(new_version).unionByName(marks).unionByName(rows.where("update_id is not null"))
+
+    state.change(unseen, apply)
+    missed = state.read().where("unmatched").select("update_id")
+    return ST.tracker_update_report(state.read().where("listing is not null").select("listing.*"),
+                                    updates.join(missed, "update_id", "left_semi"))
 
 
 def render_url_templates(spark: SparkSession, root: str, keyword: str = "data engineer",

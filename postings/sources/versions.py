@@ -56,17 +56,18 @@ def next_path(spark: SparkSession, table_dir: str) -> str:
     return version_path(table_dir, max((v for v, _ in all_versions(spark, table_dir)), default=0) + 1)
 
 
+def all_numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The numbers of the folders ``<key>=<number>`` in ``folder``."""
+    fs, root, _ = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))
+
+
 def current_paths(spark: SparkSession, folder: str, key: str) -> dict[int, str]:
     """Current versions of the tables ``<key>=<number>`` in ``folder``, by number."""
-    fs, root, _ = _fs(spark, folder)
-    paths = {}
-    for st in fs.listStatus(root) if fs.exists(root) else ():
-        name, number = st.getPath().getName(), None
-        if name.startswith(f"{key}="):
-            number = current_version(spark, table := st.getPath().toString())
-        if number is not None:
-            paths[int(name.split("=", 1)[1])] = version_path(table, number)
-    return paths
+    tables = {n: f"{folder}/{key}={n}" for n in all_numbers(spark, folder, key)}
+    current = {n: current_version(spark, table) for n, table in tables.items()}
+    return {n: version_path(tables[n], v) for n, v in current.items() if v is not None}
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by=None, options: dict | None = None) -> int:
