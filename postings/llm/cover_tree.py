@@ -110,12 +110,14 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
     highest inner product (fewer if there are fewer), ties to the smaller id.
 
     Vectors that are null or hold null or non-finite components take no part, nor do rows without an id;
-    vectors of different lengths don't meet.
+    vectors of different lengths don't meet. Where rows repeat an id, each is asked and found by itself, but
+    rows of one id are not each other's neighbours.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     rows = saved(vectors.select(F.col(id_col).cast("long").alias("id"), quantised(F.col(vector_col)).alias("v"),
-                                F.coalesce(is_query, F.lit(False)).alias("asks")).filter("v is not null and id is not null"), "top-k")
+                                F.coalesce(is_query, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("row"))
+                 .filter("v is not null and id is not null"), "top-k")
     chosen = rows.select("v").orderBy(F.xxhash64("id"), "id").limit(pivots).toPandas()["v"]
     points = [np.array(p, "f8") for p in chosen]
 
@@ -143,22 +145,22 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
     # one row per block
     balls = blocks.select("block", "v").groupBy("block").applyInPandas(
         summary, "block string, width int, centre array<double>, radius double").toPandas()
-    found_type = "query_id long, vec_id long, score long"
+    found_type = "row long, query_id long, vec_id long, score long"
 
     def answer(asks: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         if not len(asks) or not len(data):
-            return pd.DataFrame({c: pd.Series(dtype="i8") for c in ("query_id", "vec_id", "score")})
+            return pd.DataFrame({c: pd.Series(dtype="i8") for c in ("row", "query_id", "vec_id", "score")})
         x, q = np.stack(data["x"].to_numpy()).astype("f8"), np.stack(asks["v"].to_numpy()).astype("f8")
         ids = data["vec_id"].to_numpy()
         score, who = search(q, asks["id"].to_numpy(), asks["known"].to_numpy(), x, ids, k)
         row, col = np.nonzero(who >= 0)
-        return pd.DataFrame({"query_id": asks["id"].to_numpy()[row], "vec_id": ids[who[row, col]], "score": score[row, col]})
+        return pd.DataFrame({"row": asks["row"].to_numpy()[row], "query_id": asks["id"].to_numpy()[row], "vec_id": ids[who[row, col]], "score": score[row, col]})
 
     lowest = F.lit(-2 ** 63).cast("long")
     data = blocks.select(F.col("block").alias("of"), F.col("id").alias("vec_id"), F.col("v").alias("x")).groupBy("of")
-    queries = blocks.filter("asks").select("block", "id", "v", "width")
+    queries = blocks.filter("asks").select("block", "row", "id", "v", "width")
     seeds = saved(queries.withColumn("known", lowest).groupBy("block").cogroup(data).applyInPandas(answer, found_type), "top-k-seeds")
-    bars = seeds.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("bar"))
+    bars = seeds.groupBy("row").agg(F.when(F.count("*") >= k, F.min("score")).alias("bar"))
     names, widths, radii = balls["block"].to_numpy(), balls["width"].to_numpy(), balls["radius"].to_numpy()
     centres = {w: np.stack(balls["centre"][widths == w].to_numpy()) for w in np.unique(widths)}
 
@@ -172,9 +174,9 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
             out.append([b for b in names[here][most >= least] if b != home])
         return pd.Series(out)
 
-    visits = (queries.join(bars, queries["id"] == bars["query_id"], "left").withColumn("known", F.coalesce("bar", lowest))
-              .select("id", "v", "known", F.explode(worth("v", "known", "block")).alias("block")))
+    visits = (queries.join(bars, "row", "left").withColumn("known", F.coalesce("bar", lowest))
+              .select("row", "id", "v", "known", F.explode(worth("v", "known", "block")).alias("block")))
     further = visits.groupBy("block").cogroup(data).applyInPandas(answer, found_type)
-    in_order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    in_order = Window.partitionBy("row").orderBy(F.col("score").desc(), "vec_id")
     return (seeds.unionByName(further).withColumn("rank", F.row_number().over(in_order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

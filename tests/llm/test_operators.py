@@ -194,6 +194,13 @@ def test_top_k(spark):
         want += [(i, r + 1, int(j), int(score[j])) for r, j in enumerate(best)]
     got = cover_tree.top_k(df, F.col("vec_id") % 50 == 0, pivots=4, block_rows=40)
     assert sorted(map(tuple, got.collect())) == want
+    # repeated ids: both rows are asked, and each finds both copies of its neighbours
+    some = df.filter("vec_id < 60")
+    got = cover_tree.top_k(some.unionByName(some), F.col("vec_id") == 50, pivots=4, block_rows=20)
+    near = sorted(((int(-(q[j] @ q[50])), j) for j in range(60) if j != 50))[:3]
+    ranked = [(50, n + 1, near[n // 2][1], -near[n // 2][0]) for n in range(5)]
+    assert sorted(map(tuple, got.collect())) == sorted(ranked * 2)
+    assert cover_tree.top_k(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
 def test_held_out_accuracy(spark):
