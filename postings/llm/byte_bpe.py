@@ -13,6 +13,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,15 @@ def parse_ranks(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(i) for token, i in (line.split() for line in ranks.splitlines() if line)}
 
 
+@lru_cache(maxsize=1)
+def token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {i: raw for raw, i in parse_ranks(ranks).items()}
+
+
+def decode_ids(ids: bytes, ranks: bytes) -> bytes:
+    return b"".join(map(token_bytes(ranks).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class Numbering(dict):
     """Numbers keys in the order of their first use."""
 
@@ -101,8 +111,10 @@ def _chunk_rows(chunk: int, keys: list, lengths: list[int], codes: list[np.ndarr
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-                     chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``doc_id, n_tokens, ids`` per row: the ids of the whole text as little-endian uint32 values.
+                     chunk_chars: int = CHUNK_CHARS, decoded: bool = False) -> DataFrame:
+    """``doc_id, n_tokens, ids`` per row: the ids of the whole text as little-endian uint32 values. With
+    ``decoded``, also the bytes that these ids decode to, by the same tasks, which saves a second set of
+    Python workers.
 
     Each match of the split pattern is encoded separately and no string is taken as a special token.
     A null text is empty and has no tokens.
@@ -160,12 +172,13 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
             size = counts[own]
             into = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             out.append(ids[np.repeat(starts[own], size) + into].astype("<u4").tobytes())
+        back = {"decoded": [decode_ids(x, ranks) for x in out]} if decoded else {}
         return pd.DataFrame({"doc_id": pd.Series(list(rows["keys"].iat[0]), dtype=object),
-                             "n_tokens": [len(x) // 4 for x in out], "ids": out})
+                             "n_tokens": [len(x) // 4 for x in out], "ids": out, **back})
 
     pieces = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInPandas(split, row_type)
     return (pieces.repartition(buckets, "part").mapInPandas(encode, row_type)
-            .groupBy("chunk").applyInPandas(reassemble, f"doc_id {key_type}, n_tokens long, ids binary"))
+            .groupBy("chunk").applyInPandas(reassemble, f"doc_id {key_type}, n_tokens long, ids binary" + ", decoded binary" * decoded))
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
@@ -174,9 +187,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") ->
     ship_package(encoded.sparkSession)
 
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {i: raw for raw, i in parse_ranks(ranks).items()}
-        for batch in batches:
-            yield batch.map(lambda x: b"".join(map(token.__getitem__, np.frombuffer(x, "<u4").tolist())))
+    def decode(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: decode_ids(x, ranks))
 
     return encoded.withColumn("decoded", decode(ids_col))

@@ -18,8 +18,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: token count, digest of its token ids and digest of the bytes they decode to."""
-    ranks = byte_bpe.read_ranks(spark)
-    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(read(spark, data_dir, "documents"), ranks), ranks)
+    coded = byte_bpe.encode_documents(read(spark, data_dir, "documents"), byte_bpe.read_ranks(spark), decoded=True)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 

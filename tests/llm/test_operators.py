@@ -151,7 +151,9 @@ def test_bpe_round_trip(spark, docs, no_docs, texts):
     coded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks, chunk_chars=2000), ranks)
     got = {r.doc_id: (np.frombuffer(bytes(r.ids), "<u4").tolist(), bytes(r.decoded)) for r in coded.collect()}
     assert got == {i: (coder.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
-    assert byte_bpe.encode_documents(no_docs, ranks).count() == 0
+    at_once = byte_bpe.encode_documents(docs, ranks, decoded=True).collect()
+    assert {r.doc_id: bytes(r.decoded) for r in at_once} == {i: x[1] for i, x in got.items()}
+    assert byte_bpe.encode_documents(no_docs, ranks, decoded=True).count() == 0
 
 
 def test_mix_meets_targets(docs, no_docs):
