@@ -15,10 +15,12 @@ def q(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
+SPACES = "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\p{Z}]+"
+
+
 def strip(x: str) -> str:
     """Unicode white space removed at both ends."""
-    ws = "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\p{Z}]"
-    return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
+    return f"regexp_replace({x}, '^{SPACES}|{SPACES}$', '', 'g')"
 
 
 def key(job_id: str = "job_id", external_id: str = "external_id") -> str:
