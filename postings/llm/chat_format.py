@@ -83,9 +83,22 @@ def layout_table(layouts: tuple[Layout, ...] = LAYOUTS) -> dict[str, Layout]:
     return out
 
 
-def canonical_turns(record: object, table: dict[str, Layout], known: set[str]) -> tuple[str, list[tuple[str, str]]] | None:
+def layout_of(record: object, table: dict[str, Layout]) -> Layout | None:
+    """The first layout whose own fields the record has, whatever else is in it; one with an empty list of
+    messages only if no other fits."""
+    paths, empty = field_paths(record), None
+    for layout in dict.fromkeys(table.values()):
+        own = paths & layout.paths()
+        if table.get(fingerprint(own)) is layout:
+            if len(own) > 1:
+                return layout
+            empty = empty or layout
+    return empty
+
+
+def canonical_turns(record: object, table: dict[str, Layout]) -> tuple[str, list[tuple[str, str]]] | None:
     """The layout's name and the turns as (role, text); None for a record of no known layout."""
-    layout = table.get(fingerprint(field_paths(record) & known))
+    layout = layout_of(record, table)
     if layout is None:
         return None
     as_text = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x, ensure_ascii=False)
@@ -126,15 +139,14 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def format_chats(records: DataFrame, id_col: str = "conv_id", record_col: str = "record",
                  layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``conv_id, layout, formatted, loss_spans`` for JSON records; a record of no known layout, or one
-    that isn't JSON, keeps its row with nulls. Fields that no layout names are ignored."""
+    that isn't JSON, keeps its row with nulls. Fields that its layout doesn't name are ignored."""
     ship_package(records.sparkSession)
     table = layout_table(layouts)
-    known = set().union(*(x.paths() for x in layouts))
     id_type = records.schema[id_col].dataType.simpleString()
 
     def one(record: str | None) -> tuple:
         try:
-            found = canonical_turns(json.loads(record), table, known) if isinstance(record, str) else None
+            found = canonical_turns(json.loads(record), table) if isinstance(record, str) else None
         except ValueError:
             found = None
         return (found[0], *write_turns(found[1])) if found else (None, None, None)

@@ -16,6 +16,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def file_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole of a small file, on the driver's disk or in any store that Spark reads."""
     if "://" not in path:

@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postings.llm.common import unused
 from postings.llm.ngrams import cells, characters
 from postings.session import ship_package
 
@@ -51,13 +52,13 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     ship_package(docs.sparkSession)
     by_hash = Window.partitionBy("lang").orderBy("order", "id")
-    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order")) \
+    docs = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    known = docs.select("id", "lang", F.xxhash64("id").alias("order")) \
         .filter(F.col("lang").isNotNull() & F.col("id").isNotNull()).distinct()
     chosen = known.withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= per_language) \
         .select(F.col("id").alias("_id"), F.col("n").alias("_n"))
-    sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).filter(
-        F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), "_id", "_n", F.col(text_col).alias("text"))
+    sample = docs.join(F.broadcast(chosen), F.col("id") == F.col("_id")).filter(
+        F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "_id", "_n", "text")
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -81,7 +82,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1). A text that is null or has no letter is ``und``
-    with score 0, and so is every text if the model knows no language."""
+    with score 0, and so is every text if the model knows no language. Columns of these names are replaced."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -99,4 +100,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
                         out.append((UNKNOWN, 0.0))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_p", predict(text_col)).select("*", "_p.*").drop("_p")
+    found = unused(docs, "_found")
+    return docs.withColumn(found, predict(text_col)).withColumns(
+        {c: F.col(found)[c] for c in ("lang_pred", "score")}).drop(found)

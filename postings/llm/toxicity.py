@@ -118,11 +118,12 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     0.5, or nearly the label.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.filter(F.col(label_col).isNotNull())
+    rows = labelled.filter(F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     # bounded by sample_rows: ids and labels only, so no text passes through the driver
-    chosen = rows.select(F.col(id_col).alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(sample_rows)
-    sample = saved(rows.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-                   .select(F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("label")),
+    chosen = rows.select(F.col("id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(sample_rows)
+    sample = saved(rows.join(F.broadcast(chosen), F.col("id") == F.col("_id"))
+                   .select("text", (F.col("label") > 0).cast("int").alias("label")),
                    "toxicity-sample")
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     clean = total - toxic
