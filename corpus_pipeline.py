@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postings.llm import byte_bpe, line_runs, shingle_links, source_mix, toxicity
-from postings.llm.common import read
+from postings.llm.common import read, unused
 from postings.session import saved
 
 
@@ -41,10 +41,17 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-copies, the document with the smallest id. Rows without an id stay."""
-    groups = shingle_links.near_copies(docs)
-    gone = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """Of each group of near-copies, one row: that with the smallest id, and the first of rows that repeat
+    it. Rows are told apart by number, so other texts under the same id stay."""
+    row = unused(docs, "_row")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "corpus-rows")
+    groups = saved(shingle_links.near_copies(numbered, id_col=row).select(F.col("doc_id").alias("member"), "component_id"), "corpus-near-copies")
+    linked = groups.join(groups.filter("member <> component_id").select("component_id").distinct(), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("member"))
+    stays = (linked.join(numbered.select(F.col(row).alias("member"), "doc_id"), "member")
+             .groupBy("component_id").agg(F.min_by("member", by_id).alias("stays")))
+    gone = linked.join(stays, "component_id").filter("member <> stays").select(F.col("member").alias(row))
+    return numbered.join(gone, row, "left_anti").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
