@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import urls as U
-from ..functions.strings import ustrip
-from .jobs import read_jobs
+from ..functions.cards import clean_company
+from ..functions.strings import nonempty, ustrip
+from .jobs import flat_jobs, read_jobs
 from .ordered import hour_bucket, number_within
 from .store import not_yet_applied, successful_applications
 
@@ -63,15 +64,23 @@ def status_findings(listings: DataFrame, apps: DataFrame) -> DataFrame:
     return j.select(*[F.col(c) for c in listings.columns], "first", finding.alias("finding"))
 
 
+def parent_domains(hosts: DataFrame) -> DataFrame:
+    """``host, domain``: each host with itself and every domain above it."""
+    labels = F.split("host", r"\.")
+    return hosts.select("host", F.explode(F.transform(labels, lambda _, i: F.array_join(
+        F.slice(labels, i + 1, F.size(labels)), "."))).alias("domain"))
+
+
+def host_of(link: Column) -> Column:
+    return F.lower(F.regexp_extract(link, "://([^/?#:]*)", 1))
+
+
 def site_of_host(hosts: DataFrame, sites: DataFrame) -> DataFrame:
     """``host, job_site_id``: the active site whose domain is the host or a parent domain of it. The longest
     domain wins, then the smallest site id. ``hosts`` holds distinct lower-case hosts."""
     domains = sites.where("is_active").select(F.lower(ustrip("domain")).alias("domain"), F.col("id").alias("job_site_id")).where("domain <> ''")
-    labels = F.split("host", r"\.")
-    parents = hosts.select("host", F.explode(F.transform(labels, lambda _, i: F.array_join(
-        F.slice(labels, i + 1, F.size(labels)), "."))).alias("domain"))
     best = F.struct((-F.length("domain")).alias("shortness"), "job_site_id")
-    return parents.join(domains, "domain").groupBy("host").agg(F.min(best).alias("best")).select("host", "best.job_site_id")
+    return parent_domains(hosts).join(domains, "domain").groupBy("host").agg(F.min(best).alias("best")).select("host", "best.job_site_id")
 
 
 def board_listings(jobs: DataFrame, sites: DataFrame, listings: DataFrame) -> DataFrame:
@@ -79,7 +88,7 @@ def board_listings(jobs: DataFrame, sites: DataFrame, listings: DataFrame) -> Da
     ``job_site_id, external_job_id, job_title, job_url, seq``."""
     link = ustrip("ats_url")
     posts = read_jobs(jobs).where(F.col("job_id").isNotNull() & U.is_job_url("ats_url")).select(
-        "seq", "job_id", "title", link.alias("job_url"), F.lower(F.regexp_extract(link, "://([^/?#:]*)", 1)).alias("host"))
+        "seq", "job_id", "title", link.alias("job_url"), host_of(link).alias("host"))
     on_site = posts.join(site_of_host(posts.select("host").distinct(), sites), "host")
     first = on_site.groupBy("job_id").agg(F.min(F.struct("seq", "job_site_id", "job_url", "title")).alias("p")).select("job_id", "p.*")
     first = first.groupBy("job_site_id", "job_url").agg(F.min(F.struct("seq", "job_id", "title")).alias("p")).select(
@@ -87,3 +96,23 @@ def board_listings(jobs: DataFrame, sites: DataFrame, listings: DataFrame) -> Da
     queued = listings.select("job_site_id", ustrip("external_job_id").alias("external_job_id"), "job_url")
     return first.join(queued.select("job_site_id", "external_job_id"), ["job_site_id", "external_job_id"], "left_anti").join(
         queued.select("job_site_id", "job_url"), ["job_site_id", "job_url"], "left_anti")
+
+
+def new_career_hosts(jobs: DataFrame, sites: DataFrame) -> DataFrame:
+    """Employers' own hosts that apply links lead to and no career site covers, active or not: ``domain``,
+    the company most of its postings name, and its numbers of distinct postings and links. Subdomains count
+    for the shortest uncovered host above them."""
+    link = ustrip("ats_url")
+    found = flat_jobs(jobs).select("job_id", nonempty(clean_company("company")).alias("company"), link.alias("link")).where(
+        U.is_job_url("link") & U.detect_platform("link").isNull()).withColumn("host", F.regexp_replace(host_of(F.col("link")), r"^www\.", ""))
+    above = parent_domains(found.select("host").where("host <> ''").distinct())
+    covered = sites.select(F.lower(ustrip("domain")).alias("domain")).where("domain <> ''").distinct()
+    hosts = above.join(covered.withColumn("covers", F.lit(True)), "domain", "left").groupBy("host").agg(
+        F.max("covers").alias("covered")).where("covered IS NULL").select("host")
+    roots = above.join(hosts, "host").join(hosts.select(F.col("host").alias("domain")), "domain").groupBy("host").agg(
+        F.min_by("domain", F.length("domain")).alias("domain"))
+    rows = found.join(roots, "host").select("domain", "job_id", "company", "link").distinct()
+    counts = rows.groupBy("domain").agg(F.count_distinct("job_id").alias("postings"), F.count_distinct("link").alias("links"))
+    names = rows.where("company IS NOT NULL AND job_id IS NOT NULL").groupBy("domain", "company").agg(F.count_distinct("job_id").alias("n"))
+    usual = names.groupBy("domain").agg(F.min_by("company", F.struct(-F.col("n"), "company")).alias("company_name"))
+    return counts.join(usual, "domain", "left").select("domain", "company_name", "postings", "links")

@@ -10,6 +10,8 @@ from ..operators import applications as AP
 from ..operators.ordered import number_within
 from ..session import run_dir, saved
 from ..sources.tables import read_table
+from ..sql import reference as R
+from .jobs import JOBS_FILE_ROWS_SQL
 from .store import DEFAULT_NOW, listing_queue
 
 
@@ -48,3 +50,26 @@ def queue_board_postings(spark: SparkSession, root: str, now=None, table_dir: st
         now.alias("created_at"), now.alias("updated_at"))
     table.add(rows)
     return table.read().where(F.col("id") > last_id).select("job_site_id", "external_job_id", "job_title", "job_url")
+
+
+def propose_career_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Employers' own career hosts that apply links lead to but no career site covers, as candidates for new sites."""
+    return AP.new_career_hosts(read_table(spark, root, "job_records"), read_table(spark, root, "career_sites"))
+
+
+# DuckDB reference for propose_career_sites
+UNCOVERED_HOSTS_SQL = f"""
+WITH f AS ({JOBS_FILE_ROWS_SQL}),
+l AS (SELECT DISTINCT f.job_id, nullif({R.clean_company('j.company')}, '') AS company, {R.strip('f.ats_url')} AS link
+      FROM f JOIN job_records j ON j.seq = f.seq),
+h AS (SELECT *, regexp_replace(lower(regexp_extract(link, '://([^/?#:]*)', 1)), '^www\\.', '') AS host
+      FROM l WHERE {R.reject_reason('link')} IS NULL AND {R.platform('link')} IS NULL),
+s AS (SELECT lower({R.strip('domain')}) AS domain FROM career_sites WHERE {R.strip('domain')} <> ''),
+u AS (SELECT DISTINCT host FROM h WHERE host <> '' AND NOT EXISTS (SELECT 1 FROM s WHERE host = domain OR ends_with(host, '.' || domain))),
+r AS (SELECT a.host, arg_min(b.host, length(b.host)) AS domain FROM u a JOIN u b ON a.host = b.host OR ends_with(a.host, '.' || b.host) GROUP BY 1),
+d AS (SELECT domain, job_id, company, link FROM h JOIN r USING (host)),
+c AS (SELECT domain, company, count(DISTINCT job_id) AS n FROM d WHERE company IS NOT NULL AND job_id IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT domain, company FROM c QUALIFY row_number() OVER (PARTITION BY domain ORDER BY n DESC, company) = 1)
+SELECT d.domain, any_value(m.company) AS company_name, count(DISTINCT job_id) AS postings, count(DISTINCT link) AS links
+FROM d LEFT JOIN m ON m.domain = d.domain GROUP BY 1
+"""

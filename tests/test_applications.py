@@ -73,3 +73,17 @@ def test_second_runs_find_nothing_new(spark, small_dir, tmp_path):
     assert all(r.finding == "no_success" for r in again)
     jobs.queue_board_postings(spark, small_dir, table_dir=str(tmp_path / "queue"))
     assert jobs.queue_board_postings(spark, small_dir, table_dir=str(tmp_path / "queue")).count() == 0
+
+
+def test_new_career_hosts_join_subdomains(spark):
+    # made-up postings on made-up hosts
+    from postings.operators.applications import new_career_hosts
+    from postings.sources.tables import SCHEMAS
+
+    links = [("1", "https://www.acme.example/jobs/1", "Acme"), ("2", "https://eu.acme.example/jobs/2", "Acme: tools"), ("2", "https://eu.acme.example/jobs/2", "Acme"),
+             ("3", "https://a.eu.acme.example/jobs/3", "Zeta"), ("4", "https://notacme.example/jobs/4", None), ("5", "https://jobs.known.example/jobs/5", "K"),
+             ("6", "https://jobs.lever.co/x/jobs/6", "L")]
+    rows = spark.createDataFrame([(i, *x) for i, x in enumerate(links)], "seq long, job_id string, ats_url string, company string")
+    jobs = spark.createDataFrame([], SCHEMAS["job_records"]).unionByName(rows, allowMissingColumns=True)
+    sites = spark.createDataFrame([(" Known.example ",), ("",), (None,)], "domain string")
+    assert sorted(map(tuple, new_career_hosts(jobs, sites).collect())) == [("acme.example", "Acme", 3, 3), ("notacme.example", None, 1, 1)]
