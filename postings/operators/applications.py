@@ -15,7 +15,7 @@ from ..functions.cards import clean_company
 from ..functions.strings import nonempty, ustrip
 from .jobs import flat_jobs, read_jobs
 from .ordered import hour_bucket, number_within
-from .store import not_yet_applied, successful_applications
+from .store import listing_per_url, not_yet_applied, successful_applications
 
 CLOSED_STATUSES = ["applied", "blacklisted"]
 
@@ -116,3 +116,48 @@ def new_career_hosts(jobs: DataFrame, sites: DataFrame) -> DataFrame:
     names = rows.where("company IS NOT NULL AND job_id IS NOT NULL").groupBy("domain", "company").agg(F.count_distinct("job_id").alias("n"))
     usual = names.groupBy("domain").agg(F.min_by("company", F.struct(-F.col("n"), "company")).alias("company_name"))
     return counts.join(usual, "domain", "left").select("domain", "company_name", "postings", "links")
+
+
+RESULT_STATUS = {"success": "applied", "failed": "failed", "dry_run": "dry_run"}
+
+
+def results_with_listing(apps: DataFrame, listings: DataFrame) -> DataFrame:
+    """Finished applications with ``listing_id``: the listing they name, else the first one with their job URL,
+    else null."""
+    done = apps.where(F.col("status").isin(list(RESULT_STATUS)))
+    named = listings.select(F.col("id").alias("_named")).distinct()
+    by_url = listing_per_url(listings).select("job_url", F.col("listing_id").alias("_by_url"))
+    j = done.join(named, F.col("job_listing_id") == F.col("_named"), "left").join(by_url, "job_url", "left")
+    return j.select(*apps.columns, F.coalesce("_named", "_by_url").alias("listing_id"))
+
+
+def folded_results(results: DataFrame) -> DataFrame:
+    """Per listing: number and latest time of its results, whether one succeeded, and the last status and error
+    text by (applied_at, id). A dry run clears the text; a failure without a message leaves it. All of it
+    combines before the shuffle."""
+    at = ["applied_at", "id"]
+    text = F.when(F.col("status") == "dry_run", "").when(F.col("status") == "failed", F.col("error_message"))
+    status = F.coalesce(*[F.when(F.col("status") == s, t) for s, t in RESULT_STATUS.items()])
+    r = results.where("listing_id is not null").select("listing_id", "applied_at", F.struct(*at, status.alias("status")).alias("event"),
+                                                       F.when(text.isNotNull(), F.struct(*at, text.alias("text"))).alias("note"))
+    return r.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("applied_at").alias("_at"), F.max(F.col("event.status") == "applied").alias("_won"),
+        F.max("event").alias("_event"), F.max("note").alias("_note"))
+
+
+def settled_listings(queue: DataFrame, folded: DataFrame, run_id: int) -> DataFrame:
+    """``queue`` (listings with ``results`` and ``settled_run``) after the results of one run. Every result counts
+    as an attempt; a listing that is applied or blacklisted keeps its status and error text."""
+    j = queue.join(folded.withColumnRenamed("listing_id", "id"), "id", "left")
+    has, keep = F.col("_n").isNotNull(), F.col("_n").isNull() | ~_open()
+    n = F.coalesce("_n", F.lit(0))
+    new = {
+        "status": F.when(keep, F.col("status")).when(F.col("_won"), "applied").otherwise(F.col("_event.status")),
+        "last_error": F.when(keep, F.col("last_error")).when(F.col("_won"), "").otherwise(F.coalesce("_note.text", "last_error")),
+        "attempts": F.when(has, (F.coalesce("attempts", F.lit(0)) + n).cast("int")).otherwise(F.col("attempts")),
+        # a listing's first results replace the time of its last update, later ones only move it forward
+        "updated_at": F.when(has & (F.col("results") > 0), F.greatest("updated_at", "_at")).otherwise(F.coalesce("_at", "updated_at")),
+        "results": F.col("results") + n,
+        "settled_run": F.when(has, F.lit(run_id)).otherwise(F.col("settled_run")),
+    }
+    return j.select(*[new.get(c, F.col(c)).alias(c) for c in queue.columns])

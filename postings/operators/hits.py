@@ -72,29 +72,31 @@ def first_cards(hits: DataFrame, carry: tuple = ()) -> DataFrame:
                           F.transform("kw", lambda x: x["k"]).alias("keywords"), *[f"first.{c}" for c in carry])
 
 
+CARD_FIELDS = ["title", "title_parsed", "location", "city", "state", "country", "work_type", "company", "description", "url"]
+
+
+def with_card_fields(cards: DataFrame, base: str = rules.BOARD_BASE) -> DataFrame:
+    """``cards`` (with ``job_key``, ``card_text`` and ``href``) with the fields parsed from them."""
+    parsed = cards.withColumn("_lines", lines_of("card_text")).withColumn("_p", C.parse_card_lines("_lines"))
+    return parsed.withColumns({
+        "title": C.listing_title("card_text", F.col("_p.title_parsed"), F.col("job_key")),
+        **{c: F.col(f"_p.{c}") for c in CARD_FIELDS[1:-1]},
+        "url": U.absolute_url(F.col("href"), base)})
+
+
 def ingest_search_hits(hits: DataFrame, base: str = rules.BOARD_BASE) -> DataFrame:
     """Parsed job rows, one per posting key, from each key's first card; keywords merged."""
-    carry = ("job_id", "external_id", "card_text", "scraped_at")
-    merged = first_cards(hits, carry)
-    parsed = merged.withColumn("_lines", lines_of("card_text")).withColumn("_p", C.parse_card_lines("_lines"))
-    return parsed.select(
-        "job_key",
-        "job_id",
-        "external_id",
-        C.listing_title("card_text", F.col("_p.title_parsed"), F.col("job_key")).alias("title"),
-        F.col("_p.title_parsed").alias("title_parsed"),
-        F.col("_p.location").alias("location"),
-        F.col("_p.city").alias("city"),
-        F.col("_p.state").alias("state"),
-        F.col("_p.country").alias("country"),
-        F.col("_p.work_type").alias("work_type"),
-        F.col("_p.company").alias("company"),
-        F.col("_p.description").alias("description"),
-        U.absolute_url(F.col("href"), base).alias("url"),
-        "keywords",
-        "first_seq",
-        "scraped_at",
-    )
+    merged = first_cards(hits, ("job_id", "external_id", "card_text", "scraped_at"))
+    return with_card_fields(merged, base).select(
+        "job_key", "job_id", "external_id", *CARD_FIELDS, "keywords", "first_seq", "scraped_at")
+
+
+def last_cards_by_day(hits: DataFrame) -> DataFrame:
+    """Each posting's last card of every UTC day on which cards of it arrived: ``job_key, day, first_seq,
+    href, card_text``. Replays change nothing."""
+    cards = keyed(hits.select("seq", "job_id", "external_id", "href", "card_text", utc_date("ingested_at").alias("day")))
+    last = cards.groupBy("job_key", "day").agg(F.max_by(F.struct("seq", "href", "card_text"), "seq").alias("last"))
+    return last.select("job_key", "day", F.col("last.seq").alias("first_seq"), "last.href", "last.card_text")
 
 
 def keyless_cards(hits: DataFrame) -> DataFrame:

@@ -6,13 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.strings import utc_date
 from ..operators import applications as AP
-from ..operators.ordered import number_within
+from ..operators import chances
+from ..operators.ordered import number_within, seq_bucket
+from ..operators.reports import daily_site_metrics
+from ..operators.store import OPEN_STATUSES, not_yet_applied
 from ..session import run_dir, saved
-from ..sources.tables import read_table
+from ..sources.parts import PartedTable
+from ..sources.runs import open_run
+from ..sources.tables import SCHEMAS, read_table
 from ..sql import reference as R
 from .jobs import JOBS_FILE_ROWS_SQL
-from .store import DEFAULT_NOW, listing_queue
+from .store import DEFAULT_NOW, listing_key, listing_queue
 
 
 def application_retry_queue(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
@@ -57,6 +63,77 @@ def propose_career_sites(spark: SparkSession, root: str) -> DataFrame:
     return AP.new_career_hosts(read_table(spark, root, "job_records"), read_table(spark, root, "career_sites"))
 
 
+def settle_application_run(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Listings with application results, after the results took effect in the queue.
+
+    Each result counts once, in the run that first sees it. A run writes, each once: its ``results`` with their
+    listings, the parts of the ``listing_queue`` that they touch, successes for the ``history``, the ``metrics``
+    of the days concerned, and results ``without_listing``. A run that stopped goes on with what is open."""
+    run = open_run(spark, state_dir or run_dir(spark, "settle_application_run"))
+    apps, listings = read_table(spark, root, "application_log"), read_table(spark, root, "listing_queue")
+    queue = PartedTable(spark, f"{run.folder}/listing_queue", SCHEMAS["listing_queue"] + ", results BIGINT, settled_run BIGINT", listing_key)
+    queue.create(listings.withColumns({"results": F.lit(0).cast("bigint"), "settled_run": F.lit(None).cast("bigint")}))
+
+    def write_results(path: str) -> None:
+        known = run.earlier("results")
+        new = apps.join(spark.read.parquet(*known).select("id"), "id", "left_anti").select(apps.columns) if known else apps
+        AP.results_with_listing(new, queue.read()).write.parquet(path)
+
+    results = spark.read.parquet(run.output("results", write_results))
+    folded = saved(AP.folded_results(results), "settled-results")
+    # the queue changes as a whole, so after a stop either all of these listings carry the run's id or none does
+    waiting = queue.read().where(~F.col("settled_run").eqNullSafe(F.lit(run.run_id))).join(
+        folded.select(F.col("listing_id").alias("id")), "id", "left_semi")
+    queue.change(waiting, lambda rows: AP.settled_listings(rows, folded, run.run_id))
+
+    history = results.where("status = 'success'").select(
+        "id", "job_site_id", F.col("listing_id").alias("job_listing_id"), "job_title", "job_url", "status", "applied_at")
+    run.output("history", lambda path: history.write.parquet(path))
+    days = results.select(utc_date("applied_at").alias("_day")).distinct()
+    metrics = daily_site_metrics(listings.join(days, utc_date("created_at") == F.col("_day"), "left_semi"),
+                                 apps.join(days, utc_date("applied_at") == F.col("_day"), "left_semi"))
+    run.output("metrics", lambda path: metrics.repartition("run_date").write.partitionBy("run_date").parquet(path))
+    run.output("without_listing", lambda path: results.where("listing_id is null").write.parquet(path))
+    run.finish(results.agg(F.count(F.lit(1)).alias("application_results"), F.count_if(F.col("status") == "success").alias("successes"),
+                           F.count_if(F.col("listing_id").isNull()).alias("without_listing")))
+    return queue.read().where("results > 0").select(
+        F.col("id").alias("listing_id"), "status", "attempts", "last_error", "updated_at", "results")
+
+
+def rank_open_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Open listings without a successful application, ranked per site by their learned chance of success.
+
+    Every row also tells how good such a model is: its error on the last 30 days of applications, learned from
+    those before, and the error of always giving the overall share."""
+    apps = read_table(spark, root, "application_log")
+    results = chances.outcomes(apps)
+    waiting = not_yet_applied(read_table(spark, root, "listing_queue").where(F.col("status").isin(OPEN_STATUSES)), apps)
+    judged = chances.with_chance(waiting.select("id", "job_site_id", "job_title"), *chances.learn(results))
+    falling = judged.withColumn("_falling", -F.col("success_chance"))
+    ranked = number_within(falling, ["_falling", "id"], group_cols=["job_site_id"],
+                           bucket=F.struct("_falling", seq_bucket("id")), name="rank")
+    model_error, base_error = chances.held_out_errors(results)
+    return ranked.select(F.col("id").alias("listing_id"), "job_site_id", "success_chance", F.col("rank").cast("int").alias("rank"),
+                         F.lit(model_error).cast("double").alias("model_error"), F.lit(base_error).cast("double").alias("base_error"))
+
+
+# DuckDB reference for settle_application_run: results are numbered per listing, up to the first success
+SETTLED_LISTINGS_SQL = """
+WITH u AS (SELECT job_url, min(id) AS id FROM listing_queue WHERE job_url IS NOT NULL GROUP BY 1),
+r AS (SELECT coalesce(q.id, u.id) AS listing_id, a.* FROM application_log a LEFT JOIN (SELECT DISTINCT id FROM listing_queue) q ON q.id = a.job_listing_id
+      LEFT JOIN u ON u.job_url = a.job_url WHERE a.status IN ('success', 'failed', 'dry_run')),
+o AS (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY applied_at, id) AS i FROM r WHERE listing_id IS NOT NULL),
+f AS (SELECT listing_id, count(*) AS n, max(applied_at) AS latest, bool_or(status = 'success') AS won, arg_max(status, i) AS last_status,
+             arg_max(CASE WHEN status = 'dry_run' THEN '' ELSE error_message END, i)
+                 FILTER (WHERE status = 'dry_run' OR (status = 'failed' AND error_message IS NOT NULL)) AS note FROM o GROUP BY 1)
+SELECT l.id AS listing_id,
+       CASE WHEN l.status IN ('applied', 'blacklisted') THEN l.status WHEN won THEN 'applied' ELSE last_status END AS status,
+       (coalesce(attempts, 0) + n)::INT AS attempts,
+       CASE WHEN l.status IN ('applied', 'blacklisted') THEN last_error WHEN won THEN '' ELSE coalesce(note, last_error) END AS last_error,
+       latest AS updated_at, n AS results
+FROM f JOIN listing_queue l ON l.id = f.listing_id
+"""
+
 # DuckDB reference for propose_career_sites
 UNCOVERED_HOSTS_SQL = f"""
 WITH f AS ({JOBS_FILE_ROWS_SQL}),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from postings.plans.daily import daily_board_refresh
+from postings.plans.daily import daily_board_refresh, position_change_feed
 from postings.sources import files, runs, versions
 from postings.sources.tables import SCHEMAS
 
@@ -68,3 +70,28 @@ def test_a_stopped_run_goes_on(spark, tables, monkeypatch, output):
     assert all(len(versions.all_versions(spark, f"{state}/{name}/run={run_id}")) == 1
                for name in ("jobs", "by_platform", "positions")
                for run_id in versions.current_paths(spark, f"{state}/{name}", "run"))
+
+
+def test_change_feed(spark, tmp_path):
+    def arrive(day, *cards):
+        rows = [(seq, key, "/viewjob/x", text, "x", dt.datetime(2026, 3, day, 23, 59)) for seq, key, text in cards]
+        empty = spark.createDataFrame([], SCHEMAS["search_hits"])
+        new = spark.createDataFrame(rows, "seq BIGINT, job_id STRING, href STRING, card_text STRING, keyword STRING, ingested_at TIMESTAMP")
+        empty.unionByName(new, allowMissingColumns=True).write.mode("append").parquet(f"{tmp_path}/search_hits.parquet")
+
+    def feed(**options):
+        rows = position_change_feed(spark, str(tmp_path), **options)
+        return sorted((r.job_key, r.day.day, r.change, r.changed_fields, r.location) for r in rows.collect())
+
+    moved = CARD.replace("Austin", "Boston").replace("Remote", "Hybrid")
+    arrive(1, (1, "a", moved), (2, "a", CARD), (2, "a", CARD), (3, None, CARD))
+    arrive(2, (4, "a", CARD), (5, "b", moved))
+    arrive(3, (6, "a", moved))
+    austin, boston = (f"{city}, Texas, United States" for city in ("Austin", "Boston"))
+    want = [("a", 1, "new", [], austin), ("a", 3, "changed", ["employment_mode", "location"], boston), ("b", 2, "new", [], boston)]
+    state = f"{tmp_path}/state"
+    assert feed() == want
+    assert feed(state_dir=state, before="2026-03-03") == [want[0], want[2]]
+    assert feed(state_dir=state) == feed(state_dir=state) == want
+    arrive(4, (7, "a", moved), (8, "b", CARD))
+    assert feed(state_dir=state) == feed() == want + [("b", 4, "changed", ["employment_mode", "location"], austin)]
