@@ -42,13 +42,18 @@ def ad_hoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_AD_HOC_SQL) -
 
 def sql_functions(spark: SparkSession, root: str) -> DataFrame:
     """Register the SQL functions, apply each of them in SQL over the jobs file or the search cards,
-    and compare with the DataFrame functions row by row. One row per (table, row, function)."""
+    and compare with the DataFrame functions row by row. One row per (table, row, function); a card that was
+    read twice is compared twice. Search URLs are built once for every keyword and number of days."""
     register_views(spark, root, ["job_records", "search_hits"])
     register_functions(spark)
+    hits = spark.table("search_hits")
+    days = (F.col("seq") % 30).cast("int")
+    searches = hits.select(F.col("keyword").alias("_keyword"), days.alias("_days")).distinct().select(
+        "*", F.expr(f"{PREFIX}search_url(_keyword, _days)").alias("sql_url"), U.search_url("_keyword", F.col("_days")).alias("frame_url"))
     frame_forms = {
         "job_records": {
-            "detect_platform(url)": U.detect_platform("url"), "reject_reason(url)": U.reject_reason("url"),
-            "is_job_url(url)": U.reject_reason("url").isNull(), "clean_company(company)": C.clean_company("company"),
+            "detect_platform(url)": U.detect_platform("url"), "reject_reason(url)": F.col("reason"),
+            "is_job_url(url)": F.col("reason").isNull(), "clean_company(company)": C.clean_company("company"),
             "employment_mode(type)": C.employment_mode("type"), "position_type(type)": C.position_type("type"),
             "strip(company)": ustrip("company"),
         },
@@ -56,21 +61,24 @@ def sql_functions(spark: SparkSession, root: str) -> DataFrame:
             "job_id_from_href(href)": U.job_id_from_href("href"), "absolute_url(href)": U.absolute_url("href"),
             "date_window_days(date_window)": U.date_window_days("date_window"),
             "job_key(job_id, external_id)": job_key(), "requisition_id(card_text)": U.requisition_id("card_text"),
-            "parse_card(card_text)": C.parse_card_lines(C.card_lines("card_text")),
-            "parse_title(card_text)": C.parse_title_legacy_lines(C.card_lines("card_text")),
-            "search_url(keyword, seq % 30)": U.search_url("keyword", F.col("seq") % 30),
+            "parse_card(card_text)": C.parse_card_lines("lines"), "parse_title(card_text)": C.parse_title_legacy_lines("lines"),
         },
     }
     inputs = {
-        "job_records": spark.table("job_records").select("seq", J.link_url().alias("url"), "company", "type"),
-        "search_hits": spark.table("search_hits").select(
-            "seq", "href", "date_window", "job_id", "external_id", "card_text", "keyword").distinct(),
+        # what several functions read is worked out in a projection of its own, so that each of them doesn't do it again
+        "job_records": spark.table("job_records").select("seq", J.link_url().alias("url"), "company", "type").withColumn("reason", U.reject_reason("url")),
+        "search_hits": hits.select("seq", "href", "date_window", "job_id", "external_id", "card_text", C.card_lines("card_text").alias("lines")),
     }
     out = []
     for table, forms in frame_forms.items():
-        # both forms side by side on the row they read, then one row per function
+        # both forms side by side on the row they read, then one row per function; a plain inline would add a
+        # filter that works out all pairs a second time
         pairs = [F.struct(F.lit(call.split("(")[0]).alias("function"), F.expr(f"{PREFIX}{call}").cast("string").alias("sql_value"),
                           frame.cast("string").alias("frame_value")) for call, frame in forms.items()]
         out.append(inputs[table].select(F.lit(table).alias("table_name"), F.col("seq").alias("row_id"), F.array(*pairs).alias("pairs"))
-                   .select("table_name", "row_id", F.inline("pairs")))
-    return out[0].unionByName(out[1]).withColumn("equal", F.col("sql_value").eqNullSafe(F.col("frame_value")))
+                   .select("table_name", "row_id", F.inline_outer("pairs")))
+    out.append(hits.select("seq", "keyword", days.alias("days")).join(
+        searches, F.col("keyword").eqNullSafe(F.col("_keyword")) & F.col("days").eqNullSafe(F.col("_days")), "left").select(
+        F.lit("search_hits").alias("table_name"), F.col("seq").alias("row_id"), F.lit("search_url").alias("function"),
+        F.col("sql_url").alias("sql_value"), F.col("frame_url").alias("frame_value")))
+    return out[0].unionByName(out[1]).unionByName(out[2]).withColumn("equal", F.col("sql_value").eqNullSafe(F.col("frame_value")))
