@@ -96,3 +96,7 @@ def test_chances_follow_sites_and_titles(spark):
     assert model < 0.85 * base
     none = chances.with_chance(new, *chances.learn(results.limit(0))).collect()
     assert len(none) == 6 and all(r.success_chance == 0.5 for r in none)
+
+
+def test_ranking_of_empty_tables(spark, empty_dir):
+    assert rank_open_listings(spark, empty_dir).collect() == []

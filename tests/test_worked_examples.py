@@ -112,3 +112,33 @@ def test_parsers_called_from_sql(spark):
     assert tuple(r.title) == ("Data Engineer", "Pune, India", "remote", "contract", "Acme")
     assert r.url.endswith("%22searchQuery%22%3A%20%22a%2B%5C%22b%5C%5C%5Cu00e9%5Cud83d%5Cude00%22%2C%20%22dateFetchedPastNDays%22%3A%207%7D")
     assert r.none is None
+
+
+def test_daily_site_metrics(spark):
+    late = dt.datetime(2026, 3, 1, 23, 59, 59)
+    listings = table(spark, "listing_queue", *[{"id": i, "job_site_id": site, "created_at": at} for i, site, at in [
+        (1, 1, NOON), (2, 1, late), (3, 1, late + dt.timedelta(seconds=1)), (4, 2, NOON)]])
+    apps = table(spark, "application_log", *[
+        {"id": i, "job_site_id": site, "status": status, "duration_sec": seconds, "applied_at": late} for i, site, status, seconds in [
+            (1, 1, "success", 10.0), (2, 1, "failed", 30.0), (3, 1, "failed", None), (4, 1, "skipped", 99.0), (5, 3, "Success", 5.0)]])
+    first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    assert answers(R.daily_site_metrics(listings, apps)) == answers(spark.createDataFrame(
+        [(first, 1, 2, 3, 1, 2, 20.0), (second, 1, 1, 0, 0, 0, None), (first, 2, 1, 0, 0, 0, None), (first, 3, 0, 0, 0, 0, None)],
+        "d DATE, site INT, found LONG, attempted LONG, succeeded LONG, failed LONG, seconds DOUBLE"))
+
+
+def test_engine_run_plan(spark):
+    sites = table(spark, "career_sites", *[
+        {"id": i, "is_active": active, "company_name": name, "ats_platform_id": platform, "max_applications_per_run": cap}
+        for i, active, name, platform, cap in [(1, True, "Acme", 7, 2), (2, False, "Acme", 7, 2), (3, True, "Bolt", 8, 999999)]])
+    platforms = table(spark, "ats_platforms", {"id": 7, "name": "lever"})
+    selectors = table(spark, "site_selectors", *[{"id": i, "job_site_id": 1, "type": kind, "config_json": config} for i, kind, config in [
+        (1, "listing", "old"), (5, "listing", "new"), (6, "application", "other")]])
+    listings = table(spark, "listing_queue", *[
+        {"id": i, "job_site_id": site, "status": status, "job_url": f"u{i}", "created_at": NOON - dt.timedelta(hours=age)}
+        for i, site, status, age in [(1, 1, "discovered", 0), (2, 1, "ready_to_apply", 5), (3, 1, "discovered", 5), (4, 1, "discovered", 9),
+                                     (5, 1, "failed", 9), (6, 2, "discovered", 0), (7, 3, "discovered", 0), (8, 3, "discovered", 0)]])
+    apps = table(spark, "application_log", {"id": 1, "job_url": "u4", "status": "success"}, {"id": 2, "job_listing_id": 7, "status": "failed"})
+    plan = [(1, 2, 1, "lever", "new"), (1, 3, 2, "lever", "new"), (3, 7, 1, None, None), (3, 8, 2, None, None)]
+    assert answers(ST.engine_run_plan(sites, platforms, selectors, listings, apps)) == plan
+    assert answers(ST.engine_run_plan(sites, platforms, selectors, listings, apps, name="CM")) == plan[:2]
