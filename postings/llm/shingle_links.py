@@ -158,17 +158,40 @@ def shared_blocks(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def spanning_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs that connect what can be connected in a group by pairs whose sketches allow a link."""
-    name, n, bits, out = group["a"].to_numpy(), group["n"].to_numpy(), folded(group["sketch"].to_list()), []
-    left, reached = np.arange(len(name)), []
-    while len(left):
-        if not reached:
-            reached, left = [left[0]], left[1:]
-        i = reached.pop()
-        near = close(bits[i], n[i], bits[left], n[left]) <= 1
-        out += [(name[i], name[j]) for j in left[near]]
-        reached += left[near].tolist()
-        left = left[~near]
+    """Pairs that connect what can be connected in a group by pairs whose sketches allow a link.
+
+    Sketches are folded for two neighbouring lengths at most, since sets of more distant sizes cannot link:
+    folded further, the sketches of large sets would fill up and all look alike.
+    """
+    group = group.sort_values("n")
+    name, n, sketches, out = group["a"].to_numpy(), group["n"].to_numpy(), group["sketch"].to_list(), []
+    width = np.array([len(s) for s in sketches])
+    left = {w: np.flatnonzero(width == w) for w in np.unique(width).tolist()}
+    offset = {w: at[0] for w, at in left.items()}
+    whole = {w: folded(sketches[at[0]:at[-1] + 1]) for w, at in left.items()}
+    half = {w: rows[:, :rows.shape[1] // 2] ^ rows[:, rows.shape[1] // 2:] for w, rows in whole.items()}
+    reached, seen = [], np.zeros(len(name), bool)
+    for seed in range(len(name)):
+        if not seen[seed]:
+            reached, seen[seed] = [seed], True
+        while reached:
+            i = reached.pop()
+            w = int(width[i])
+            for other in (w // 2, w, 2 * w):
+                if other not in left:
+                    continue
+                at = left[other]
+                first, last = np.searchsorted(n[at], [-(-4 * n[i] // 5), 5 * n[i] // 4 + 1])
+                at = at[first:last]
+                at = at[~seen[at]]
+                if not len(at):
+                    continue
+                own = (half if other < w else whole)[w][i - offset[w]]
+                rows = (half if other > w else whole)[other][at - offset[other]]
+                near = at[close(own, n[i], rows, n[at]) <= 1]
+                out += [(name[i], name[j]) for j in near]
+                seen[near] = True
+                reached += near.tolist()
     return pd.DataFrame(out, columns=["a", "b"], dtype="i8")
 
 
@@ -178,14 +201,19 @@ def exact_components(cluster: pd.DataFrame) -> pd.DataFrame:
     sets = [np.frombuffer(s, "u8") for s in cluster["shingles"]]
     size = np.array([len(s) for s in sets])
     shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    holders = np.repeat(np.arange(len(sets)), size)[np.argsort(shingle, kind="stable")]
-    ends = np.cumsum(np.bincount(shingle))
-    begins, at = ends - np.diff(ends, prepend=0), np.cumsum(size) - size
-    component, step = np.full(len(sets), -1), max(1, 4_000_000 // len(sets))
+    at = np.cumsum(size) - size
+    component, step, indexed, waiting = np.full(len(sets), -1), max(1, 4_000_000 // len(sets)), 2 * len(sets) + 1, len(sets)
     for seed in np.argsort(name):
         reached = [seed] if component[seed] < 0 else []
         component[reached] = seed
-        while reached:
+        waiting -= len(reached)
+        while reached and waiting:
+            if 2 * waiting < indexed:  # index anew only the sets that still wait for a component
+                order = np.flatnonzero(np.repeat(component < 0, size))
+                order = order[np.argsort(shingle[order], kind="stable")]
+                holders = np.repeat(np.arange(len(sets)), size)[order]
+                ends = np.cumsum(np.bincount(shingle[order], minlength=shingle.max() + 1))
+                begins, indexed = ends - np.diff(ends, prepend=0), waiting
             i = reached.pop()
             shared = np.zeros(len(sets), "i8")
             for part in range(at[i], at[i] + size[i], step):
@@ -195,6 +223,7 @@ def exact_components(cluster: pd.DataFrame) -> pd.DataFrame:
                 shared += np.bincount(holders[np.repeat(begins[own], count) + into], minlength=len(sets))
             linked = np.flatnonzero((100 * shared >= 80 * (size + size[i] - shared)) & (component < 0))
             component[linked] = seed
+            waiting -= len(linked)
             reached += linked.tolist()
     return pd.DataFrame({"node": name, "component": name[component]})
 

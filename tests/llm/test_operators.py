@@ -13,6 +13,7 @@ import sys
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -85,6 +86,31 @@ def test_near_copies(docs, no_docs, texts):
     assert shingle_links.near_copies(no_docs).count() == 0
 
 
+def test_sketches_of_mixed_lengths():
+    draw = np.random.default_rng(1)
+    sets = [np.unique(draw.integers(0, 1 << 63, n).astype("u8")) for n in [40] + 20 * [1300] + [1100]]
+    sets.append(sets[-1][:1000])
+    group = pd.DataFrame({"a": range(len(sets)), "n": [len(s) for s in sets], "sketch": [shingle_links.sketch(s) for s in sets]})
+    pairs = shingle_links.spanning_pairs(group)
+    assert [set(p) for p in pairs.to_numpy().tolist()] == [{21, 22}]
+
+
+def test_components_of_a_large_cluster():
+    draw = np.random.default_rng(3)
+    base = draw.integers(0, 1 << 63, 60).astype("u8")
+    # chains of sets that lose their first shingles one after the other, among copies that lack a few
+    sets = [np.unique(np.append(base[i // 2:], draw.integers(0, 1 << 63, i // 2 % 7).astype("u8"))) for i in range(90)]
+    sets += [np.unique(base[draw.random(60) < 0.9]) for _ in range(60)]
+    names = draw.permutation(len(sets))
+    got = shingle_links.exact_components(pd.DataFrame({"name": names, "shingles": [s.tobytes() for s in sets]}))
+    linked = [[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets] for a in sets]
+    want = names.copy()
+    for _ in sets:
+        want = np.array([want[row].min() for row in linked])
+    assert got["node"].tolist() == names.tolist() and got["component"].tolist() == want.tolist()
+    assert 1 < len(set(want.tolist())) < len(sets)
+
+
 def test_suffix_array():
     for n in (1, 2, 9, 300):
         for letters in (1, 2, 5):
