@@ -106,7 +106,7 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
         if blocks - differ <= blocks - len(first):
             # so many empty blocks that they could be all that two such documents agree in: they then
             # share one of their first few shingles instead
-            out.append(mix(shingles[:n - -(-4 * n // 5) + 1] + JOIN))
+            out.append(mix(mix(shingles[:n - -(-4 * n // 5) + 1]) + np.uint64(band)))
     return np.concatenate(out)
 
 
@@ -271,7 +271,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 sets.append(name)
                 keys.append(block_keys(own))
                 size += len(keys[-1])
-                if size > 4_000_000 or len(sets) == 60_000:
+                if size > 1_000_000 or len(sets) == 60_000:
                     yield pd.DataFrame(block_rows(sets, keys), columns=["bucket", "sets", "blob"])
                     sets, keys, size = [], [], 0
         if sets:

@@ -95,6 +95,13 @@ def test_sketches_of_mixed_lengths():
     assert [set(p) for p in pairs.to_numpy().tolist()] == [{21, 22}]
 
 
+def test_block_keys_of_distant_sizes():
+    draw, common = np.random.default_rng(2), np.arange(1, 4, dtype="u8")  # the first shingles of every set
+    keys = {n: set(shingle_links.block_keys(np.unique(np.append(common, draw.integers(1 << 40, 1 << 63, n).astype("u8")))).tolist())
+            for n in range(300, 3000, 25)}
+    assert not any(a & b for n, a in keys.items() for m, b in keys.items() if m >= 2 * n)
+
+
 def test_components_of_a_large_cluster():
     draw = np.random.default_rng(3)
     base = draw.integers(0, 1 << 63, 60).astype("u8")
